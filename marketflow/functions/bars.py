@@ -19,7 +19,6 @@ TRADE_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( .*)?$"
 # A date parameter or request field: exactly YYYY-MM-DD.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-_INFINITY = F.lit(float("inf"))
 
 
 def _col(c: Column | str) -> Column:
@@ -71,7 +70,7 @@ def parse_decimal(text: Column | str) -> Column:
     """A finite decimal number as a double, else NULL (empty text, 'nan', junk)."""
     t = _col(text)
     value = t.try_cast("double")
-    return F.when(t.rlike(DECIMAL_NUMBER) & (F.abs(value) < _INFINITY), value)
+    return F.when(t.rlike(DECIMAL_NUMBER) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_integer(text: Column | str) -> Column:

@@ -18,8 +18,6 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed
 # Largest payload accepted, in UTF-8 bytes.
 MAX_PAYLOAD_BYTES = 1_000_000
 
-_INFINITY = F.lit(float("inf"))
-_MICROS_PER_SECOND = F.lit(1_000_000)
 
 
 def _col(c: Column | str) -> Column:
@@ -39,7 +37,7 @@ def _is_json_number(value: Column) -> Column:
 def is_finite_number(value: Column | str) -> Column:
     """True for a double that is neither NaN nor infinite."""
     v = _col(value)
-    return v.isNotNull() & ~F.isnan(v) & (F.abs(v) < _INFINITY)
+    return v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
 
 
 def decoded_fields(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) -> Column:
@@ -56,7 +54,7 @@ def decoded_fields(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) ->
     is_object = parsed.isNotNull() & parsed["_malformed"].isNull()
     time_v, ticker_v, price_v = parsed["time"], parsed["ticker"], parsed["price"]
     seconds = F.try_variant_get(time_v, "$", "decimal(38,9)")
-    micros = F.try_multiply(seconds, _MICROS_PER_SECOND).try_cast("bigint")
+    micros = F.try_multiply(seconds, F.lit(1_000_000)).try_cast("bigint")
     ts = F.when(_is_json_number(time_v), F.timestamp_micros(micros))
     ticker = F.when(_json_type(ticker_v) == "STRING",
                     F.try_variant_get(ticker_v, "$", "string"))

@@ -82,3 +82,33 @@ def unpivot_returns(matrix: DataFrame, tickers: Sequence[str] | None = None) ->
     cols = [F.col(f"`{n}`").alias(n) for n in names]
     long = matrix.select("date", *cols).unpivot("date", names, "ticker", "ctsr")
     return long.filter(F.col("ctsr").isNotNull()).select("ticker", "date", "ctsr")
+
+
+def period_growth(daily: DataFrame, period_names: Sequence[str], as_of,
+                  price_col: str = "close") -> DataFrame:
+    """``ticker, period, first_date, last_date, dates, growth`` per ticker and history period.
+
+    ``growth`` is the cumulative return at the period's last date computed
+    on the period's prices alone: 1.0 at its first date times every later
+    non-NULL gain.  Periods are intervals ending at ``as_of``, so a row is the
+    first of its period exactly when its previous trading date falls outside
+    the period.  Gains are therefore computed once per ticker, each row is
+    copied into the periods that hold it, and one aggregate (partial on each
+    executor) finishes every period; no window runs per period.
+    """
+    from marketflow.operators.periods import period_condition, tag_periods
+
+    w = _by_ticker()
+    prev_date = F.lag("date", 1).over(w)
+    gained = daily.select("ticker", "date", prev_date.alias("_prev_date"),
+                          safe_ratio(F.col(price_col), F.lag(price_col, 1).over(w)).alias("gain"))
+    tagged = tag_periods(gained, list(period_names), as_of)
+    # The same condition, tested on the previous date, tells whether this row
+    # continues the period or opens it.
+    continues = F.coalesce(*[F.when(F.col("period") == p, period_condition(p, as_of, "_prev_date"))
+                             for p in period_names])
+    factor = F.when(continues, F.col("gain"))
+    return (tagged.groupBy("ticker", "period")
+            .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                 F.count(F.lit(1)).alias("dates"),
+                 F.coalesce(F.product(factor), F.lit(1.0)).alias("growth")))

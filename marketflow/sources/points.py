@@ -28,4 +28,18 @@ def write_points_stream(points: DataFrame, path: str, checkpoint: str,
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
     """All stored points, with the columns of :data:`marketflow.schemas.POINTS`."""
-    return spark.read.schema(_STORED).parquet(path).select(*schemas.POINTS.fieldNames())
+    return (spark.read.schema(_STORED).option("basePath", path).parquet(path)
+            .select(*schemas.POINTS.fieldNames()))
+
+
+def write_points(points: DataFrame, path: str) -> None:
+    """Append a batch of points to the store, one folder per UTC day.
+
+    Rows are clustered by day before writing, so each task writes few day
+    folders.  The clustering is a rebalance, not a plain repartition, so
+    adaptive execution splits a day that holds a large share of the points
+    over several tasks instead of one.
+    """
+    (points.withColumn("day", F.to_date("ts"))
+     .hint("rebalance", "day").sortWithinPartitions("type", "ticker", "ts")
+     .write.mode("append").partitionBy("day").parquet(path))

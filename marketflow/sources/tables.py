@@ -28,3 +28,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to table ``name`` below ``tables_dir`` as a stream of appended files.
+
+    The folder is the stream source and only the table's own files are
+    picked, so later files landed beside it (for example ``name.parquet``
+    parts written by a producer) are read as new micro-batches.
+    """
+    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
+              .option("pathGlobFilter", f"{name}.parquet*"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(tables_dir.rstrip("/"))

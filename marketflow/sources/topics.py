@@ -87,7 +87,19 @@ def write_topic_stream(records: DataFrame, location: str, checkpoint: str,
                 .trigger(**trigger).start())
     if transport != "files":
         raise ValueError(f"unknown topic transport {transport!r}")
+    # Keyed like a Kafka topic: one key's records of a batch go to one file.
     out = records.select("msg_offset", F.current_timestamp().alias("received_at"),
-                         "key", "payload")
+                         "key", "payload").repartition("key")
     return (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(**trigger).start(location))
+
+
+def publish_records(records: DataFrame, location: str) -> None:
+    """Append a batch of ``msg_offset, key, payload`` rows to a file-backed topic.
+
+    Rows are clustered by key, as a keyed topic partitions them, and ordered
+    by offset within each file, so a reader sees each key's records in order.
+    """
+    (records.select("msg_offset", F.current_timestamp().alias("received_at"), "key", "payload")
+     .hint("rebalance", "key").sortWithinPartitions("key", "msg_offset")
+     .write.mode("append").parquet(location))
