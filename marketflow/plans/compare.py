@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketflow import schemas
 from marketflow.operators import compare
 from marketflow.plans.daily import AS_OF, LOOKBACK_DAYS, cumulative_returns_sql, returns_long
+from marketflow.plans.universe import TRADABLE_CTE
 from marketflow.session import new_work_dir
 from marketflow.sources.stages import export_single_csv, read_stage, write_quarantine
 from marketflow.sources.tables import read_table
@@ -89,12 +90,25 @@ def _ticker_list_sql(tickers: Sequence[str]) -> str:
     return ", ".join("(" + str(i) + ", '" + t.replace("'", "''") + "')" for i, t in enumerate(tickers))
 
 
-def compare_returns_sql(tickers: Sequence[str], start: str = DEFAULT_START,
+# The default request in DuckDB: the first tradable symbols with bar lines, in listing order.
+DEFAULT_REQUEST_CTE = f"""{TRADABLE_CTE},
+req AS (
+  SELECT row_number() OVER (ORDER BY seq) AS pos, ticker FROM tradable
+  WHERE ticker IN (SELECT ticker FROM stems) ORDER BY seq LIMIT {DEFAULT_TICKER_COUNT}
+)"""
+
+
+def _request_cte(tickers: Sequence[str] | None) -> str:
+    if tickers is None:
+        return DEFAULT_REQUEST_CTE
+    return f"req(pos, ticker) AS (VALUES {_ticker_list_sql(tickers)})"
+
+
+def compare_returns_sql(tickers: Sequence[str] | None = None, start: str = DEFAULT_START,
                         end: str = DEFAULT_END) -> str:
-    """DuckDB SQL of :func:`compare_returns` for an accepted ticker list."""
-    return f"""WITH {cumulative_returns_sql()},
+    """DuckDB SQL of :func:`compare_returns` for an accepted ticker list (None: the default)."""
+    return f"""WITH {cumulative_returns_sql()}, {_request_cte(tickers)},
 d AS (SELECT DISTINCT date FROM r WHERE date BETWEEN DATE '{start}' AND DATE '{end}'),
-req(pos, ticker) AS (VALUES {_ticker_list_sql(tickers)}),
 base AS (SELECT r.ticker, r.ctsr FROM r WHERE r.date = (SELECT min(date) FROM d))
 SELECT d.date, req.ticker, r.ctsr / nullif(base.ctsr, 0) AS growth
 FROM d CROSS JOIN req
@@ -102,14 +116,17 @@ LEFT JOIN r ON r.date = d.date AND r.ticker = req.ticker
 LEFT JOIN base ON base.ticker = req.ticker"""
 
 
-def comparison_summary_sql(tickers: Sequence[str], start: str = DEFAULT_START,
+def comparison_summary_sql(tickers: Sequence[str] | None = None, start: str = DEFAULT_START,
                            end: str = DEFAULT_END) -> str:
-    """DuckDB SQL of :func:`comparison_summary` for an accepted ticker list."""
-    label = ", ".join(tickers).replace("'", "''")
-    return f"""WITH {cumulative_returns_sql()},
+    """DuckDB SQL of :func:`comparison_summary` for an accepted ticker list (None: the default)."""
+    return f"""WITH {cumulative_returns_sql()}, {_request_cte(tickers)},
 d AS (SELECT DISTINCT date FROM r WHERE date BETWEEN DATE '{start}' AND DATE '{end}')
-SELECT '{label}' AS tickers, min(date) AS first_date, max(date) AS last_date,
-       count(date) AS dates FROM d"""
+SELECT (SELECT string_agg(ticker, ', ' ORDER BY pos) FROM req) AS tickers,
+       min(date) AS first_date, max(date) AS last_date, count(date) AS dates FROM d"""
+
+
+COMPARE_RETURNS_SQL = compare_returns_sql()
+COMPARISON_SUMMARY_SQL = comparison_summary_sql()
 
 
 REQUEST_NAMES_CTE = """

@@ -50,32 +50,27 @@ def replay_forecast_points(spark: SparkSession, tables_dir: str,
     return minutes.replay_forecast_points(ticks, n)
 
 
-_CELLS_CTE = """
+# DuckDB SQL of the jobs above.  The price columns are read in table order
+# from the catalog, so the SQL holds for any set of watched symbols.
+CELLS_CTE = """
+cols AS (
+  SELECT column_name AS name, ordinal_position AS pos FROM information_schema.columns
+  WHERE table_name = 'watch_minutes' AND column_name <> 'ts'
+),
 cells AS (
-  SELECT ts, replace(name, '_', '.') AS ticker, price, pos
-  FROM (SELECT ts, unnest(map_keys(m)) AS name, unnest(map_values(m)) AS price,
-               generate_subscripts(map_keys(m), 1) AS pos
-        FROM (SELECT ts, MAP {{{cols}}} AS m FROM watch_minutes))
+  SELECT u.ts, replace(u.name, '_', '.') AS ticker, u.price, cols.pos
+  FROM (FROM watch_minutes
+        UNPIVOT INCLUDE NULLS (price FOR name IN (COLUMNS(* EXCLUDE (ts))))) u
+  JOIN cols ON cols.name = u.name
 )"""
 
+UNPIVOT_WATCH_MINUTES_SQL = f"WITH {CELLS_CTE}\nSELECT ts, ticker, price FROM cells"
 
-def unpivot_sql(columns: list[str]) -> str:
-    """DuckDB SQL of :func:`unpivot_watch_minutes` for the table's price columns."""
-    cols = ", ".join(f"'{c}': \"{c}\"" for c in columns)
-    return "WITH " + _CELLS_CTE.format(cols=cols) + "\nSELECT ts, ticker, price FROM cells"
+REPLAY_WATCH_MINUTES_SQL = f"""WITH {CELLS_CTE}
+SELECT row_number() OVER (ORDER BY ts, pos) AS seq, ts, ticker, price FROM cells
+WHERE price IS NOT NULL AND NOT isnan(price)"""
 
-
-def replay_sql(columns: list[str]) -> str:
-    """DuckDB SQL of :func:`replay_watch_minutes` for the table's price columns."""
-    cols = ", ".join(f"'{c}': \"{c}\"" for c in columns)
-    return ("WITH " + _CELLS_CTE.format(cols=cols)
-            + "\nSELECT row_number() OVER (ORDER BY ts, pos) AS seq, ts, ticker, price FROM cells"
-              " WHERE price IS NOT NULL AND NOT isnan(price)")
-
-
-def replay_forecast_points_sql(columns: list[str]) -> str:
-    """DuckDB SQL of :func:`replay_forecast_points` for the table's price columns (n = 3)."""
-    return f"""WITH t AS ({replay_sql(columns)}),
+REPLAY_FORECAST_POINTS_SQL = f"""WITH t AS ({REPLAY_WATCH_MINUTES_SQL}),
 w AS (
   SELECT ticker, ts, price,
          lag(price, 1) OVER (PARTITION BY ticker ORDER BY seq) AS p1,

@@ -17,6 +17,8 @@ from marketflow.session import new_work_dir
 from marketflow.sources.points import read_points
 from marketflow.sources.tables import read_table, read_table_stream
 from marketflow.sources.topics import read_topic
+from marketflow.plans.ticks import (DECODE_PRICE_MESSAGES_SQL, FORECAST_BATCH_SQL,
+                                    TICK_POINTS_SQL, WATCHLIST_POINTS_SQL)
 from marketflow.streaming.pipeline import TickPaths, run_tick_pipeline
 
 WINDOW_SIZE = 3
@@ -73,3 +75,11 @@ def watchlist_points_stream(spark: SparkSession, tables_dir: str,
     paths = TickPaths(new_work_dir(spark, "watched_ticks"))
     run_deployment(spark, tables_dir, paths, ("prices", "forecasts", "points"), watch_n=watch_n)
     return read_points(spark, paths.points)
+
+
+# DuckDB SQL of the streaming jobs' final tables: the stream gives the same
+# rows as the batch jobs over everything the raw topic holds.
+FORWARD_PRICES_STREAM_SQL = DECODE_PRICE_MESSAGES_SQL
+FORECAST_STREAM_SQL = FORECAST_BATCH_SQL
+TICK_POINTS_STREAM_SQL = TICK_POINTS_SQL
+WATCHLIST_POINTS_STREAM_SQL = WATCHLIST_POINTS_SQL

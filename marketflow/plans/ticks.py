@@ -79,3 +79,95 @@ def latest_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_points_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The point store read at hour precision: the last write per series and hour."""
     return _latest(spark, tables_dir, "hour")
+
+
+# DuckDB SQL of the jobs above, over the ``price_messages`` and
+# ``index_members`` tables, with the default window of 3 prices.  DuckDB's
+# JSON reader rejects a bare NaN token, which counts here as a number that is
+# not finite, so the token is read as null before the type checks.
+MESSAGE_CHECKS_CTE = r"""
+parsed AS (
+  SELECT msg_offset, payload,
+         regexp_replace(payload, ':\s*-?NaN\s*([,}])', ': null\1', 'g') AS doc
+  FROM price_messages
+),
+checked AS (
+  SELECT msg_offset,
+         CASE WHEN payload IS NULL THEN 'empty'
+              WHEN strlen(payload) > 1000000 THEN 'oversize'
+              WHEN NOT json_valid(doc) OR json_type(doc) <> 'OBJECT' THEN 'bad_json'
+              WHEN coalesce(json_type(doc, '$.time'), 'NULL')
+                   NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'no_time'
+              WHEN coalesce(json_type(doc, '$.ticker'), 'NULL') <> 'VARCHAR' THEN 'no_ticker'
+              WHEN coalesce(json_type(doc, '$.price'), 'NULL')
+                   NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                OR NOT isfinite(CAST(json_extract_string(doc, '$.price') AS DOUBLE))
+                THEN 'no_price'
+         END AS reason,
+         doc
+  FROM parsed
+),
+ticks AS (
+  SELECT msg_offset,
+         make_timestamp(CAST(CAST(json_extract_string(doc, '$.time') AS DECIMAL(38, 9))
+                             * 1000000 AS BIGINT)) AS ts,
+         json_extract_string(doc, '$.ticker') AS ticker,
+         CAST(json_extract_string(doc, '$.price') AS DOUBLE) AS price
+  FROM checked WHERE reason IS NULL
+),
+windows AS (
+  SELECT msg_offset, ts, ticker, price,
+         lag(price, 1) OVER w AS p1, lag(price, 2) OVER w AS p2,
+         lead(msg_offset) OVER w AS next_offset, lead(price) OVER w AS next_price
+  FROM ticks WINDOW w AS (PARTITION BY ticker ORDER BY msg_offset)
+),
+forecasts AS (
+  SELECT msg_offset, ts, ticker, 3 * price - 3 * p1 + p2 AS price, next_offset, next_price
+  FROM windows WHERE p2 IS NOT NULL
+),
+points AS (
+  SELECT 'telegraf' AS measurement, 'price' AS type, ticker, ts, price, msg_offset FROM ticks
+  UNION ALL
+  SELECT 'telegraf', 'prediction', ticker, ts, price, msg_offset FROM forecasts
+),
+watch AS (SELECT symbol FROM index_members ORDER BY seq LIMIT 20)"""
+
+DECODE_PRICE_MESSAGES_SQL = (f"WITH {MESSAGE_CHECKS_CTE}\n"
+                             "SELECT msg_offset, ts, ticker, price FROM ticks")
+
+MESSAGE_REJECTS_SQL = (f"WITH {MESSAGE_CHECKS_CTE}\n"
+                       "SELECT msg_offset, reason FROM checked WHERE reason IS NOT NULL")
+
+WATCHLIST_TICKS_SQL = (f"WITH {MESSAGE_CHECKS_CTE}\n"
+                       "SELECT msg_offset, ts, ticker, price FROM ticks "
+                       "WHERE ticker IN (SELECT symbol FROM watch)")
+
+RECENT_PRICE_WINDOWS_SQL = (f"WITH {MESSAGE_CHECKS_CTE}\n"
+                            "SELECT msg_offset, ts, ticker, [p2, p1, price] AS prices "
+                            "FROM windows WHERE p2 IS NOT NULL")
+
+FORECAST_BATCH_SQL = (f"WITH {MESSAGE_CHECKS_CTE}\n"
+                      "SELECT msg_offset, ts, ticker, price FROM forecasts")
+
+FORECAST_VS_ACTUAL_SQL = (f"WITH {MESSAGE_CHECKS_CTE}\n"
+                          "SELECT msg_offset, ticker, price AS forecast, next_offset, "
+                          "next_price AS actual, next_price - price AS error FROM forecasts")
+
+TICK_POINTS_SQL = (f"WITH {MESSAGE_CHECKS_CTE}\n"
+                   "SELECT measurement, type, ticker, date_trunc('second', ts) AS ts, price, "
+                   "msg_offset FROM points")
+
+WATCHLIST_POINTS_SQL = (f"WITH {MESSAGE_CHECKS_CTE}\n"
+                        "SELECT measurement, type, ticker, date_trunc('second', ts) AS ts, price, "
+                        "msg_offset FROM points WHERE ticker IN (SELECT symbol FROM watch)")
+
+
+def latest_points_sql(precision: str = "second") -> str:
+    """DuckDB SQL of the point store read at ``precision``: last write per series and time."""
+    return (f"WITH {MESSAGE_CHECKS_CTE}\n"
+            f"SELECT measurement, type, ticker, date_trunc('{precision}', ts) AS ts, "
+            "arg_max(price, msg_offset) AS price FROM points GROUP BY ALL")
+
+
+LATEST_POINTS_SQL = latest_points_sql("second")
+LATEST_POINTS_HOURLY_SQL = latest_points_sql("hour")
