@@ -79,9 +79,11 @@ def pivot_returns(returns: DataFrame, tickers: Sequence[str] | None = None) -> D
 def unpivot_returns(matrix: DataFrame, tickers: Sequence[str] | None = None) -> DataFrame:
     """Turn a return matrix back into ``ticker, date, ctsr`` rows, skipping empty cells."""
     names = list(tickers) if tickers is not None else [c for c in matrix.columns if c != "date"]
-    cols = [F.col(f"`{n}`").alias(n) for n in names]
-    long = matrix.select("date", *cols).unpivot("date", names, "ticker", "ctsr")
-    return long.filter(F.col("ctsr").isNotNull()).select("ticker", "date", "ctsr")
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("ticker"), F.col(f"`{n}`").cast("double").alias("ctsr"))
+        for n in names]))
+    long = matrix.select("date", cells.alias("cell")).select("cell.ticker", "date", "cell.ctsr")
+    return long.filter(F.col("ctsr").isNotNull())
 
 
 def period_growth(daily: DataFrame, period_names: Sequence[str], as_of,
