@@ -50,7 +50,9 @@ def decoded_fields(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) ->
     size limit.
     """
     text = _col(payload)
-    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    oversize = F.lit(False) if max_bytes <= 0 else F.octet_length(text) > F.lit(max_bytes)
+    # An oversize payload is rejected by its length alone and never parsed.
+    parsed = F.from_json(F.when(~oversize, text), _PARSE_SCHEMA, _PARSE_OPTIONS)
     is_object = parsed.isNotNull() & parsed["_malformed"].isNull()
     time_v, ticker_v, price_v = parsed["time"], parsed["ticker"], parsed["price"]
     seconds = F.try_variant_get(time_v, "$", "decimal(38,9)")
@@ -60,7 +62,6 @@ def decoded_fields(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) ->
                     F.try_variant_get(ticker_v, "$", "string"))
     raw_price = F.when(_is_json_number(price_v), F.try_variant_get(price_v, "$", "double"))
     price = F.when(is_finite_number(raw_price), raw_price)
-    oversize = F.lit(False) if max_bytes <= 0 else F.octet_length(text) > F.lit(max_bytes)
     reason = (F.when(text.isNull(), F.lit("empty"))
               .when(oversize, F.lit("oversize"))
               .when(~is_object, F.lit("bad_json"))

@@ -130,11 +130,19 @@ def compare_requests(requests: DataFrame, returns: DataFrame,
     """
     if rejects is None:
         rejects = request_rejects(requests, returns)
+    trading_days = returns.select("date").distinct()
+    # Periods are cut to the table's own first and last date before they are
+    # expanded, so a request typed with a range of centuries costs no more
+    # than one covering the data.
+    bounds = trading_days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return returns.sparkSession.createDataFrame(
+            [], "request_id bigint, date date, ticker string, growth double")
     valid = (requests.join(rejects.select("request_id"), "request_id", "left_anti")
-             .select("request_id", "tickers", parse_iso_date("start_date").alias("start"),
-                     parse_iso_date("end_date").alias("end"))
+             .select("request_id", "tickers",
+                     F.greatest(parse_iso_date("start_date"), F.lit(bounds["lo"])).alias("start"),
+                     F.least(parse_iso_date("end_date"), F.lit(bounds["hi"])).alias("end"))
              .filter(F.col("start") <= F.col("end")))
-    trading_days = returns.select("date").distinct()
     days = (valid.select("request_id", F.explode(F.sequence("start", "end")).alias("date"))
             .join(trading_days, "date"))
     first_day = days.withColumn("d0", F.min("date").over(Window.partitionBy("request_id")))

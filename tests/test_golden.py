@@ -146,13 +146,15 @@ def test_requests_rejects_and_answers(spark):
         (7, ts, "XY", "2024-02-01", "2024-01-01"),
         (8, ts, "XY", "2024-01-01", None),
         (9, ts, None, "2024-01-01", "2024-01-31"),
+        (10, ts, "ab.c", "0001-01-01", "9999-12-31"),
     ], schemas.COMPARISON_REQUESTS)
     rejects = dict(rows(compare.request_rejects(req, r)))
     assert rejects == {2: "no_tickers", 3: "bad_date", 4: "repeated_ticker", 5: "reserved_name",
                        6: "unknown_ticker", 8: "bad_date", 9: "no_tickers"}
     answers = sorted(rows(compare.compare_requests(req, r)))
     assert answers == [(1, D(2024, 1, 1), "AB.C", 1.0), (1, D(2024, 1, 1), "XY", None),
-                       (1, D(2024, 1, 2), "AB.C", 1.5), (1, D(2024, 1, 2), "XY", None)]
+                       (1, D(2024, 1, 2), "AB.C", 1.5), (1, D(2024, 1, 2), "XY", None),
+                       (10, D(2024, 1, 1), "AB.C", 1.0), (10, D(2024, 1, 2), "AB.C", 1.5)]
 
 
 def test_pivot_and_unpivot_round_trip(spark):
