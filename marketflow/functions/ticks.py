@@ -40,21 +40,35 @@ def is_finite_number(value: Column | str) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
 
 
-def decoded_fields(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) -> Column:
-    """A struct describing one raw message.
-
-    Fields: ``reason`` (NULL for a valid tick, else the first failing check:
-    ``empty``, ``oversize``, ``bad_json``, ``no_time``, ``no_ticker``,
-    ``no_price``), ``ts`` (the time as a timestamp, exact to the microsecond),
-    ``ticker`` (exactly as written) and ``price``.  ``max_bytes`` of 0 means no
-    size limit.
+def is_oversize(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) -> Column:
+    """True for a payload longer than ``max_bytes`` UTF-8 bytes; 0 means no limit."""
+    if max_bytes <= 0:
+        return F.lit(False)
+    return F.octet_length(_col(payload)) > F.lit(max_bytes)
+
+
+def parse_payload(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) -> Column:
+    """The payload parsed once into one VARIANT per tick key, plus ``_malformed``.
+
+    NULL for a NULL payload and for an oversize one, which is rejected by its
+    length alone and never parsed.  Select it into its own column and derive
+    the tick from that column with :func:`tick_values`, so each payload is
+    parsed once however many fields are read from it.
     """
     text = _col(payload)
-    oversize = F.lit(False) if max_bytes <= 0 else F.octet_length(text) > F.lit(max_bytes)
-    # An oversize payload is rejected by its length alone and never parsed.
-    parsed = F.from_json(F.when(~oversize, text), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    is_object = parsed.isNotNull() & parsed["_malformed"].isNull()
-    time_v, ticker_v, price_v = parsed["time"], parsed["ticker"], parsed["price"]
+    return F.from_json(F.when(~is_oversize(text, max_bytes), text), _PARSE_SCHEMA, _PARSE_OPTIONS)
+
+
+def tick_values(parsed: Column | str) -> Column:
+    """From a parsed payload: ``is_object``, ``ts``, ``ticker`` and ``price``.
+
+    ``ts`` is the numeric ``time`` as an instant exact to the microsecond,
+    ``ticker`` the string exactly as written and ``price`` a finite number;
+    each is NULL when its key is missing or has the wrong JSON type.
+    """
+    doc = _col(parsed)
+    is_object = doc.isNotNull() & doc["_malformed"].isNull()
+    time_v, ticker_v, price_v = doc["time"], doc["ticker"], doc["price"]
     seconds = F.try_variant_get(time_v, "$", "decimal(38,9)")
     micros = F.try_multiply(seconds, F.lit(1_000_000)).try_cast("bigint")
     ts = F.when(_is_json_number(time_v), F.timestamp_micros(micros))
@@ -62,16 +76,25 @@ def decoded_fields(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) ->
                     F.try_variant_get(ticker_v, "$", "string"))
     raw_price = F.when(_is_json_number(price_v), F.try_variant_get(price_v, "$", "double"))
     price = F.when(is_finite_number(raw_price), raw_price)
-    reason = (F.when(text.isNull(), F.lit("empty"))
-              .when(oversize, F.lit("oversize"))
-              .when(~is_object, F.lit("bad_json"))
-              .when(ts.isNull(), F.lit("no_time"))
-              .when(ticker.isNull(), F.lit("no_ticker"))
-              .when(price.isNull(), F.lit("no_price")))
-    return F.struct(reason.alias("reason"), ts.alias("ts"), ticker.alias("ticker"),
+    return F.struct(is_object.alias("is_object"), ts.alias("ts"), ticker.alias("ticker"),
                     price.alias("price"))
 
 
+def reject_reason(empty: Column, oversize: Column, is_object: Column, ts: Column,
+                  ticker: Column, price: Column) -> Column:
+    """The first failing check of a message, or NULL for a valid tick.
+
+    In order: ``empty``, ``oversize``, ``bad_json``, ``no_time``,
+    ``no_ticker``, ``no_price``.
+    """
+    return (F.when(empty, F.lit("empty"))
+            .when(oversize, F.lit("oversize"))
+            .when(~is_object, F.lit("bad_json"))
+            .when(ts.isNull(), F.lit("no_time"))
+            .when(ticker.isNull(), F.lit("no_ticker"))
+            .when(price.isNull(), F.lit("no_price")))
+
+
 def event_time(ts: Column | str, precision: str = "second") -> Column:
     """A tick time truncated to the point store's precision (second, minute, hour...)."""
     return F.date_trunc(precision, _col(ts))

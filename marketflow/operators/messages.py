@@ -9,27 +9,49 @@ frames alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.functions.ticks import MAX_PAYLOAD_BYTES, decoded_fields
+from marketflow.functions.ticks import (MAX_PAYLOAD_BYTES, is_oversize, parse_payload,
+                                        reject_reason, tick_values)
 
 
 def classify_messages(messages: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
-    """``msg_offset, reason, ts, ticker, price``; ``reason`` is NULL for a valid tick."""
-    return (messages.select("msg_offset", decoded_fields("payload", max_bytes).alias("m"))
-            .select("msg_offset", "m.reason", "m.ts", "m.ticker", "m.price"))
+    """``msg_offset, reason, ts, ticker, price``; ``reason`` is NULL for a valid tick.
+
+    Three projections: parse each payload once, read the typed values from
+    the parsed column, then check them.  Keeping the parse in its own column
+    stops the optimizer from inlining it into every field that reads it.
+    """
+    parsed = messages.select("msg_offset", F.col("payload").isNull().alias("_empty"),
+                             is_oversize("payload", max_bytes).alias("_oversize"),
+                             parse_payload("payload", max_bytes).alias("_doc"))
+    values = parsed.select("msg_offset", "_empty", "_oversize",
+                           tick_values("_doc").alias("_v")).select(
+        "msg_offset", "_empty", "_oversize", "_v.is_object", "_v.ts", "_v.ticker", "_v.price")
+    reason = reject_reason(F.col("_empty"), F.col("_oversize"), F.col("is_object"), F.col("ts"),
+                           F.col("ticker"), F.col("price"))
+    return values.select("msg_offset", reason.alias("reason"), "ts", "ticker", "price")
+
+
+def _keep_rows(classified: DataFrame, keep: Column, columns: list[str]) -> DataFrame:
+    """The rows of ``classified`` where ``keep`` holds, with ``columns``.
+
+    Rows are kept by exploding a one-element array, or NULL, rather than by
+    a filter.  The optimizer pushes a filter below the projections, rewrites
+    it in terms of the parsed payload and evaluates that once per reference
+    outside generated code; a generator stays above the projections.
+    """
+    return classified.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
 
 
 def decode_ticks(messages: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """Valid ticks as ``msg_offset, ts, ticker, price``; redelivered copies stay separate."""
-    return (classify_messages(messages, max_bytes)
-            .filter(F.col("reason").isNull())
-            .select("msg_offset", "ts", "ticker", "price"))
+    return _keep_rows(classify_messages(messages, max_bytes), F.col("reason").isNull(),
+                      ["msg_offset", "ts", "ticker", "price"])
 
 
 def message_rejects(messages: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """Messages that are not valid ticks, as ``msg_offset, reason`` (first failing check)."""
-    return (classify_messages(messages, max_bytes)
-            .filter(F.col("reason").isNotNull())
-            .select("msg_offset", "reason"))
+    return _keep_rows(classify_messages(messages, max_bytes), F.col("reason").isNotNull(),
+                      ["msg_offset", "reason"])
