@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketflow.operators import forecast, messages, points, universe
 from marketflow.session import new_work_dir
 from marketflow.sources.points import read_points, write_points
-from marketflow.sources.stages import read_stage, write_quarantine
+from marketflow import schemas
+from marketflow.sources.stages import read_stage, write_quarantine, write_stage
 from marketflow.sources.tables import read_table
 
 WINDOW_SIZE = 3
@@ -24,6 +25,18 @@ def valid_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.decode_ticks(read_table(spark, tables_dir, "price_messages"))
 
 
+def ticks_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid ticks decoded once and stored as a narrow typed stage, then read back.
+
+    The sequence jobs read their input several times (block statistics,
+    per-block windows, the rows that cross block edges); reading the stage
+    instead of the raw messages parses every payload once.
+    """
+    path = new_work_dir(spark, "valid_ticks")
+    write_stage(valid_ticks(spark, tables_dir), path, sort_within=["ticker", "msg_offset"])
+    return read_stage(spark, path, schemas.TICKS)
+
+
 def decode_price_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``msg_offset, ts, ticker, price`` for every message that is a valid tick."""
     return valid_ticks(spark, tables_dir)
@@ -45,23 +58,23 @@ def watchlist_ticks(spark: SparkSession, tables_dir: str, n: int = WATCHLIST_SIZ
 
 def recent_price_windows(spark: SparkSession, tables_dir: str, n: int = WINDOW_SIZE) -> DataFrame:
     """``msg_offset, ts, ticker, prices``: each tick's last ``n`` prices of its ticker."""
-    return forecast.recent_price_windows(valid_ticks(spark, tables_dir), n)
+    return forecast.recent_price_windows(ticks_stage(spark, tables_dir), n)
 
 
 def forecast_batch(spark: SparkSession, tables_dir: str, n: int = WINDOW_SIZE) -> DataFrame:
     """``msg_offset, ts, ticker, price``: the next-price forecast made at each full window."""
-    return forecast.forecast_batch(valid_ticks(spark, tables_dir), n)
+    return forecast.forecast_batch(ticks_stage(spark, tables_dir), n)
 
 
 def forecast_vs_actual(spark: SparkSession, tables_dir: str, n: int = WINDOW_SIZE) -> DataFrame:
     """Each forecast beside the price that came next for its ticker, and the error."""
-    return forecast.forecast_vs_actual(valid_ticks(spark, tables_dir), n)
+    return forecast.forecast_vs_actual(ticks_stage(spark, tables_dir), n)
 
 
 def backfill_points(spark: SparkSession, tables_dir: str, path: str, n: int = WINDOW_SIZE,
                     precision: str = "second") -> None:
     """Write the price and forecast points of all stored messages into a point store."""
-    ticks = valid_ticks(spark, tables_dir)
+    ticks = ticks_stage(spark, tables_dir)
     write_points(points.merge_points(ticks, forecast.forecast_batch(ticks, n), precision), path)
 
 
