@@ -20,10 +20,12 @@ from marketflow.functions.bars import safe_ratio
 def latest_line_per_day(prices: DataFrame, price_col: str = "close") -> DataFrame:
     """One row per (ticker, date): the price of the line with the highest ``line_no``.
 
-    ``max_by`` aggregates partially on each executor, so repeated copies of a
-    line collapse before the shuffle.
+    The lines are shuffled once, by ticker: the aggregate runs on that
+    partitioning, and so do the per-ticker windows that follow it, which
+    then need no second shuffle.  A ticker's daily lines are bounded by its
+    trading days, so no ticker makes a hot partition.
     """
-    return (prices.groupBy("ticker", "date")
+    return (prices.repartition("ticker").groupBy("ticker", "date")
             .agg(F.max_by(price_col, "line_no").alias(price_col)))
 
 
