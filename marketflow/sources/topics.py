@@ -87,9 +87,11 @@ def write_topic_stream(records: DataFrame, location: str, checkpoint: str,
                 .trigger(**trigger).start())
     if transport != "files":
         raise ValueError(f"unknown topic transport {transport!r}")
-    # Keyed like a Kafka topic: one key's records of a batch go to one file.
+    # Records keep the input's partitioning: a reader orders each key's
+    # records by offset, and batches commit in order, so no shuffle by key is
+    # needed (one would put a hot key's share of every batch in one task).
     out = records.select("msg_offset", F.current_timestamp().alias("received_at"),
-                         "key", "payload").repartition("key")
+                         "key", "payload")
     return (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(**trigger).start(location))
 

@@ -309,3 +309,14 @@ def test_encoded_tick_decodes_to_same_values(spark):
     payload = json.loads(encoded.first()["payload"])
     assert set(payload) == {"time", "ticker", "price"}
     assert rows(messages.decode_ticks(encoded)) == rows(ticks)
+
+
+def test_return_matrix_holds_every_return(spark, tables):
+    from marketflow.plans import daily
+    matrix = daily.return_matrix(spark, tables)
+    long = daily.returns_long(spark, tables)
+    assert matrix.columns[0] == "date"
+    assert sorted(matrix.columns[1:]) == sorted(r["ticker"] for r in long.select("ticker").distinct().collect())
+    back = returns.unpivot_returns(matrix)
+    assert sorted(rows(back)) == sorted(rows(long.select("ticker", "date", "ctsr")))
+    assert matrix.count() == long.select("date").distinct().count()
