@@ -72,3 +72,23 @@ def forecast_vs_actual(ticks: DataFrame, n: int = 3,
                     F.col(lead_name("msg_offset", 1)).alias("next_offset"),
                     F.col(lead_name("price", 1)).alias("actual"))
             .withColumn("error", F.col("actual") - F.col("forecast")))
+
+
+def forecast_accuracy(paired: DataFrame) -> DataFrame:
+    """Per ticker, how far the forecasts fell from the price that came next.
+
+    ``paired`` has the columns of :func:`forecast_vs_actual`.  Only forecasts
+    followed by a later tick count; a ticker with none has no row.  The
+    relative error divides by the actual price and skips actual prices of 0.
+    The grouping aggregates partially before the shuffle, so a ticker with a
+    large share of the ticks sends one partial row per task.
+    """
+    abs_error = F.abs(F.col("error"))
+    rel_error = F.when(F.col("actual") != 0, abs_error / F.abs(F.col("actual")))
+    return (paired.filter(F.col("actual").isNotNull())
+            .groupBy("ticker")
+            .agg(F.count(F.lit(1)).alias("forecasts"),
+                 F.avg(abs_error).alias("mean_abs_error"),
+                 F.max(abs_error).alias("max_abs_error"),
+                 F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rms_error"),
+                 F.avg(rel_error).alias("mean_rel_error")))

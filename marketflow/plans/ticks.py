@@ -71,6 +71,12 @@ def forecast_vs_actual(spark: SparkSession, tables_dir: str, n: int = WINDOW_SIZ
     return forecast.forecast_vs_actual(ticks_stage(spark, tables_dir), n)
 
 
+def forecast_accuracy(spark: SparkSession, tables_dir: str, n: int = WINDOW_SIZE) -> DataFrame:
+    """Per ticker: forecasts that had a next price, mean, largest and RMS absolute error,
+    and mean error relative to the actual price; a measure for choosing the window size."""
+    return forecast.forecast_accuracy(forecast.forecast_vs_actual(ticks_stage(spark, tables_dir), n))
+
+
 def backfill_points(spark: SparkSession, tables_dir: str, path: str, n: int = WINDOW_SIZE,
                     precision: str = "second") -> None:
     """Write the price and forecast points of all stored messages into a point store."""
@@ -166,6 +172,15 @@ FORECAST_VS_ACTUAL_SQL = (f"WITH {MESSAGE_CHECKS_CTE}\n"
                           "SELECT msg_offset, ticker, price AS forecast, next_offset, "
                           "next_price AS actual, next_price - price AS error FROM forecasts")
 
+FORECAST_ACCURACY_SQL = (f"WITH {MESSAGE_CHECKS_CTE}\n"
+                         "SELECT ticker, count(*) AS forecasts, "
+                         "avg(abs(next_price - price)) AS mean_abs_error, "
+                         "max(abs(next_price - price)) AS max_abs_error, "
+                         "sqrt(avg((next_price - price) * (next_price - price))) AS rms_error, "
+                         "avg(CASE WHEN next_price <> 0 "
+                         "THEN abs(next_price - price) / abs(next_price) END) AS mean_rel_error "
+                         "FROM forecasts WHERE next_price IS NOT NULL GROUP BY ticker")
+
 TICK_POINTS_SQL = (f"WITH {MESSAGE_CHECKS_CTE}\n"
                    "SELECT measurement, type, ticker, date_trunc('second', ts) AS ts, price, "
                    "msg_offset FROM points")

@@ -250,6 +250,21 @@ def test_forecast_examples(spark):
     assert paired[1][3:] == (None, None, None)
 
 
+def test_forecast_accuracy_example(spark):
+    # A: forecasts 16, 14, 31, -46 meet the next prices 14, 20, 0, 5; the last has no next price.
+    # B has too few ticks for a forecast and C's only forecast has no next price: no rows.
+    ticks = tick_rows(spark, [(1, "A", 10), (2, "B", 1), (3, "A", 11), (4, "C", 1), (5, "A", 13),
+                              (6, "C", 2), (7, "A", 14), (8, "B", 2), (9, "A", 20), (10, "C", 3),
+                              (11, "A", 0), (12, "A", 5)])
+    got = rows(forecast.forecast_accuracy(forecast.forecast_vs_actual(ticks, 3)))
+    assert len(got) == 1
+    ticker, count, mean_abs, max_abs, rms, mean_rel = got[0]
+    assert (ticker, count, max_abs) == ("A", 4, 51.0)
+    assert mean_abs == pytest.approx(22.5)
+    assert rms == pytest.approx((3602 / 4) ** 0.5)
+    assert mean_rel == pytest.approx((2 / 14 + 0.3 + 10.2) / 3)
+
+
 def test_forecast_needs_two_prices(spark):
     with pytest.raises(ValueError):
         forecast.forecast_batch(tick_rows(spark, [(1, "A", 1)]), 1)

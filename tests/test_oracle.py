@@ -40,6 +40,7 @@ CASES = [
     (ticks.recent_price_windows, ticks.RECENT_PRICE_WINDOWS_SQL),
     (ticks.forecast_batch, ticks.FORECAST_BATCH_SQL),
     (ticks.forecast_vs_actual, ticks.FORECAST_VS_ACTUAL_SQL),
+    (ticks.forecast_accuracy, ticks.FORECAST_ACCURACY_SQL),
     (ticks.latest_points, ticks.LATEST_POINTS_SQL),
     (ticks.latest_points_hourly, ticks.LATEST_POINTS_HOURLY_SQL),
     (streams.forward_prices_stream, streams.FORWARD_PRICES_STREAM_SQL),
@@ -62,5 +63,6 @@ def test_odd_tables_match_sql(spark, data_root):
     for job, sql in [(daily.cumulative_returns, daily.CUMULATIVE_RETURNS_SQL),
                      (compare.compare_requests, compare.COMPARE_REQUESTS_SQL),
                      (ticks.message_rejects, ticks.MESSAGE_REJECTS_SQL),
-                     (ticks.forecast_batch, ticks.FORECAST_BATCH_SQL)]:
+                     (ticks.forecast_batch, ticks.FORECAST_BATCH_SQL),
+                     (ticks.forecast_accuracy, ticks.FORECAST_ACCURACY_SQL)]:
         assert_same_rows(job(spark, odd), odd, sql)
