@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.pivotMaxValues": "15000",
 }
 
 
@@ -30,24 +30,20 @@ def build_session(app_name: str = "marketflow", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Pin the runtime SQL settings the jobs depend on in an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.pivotMaxValues", "15000")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+    """The shared folder for work files, as named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, stage tables and quarantines are written below it,
-    so that every executor and a restarted driver see the same files.
+    so that every executor and a restarted driver see the same files.  Only a
+    local session may leave it unset; it then gets a new temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder on shared storage")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketflow-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder on shared storage")
     return root.rstrip("/")
 
 

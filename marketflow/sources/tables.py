@@ -22,7 +22,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` below ``tables_dir``, with its fixed schema when it has one."""
+    """Read table ``name`` below ``tables_dir``, with its fixed schema when it has one.
+
+    Times in the tables are UTC, so the session's time zone is set to it.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
@@ -34,12 +38,12 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to table ``name`` below ``tables_dir`` as a stream of appended files.
 
-    The folder is the stream source and only the table's own files are
-    picked, so later files landed beside it (for example ``name.parquet``
-    parts written by a producer) are read as new micro-batches.
+    The table may be one file or a folder of part files; files landed later
+    are read as new micro-batches.
     """
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet*"))
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir.rstrip("/"))
+    # A stream's path must be a folder or a pattern; this pattern matches either layout.
+    return reader.parquet(f"{table_path(tables_dir, name)}*")
