@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The keys a tick carries, parsed as VARIANT; the extra field receives the text
-# of a payload that is not a JSON object at all.
-_PARSE_SCHEMA = "time variant, ticker variant, price variant, _malformed string"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
+# The keys a tick carries, parsed as VARIANT.  The parser stops after the first
+# JSON value, so a payload is read as the first of exactly two list elements:
+# text after the object then breaks the list.
+_PARSE_SCHEMA = "array<struct<time variant, ticker variant, price variant>>"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 # Largest payload accepted, in UTF-8 bytes.
 MAX_PAYLOAD_BYTES = 1_000_000
@@ -48,7 +49,7 @@ def is_oversize(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) -> Co
 
 
 def parse_payload(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) -> Column:
-    """The payload parsed once into one VARIANT per tick key, plus ``_malformed``.
+    """The payload parsed once into one VARIANT per tick key, in a list of two elements.
 
     NULL for a NULL payload and for an oversize one, which is rejected by its
     length alone and never parsed.  Select it into its own column and derive
@@ -56,7 +57,8 @@ def parse_payload(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) ->
     parsed once however many fields are read from it.
     """
     text = _col(payload)
-    return F.from_json(F.when(~is_oversize(text, max_bytes), text), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    listed = F.concat(F.lit("["), text, F.lit(",{}]"))
+    return F.from_json(F.when(~is_oversize(text, max_bytes), listed), _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
 def tick_values(parsed: Column | str) -> Column:
@@ -66,8 +68,8 @@ def tick_values(parsed: Column | str) -> Column:
     ``ticker`` the string exactly as written and ``price`` a finite number;
     each is NULL when its key is missing or has the wrong JSON type.
     """
-    doc = _col(parsed)
-    is_object = doc.isNotNull() & doc["_malformed"].isNull()
+    doc = F.get(_col(parsed), F.lit(0))
+    is_object = doc.isNotNull() & (F.size(_col(parsed)) == 2)
     time_v, ticker_v, price_v = doc["time"], doc["ticker"], doc["price"]
     seconds = F.try_variant_get(time_v, "$", "decimal(38,9)")
     micros = F.try_multiply(seconds, F.lit(1_000_000)).try_cast("bigint")

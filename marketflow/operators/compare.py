@@ -83,8 +83,8 @@ def request_names(requests: DataFrame) -> DataFrame:
     return requests.select(
         "request_id",
         F.posexplode(F.split(F.coalesce(F.col("tickers"), F.lit("")), ",")).alias("pos", "raw"),
-    ).select("request_id", "pos", F.trim("raw").alias("name"),
-             F.lower(F.trim("raw")).alias("name_key"))
+    ).select("request_id", "pos", F.regexp_replace("raw", r"^\s+|\s+$", "").alias("name")
+             ).withColumn("name_key", F.lower("name"))
 
 
 def known_tickers(returns: DataFrame) -> DataFrame:

@@ -68,14 +68,17 @@ def returns_table(daily: DataFrame, price_col: str = "close") -> DataFrame:
 def pivot_returns(returns: DataFrame, tickers: Sequence[str] | None = None) -> DataFrame:
     """One row per date and one column per ticker, NULL where a ticker has no bar.
 
-    Passing ``tickers`` fixes the columns and skips the job that discovers
-    them; without it the distinct tickers are listed first (at most
-    ``spark.sql.pivotMaxValues``).  Columns are named exactly as the tickers.
+    Passing ``tickers`` fixes the columns and skips the job that lists them.
+    Columns are named exactly as the tickers, which may differ in case alone.
     """
-    grouped = returns.groupBy("date")
-    pivoted = (grouped.pivot("ticker", list(tickers)) if tickers is not None
-               else grouped.pivot("ticker"))
-    return pivoted.agg(F.first("ctsr")).orderBy("date")
+    if tickers is None:
+        tickers = [r[0] for r in returns.select("ticker").where("ticker is not null")
+                   .distinct().orderBy("ticker").toLocalIterator()]
+    # Tickers stand in the plan by number, so that none clashes with another or with the date.
+    position = F.array_position(F.array(*map(F.lit, tickers)), F.col("ticker"))
+    return (returns.select(F.col("date").alias("_date"), position.alias("_ticker"), "ctsr")
+            .groupBy("_date").pivot("_ticker", list(range(1, len(tickers) + 1)))
+            .agg(F.first("ctsr")).orderBy("_date").toDF("date", *tickers))
 
 
 def unpivot_returns(matrix: DataFrame, tickers: Sequence[str] | None = None) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from marketflow import schemas
 from marketflow.operators import cleanse, periods, returns
 from marketflow.session import new_work_dir
-from marketflow.sources.bar_files import read_bars_by_ticker, write_bars_by_ticker
+from marketflow.sources.bar_files import (read_bars_by_ticker, scan_bar_files,
+                                         write_bar_files, write_bars_by_ticker)
 from marketflow.sources.stages import read_stage, write_quarantine, write_stage
 from marketflow.sources.tables import read_table
 
@@ -151,6 +152,35 @@ FROM daily_bars
 """
 
 
+def landed_bar_files(spark: SparkSession, tables_dir: str, as_of: str | dt.date = AS_OF,
+                     days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Cumulative returns from CSV files: land one file per ticker, then read only those."""
+    path = new_work_dir(spark, "bar_files")
+    write_bar_files(bar_lines(spark, tables_dir), path)
+    recent = periods.lookback(cleanse.clean_closes(scan_bar_files(spark, path)), as_of, days)
+    return (returns.cumulative_return(returns.daily_gains(returns.latest_line_per_day(recent)))
+            .select("ticker", "date", "close", "ctsr"))
+
+
+LANDED_BAR_FILES_SQL = f"""
+WITH {CLEAN_LINES_CTE},
+kept AS (
+  SELECT ticker, date, arg_max(close, line_no) AS close FROM clean_lines
+  WHERE date IS NOT NULL AND close IS NOT NULL
+    AND date > DATE '{AS_OF}' - INTERVAL {LOOKBACK_DAYS} DAY
+  GROUP BY ticker, date
+),
+gains AS (
+  SELECT *, CASE WHEN lag(close) OVER w IS NULL THEN 1.0
+                 ELSE close / nullif(lag(close) OVER w, 0) END AS gain
+  FROM kept WINDOW w AS (PARTITION BY ticker ORDER BY date)
+)
+SELECT ticker, date, close, product(gain) OVER (PARTITION BY ticker ORDER BY date
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ctsr
+FROM gains
+"""
+
+
 def adjusted_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line's adjusted close rounded to cents, ties to even; lines without one are left out."""
     return cleanse.adjusted_closes(bar_lines(spark, tables_dir))
@@ -238,16 +268,13 @@ def cumulative_returns(spark: SparkSession, tables_dir: str, as_of: str | dt.dat
 
     Runs the whole batch pipeline: cleanse the bar lines into the closes
     stage, write the long returns table (sorted by ticker and date within
-    files) and the date-by-ticker matrix beside it, and return the long
-    table as read back.
+    files) and return it as read back.
     """
     closes = _closes_stage(spark, tables_dir)
     long = returns_from_prices(closes, as_of, days)
     root = new_work_dir(spark, "curated")
     write_stage(long, f"{root}/returns", sort_within=["ticker", "date"])
-    stored = read_stage(spark, f"{root}/returns", schemas.RETURNS)
-    write_stage(returns.pivot_returns(stored), f"{root}/matrix")
-    return stored
+    return read_stage(spark, f"{root}/returns", schemas.RETURNS)
 
 
 def cumulative_returns_sql(price: str = "close", as_of: str = AS_OF,
@@ -292,7 +319,7 @@ def return_matrix(spark: SparkSession, tables_dir: str, as_of: str | dt.date = A
                   days: int = LOOKBACK_DAYS) -> DataFrame:
     """The curated matrix: one row per date, one column per ticker, NULL where there is no bar.
 
-    The tickers are listed first (at most ``spark.sql.pivotMaxValues``) and
+    The tickers are listed first and
     passed to the pivot, which then aggregates in one pass.
     """
     long = returns_long(spark, tables_dir, as_of, days)

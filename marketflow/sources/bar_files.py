@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from marketflow.functions.bars import ticker_from_file_name
 from marketflow.schemas import BAR_TEXT_COLUMNS
+from marketflow.sources.stages import write_stage
 
 # Header of a vendor bar file, in file order.
 VENDOR_HEADER = ["Date", "Open", "High", "Low", "Close", "Adj Close", "Volume"]
@@ -26,20 +27,29 @@ LANDED_BARS = StructType([StructField("line_no", IntegerType(), True)]
 
 
 def scan_bar_files(spark: SparkSession, glob: str) -> DataFrame:
-    """Read all vendor bar CSVs matching ``glob`` as bar lines of text.
+    """Read all vendor bar CSVs matching ``glob``, or landed ones below it, as bar lines of text.
 
     Every column is read as text with a fixed schema.  The header of each file
     is checked against it, so a file with reordered columns fails the read
-    instead of silently giving wrong closes.  The vendor files carry no line
-    numbers, so ``line_no`` is NULL.
+    instead of silently giving wrong closes.  Each file is read
+    in order by one task, which numbers its lines: ``line_no`` rises within a file.
     """
     raw = (spark.read.schema(_VENDOR_SCHEMA)
            .option("header", True).option("enforceSchema", False)
+           .option("multiLine", True).option("escape", '"')
            .option("emptyValue", "").option("nullValue", None)
            .csv(glob))
     renamed = [F.col(f"`{src}`").alias(dst) for src, dst in zip(VENDOR_HEADER, BAR_TEXT_COLUMNS)]
-    return raw.select(F.col("_metadata.file_name").alias("file_name"),
-                      F.lit(None).cast("int").alias("line_no"), *renamed)
+    name = F.col("file_name" if "file_name" in raw.columns else "_metadata.file_name")
+    return raw.select(name.cast("string").alias("file_name"),
+                      F.monotonically_increasing_id().alias("line_no"), *renamed)
+
+
+def write_bar_files(lines: DataFrame, path: str) -> None:
+    """Write each ticker's lines, in order, as one header CSV in a folder named by its file name."""
+    columns = [F.col(src).alias(dst) for src, dst in zip(BAR_TEXT_COLUMNS, VENDOR_HEADER)]
+    write_stage(lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+                .select("file_name", *columns), path, "csv", ["file_name"])
 
 
 def write_bars_by_ticker(lines: DataFrame, path: str, fmt: str = "parquet",

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Header first; quotes doubled inside quotes; outer spaces kept.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
 
 def write_stage(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: Sequence[str] | None = None,
@@ -19,7 +23,7 @@ def write_stage(df: DataFrame, path: str, fmt: str = "parquet",
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     writer = out.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -30,7 +34,7 @@ def read_stage(spark: SparkSession, path: str, schema: StructType | None = None,
     """Read a stage back; CSV stages are read by header with the given schema."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
@@ -48,4 +52,4 @@ def export_single_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None
     times requested tickers): the whole result passes through one task.
     """
     (df.repartition(1).sortWithinPartitions(*order_by)
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))

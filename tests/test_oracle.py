@@ -15,6 +15,7 @@ CASES = [
     (daily.cleanse_rejects, daily.CLEANSE_REJECTS_SQL),
     (daily.duplicate_bar_keys, daily.DUPLICATE_BAR_KEYS_SQL),
     (daily.land_bars_by_ticker, daily.LAND_BARS_BY_TICKER_SQL),
+    (daily.landed_bar_files, daily.LANDED_BAR_FILES_SQL),
     (daily.adjusted_closes, daily.ADJUSTED_CLOSES_SQL),
     (daily.lookback_closes, daily.LOOKBACK_CLOSES_SQL),
     (daily.history_period_closes, daily.HISTORY_PERIOD_CLOSES_SQL),
