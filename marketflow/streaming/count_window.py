@@ -12,8 +12,9 @@ Arrow batches, so the batches of a group are joined and sorted by offset.
 The source must deliver each ticker's offsets in rising order across
 micro-batches (a file sink does, and so does a Kafka topic keyed by ticker);
 an offset at or below one already consumed is an error rather than a
-silently wrong window.  A group holds one micro-batch of one ticker; bound it
-with the source's per-trigger limit.
+silently wrong window.  A group holds one micro-batch of one ticker.  Files
+written by one batch of a file sink have no order among themselves, so bound
+the batches where the raw messages are read, not on the sink's own topic.
 """
 
 from __future__ import annotations
