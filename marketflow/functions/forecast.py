@@ -44,3 +44,11 @@ def next_price_from_window(prices: Column | str, n: int) -> Column:
     arr = F.col(prices) if isinstance(prices, str) else prices
     newest_first = [F.element_at(arr, n - j) for j in range(n)]
     return _weighted_sum(newest_first)
+
+
+def linear_next_price(prices_newest_first: list[Column]) -> Column:
+    """The value at x = n of the least-squares line through the same n prices."""
+    n = len(prices_newest_first)
+    total = sum((F.lit(float(6 * (n - 1 - j) - 2 * (n - 1))) * p
+                 for j, p in enumerate(prices_newest_first)), F.lit(0.0))
+    return total / F.lit(float(n * (n - 1)))

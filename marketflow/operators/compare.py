@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.bars import parse_iso_date, safe_ratio
@@ -37,20 +37,22 @@ def comparison_dates(returns: DataFrame, start: str | dt.date, end: str | dt.dat
 
 
 def compare_returns(returns: DataFrame, tickers: Sequence[str], start: str | dt.date,
-                    end: str | dt.date) -> DataFrame:
+                    end: str | dt.date, trading_days: DataFrame | None = None) -> DataFrame:
     """``date, ticker, growth``: one row per comparison date and requested ticker.
 
     ``growth`` is ctsr on the date over ctsr on ``d0``; NULL when either is
     missing or ctsr on ``d0`` is 0.  Names match tickers exactly; an unknown
     name gives NULL rows.  A refused list or an empty period gives no rows.
+    ``trading_days`` has the ``date`` of every row of any ticker; with it,
+    ``returns`` needs only the requested tickers.
     """
     spark = returns.sparkSession
     tickers = list(tickers)
     if not tickers or refusal(tickers):
         return spark.createDataFrame([], COMPARISON)
     in_range = date_range(returns, start, end)
-    dates = in_range.select("date").distinct()
-    d0 = in_range.select(F.min("date")).scalar()
+    dates = comparison_dates(returns if trading_days is None else trading_days, start, end)
+    d0 = dates.select(F.min("date")).scalar()
     wanted = in_range.filter(F.col("ticker").isin(tickers)).select("date", "ticker", "ctsr")
     # One row per requested ticker at most: bounded by the request, safe to broadcast.
     baseline = F.broadcast(wanted.filter(F.col("date") == d0)
@@ -125,8 +127,9 @@ def compare_requests(requests: DataFrame, returns: DataFrame,
 
     Each request's period is expanded to its calendar days and matched to the
     trading dates of the returns table by an equi-join, so no request is
-    paired with dates outside its period.  Names are matched ignoring case
-    and reported in the table's spelling.
+    paired with dates outside its period.  Each request's base values are
+    looked up once per ticker, before its days are multiplied by its tickers.
+    Names are matched ignoring case and reported in the table's spelling.
     """
     if rejects is None:
         rejects = request_rejects(requests, returns)
@@ -145,13 +148,12 @@ def compare_requests(requests: DataFrame, returns: DataFrame,
              .filter(F.col("start") <= F.col("end")))
     days = (valid.select("request_id", F.explode(F.sequence("start", "end")).alias("date"))
             .join(trading_days, "date"))
-    first_day = days.withColumn("d0", F.min("date").over(Window.partitionBy("request_id")))
+    first_day = days.groupBy("request_id").agg(F.min("date").alias("d0"))
     names = (request_names(valid)
              .join(known_tickers(returns), "name_key")
              .select("request_id", "ticker"))
-    grid = first_day.join(names, "request_id")
     wanted = returns.join(names.select("ticker").distinct(), "ticker", "left_semi")
     base = wanted.select("ticker", F.col("date").alias("d0"), F.col("ctsr").alias("_base"))
-    return (grid.join(wanted, ["ticker", "date"], "left")
-            .join(base, ["ticker", "d0"], "left")
+    based = names.join(first_day, "request_id").join(base, ["ticker", "d0"], "left").drop("d0")
+    return (days.join(based, "request_id").join(wanted, ["ticker", "date"], "left")
             .select("request_id", "date", "ticker", safe_ratio("ctsr", "_base").alias("growth")))

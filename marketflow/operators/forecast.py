@@ -10,10 +10,10 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.functions.forecast import next_price_from_lags
+from marketflow.functions.forecast import linear_next_price, next_price_from_lags
 from marketflow.operators.sequences import (DEFAULT_ROWS_PER_BLOCK, lag_name, lead_name,
                                             with_neighbors)
 
@@ -74,6 +74,28 @@ def forecast_vs_actual(ticks: DataFrame, n: int = 3,
             .withColumn("error", F.col("actual") - F.col("forecast")))
 
 
+def compare_models(ticks: DataFrame, n: int = 3,
+                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Per ticker, the RMS error of the polynomial and of a straight-line forecast.
+
+    Only windows followed by a later tick of their ticker count.  Errors below
+    1e-9 are rounding and given as 0.
+    """
+    _check_n(n)
+    newest_first = [F.col("price")] + [F.col(lag_name("price", j)) for j in range(1, n)]
+    actual = F.col(lead_name("price", 1))
+
+    def rms(forecast: Column) -> Column:
+        error = F.sqrt(F.avg((forecast - actual) * (forecast - actual)))
+        return F.when(error < 1e-9, F.lit(0.0)).otherwise(error)
+
+    return (_lagged(ticks, n, 1, rows_per_block)
+            .where(newest_first[-1].isNotNull() & actual.isNotNull())
+            .groupBy("ticker").agg(F.count("*").alias("forecasts"),
+                                   rms(next_price_from_lags(newest_first)).alias("polynomial_rms"),
+                                   rms(linear_next_price(newest_first)).alias("linear_rms")))
+
+
 def forecast_accuracy(paired: DataFrame) -> DataFrame:
     """Per ticker, how far the forecasts fell from the price that came next.
 

@@ -55,3 +55,17 @@ def message_rejects(messages: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) ->
     """Messages that are not valid ticks, as ``msg_offset, reason`` (first failing check)."""
     return _keep_rows(classify_messages(messages, max_bytes), F.col("reason").isNotNull(),
                       ["msg_offset", "reason"])
+
+
+def quotes_to_ticks(quotes: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
+    """Quotes as ticks: like :func:`decode_ticks`, but a quote needs no time of its own.
+
+    ``ts`` is the arrival time ``received_at`` where the payload has no numeric ``time``.
+    """
+    parsed = quotes.select("msg_offset", "received_at",
+                           parse_payload("payload", max_bytes).alias("_doc"))
+    values = parsed.select("msg_offset", "received_at", tick_values("_doc").alias("_v")).select(
+        "msg_offset", F.coalesce("_v.ts", "received_at").alias("ts"), "_v.ticker", "_v.price",
+        "_v.is_object")
+    usable = F.col("is_object") & F.col("ticker").isNotNull() & F.col("price").isNotNull()
+    return _keep_rows(values, usable, ["msg_offset", "ts", "ticker", "price"])

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.functions.bars import safe_ratio
 from marketflow.functions.forecast import next_price_from_lags
+from marketflow.functions.ticks import is_finite_number
 from marketflow.operators.points import PREDICTION, PRICE
 from marketflow.operators.sequences import (DEFAULT_ROWS_PER_BLOCK, lag_name, offset_blocks,
                                             with_neighbors, with_position)
@@ -36,6 +38,21 @@ def unpivot_minutes(wide: DataFrame, time_col: str = "ts") -> DataFrame:
             .select("ts", "cell.ticker", "cell.price", "cell.column_pos"))
 
 
+def intraday_growth(wide: DataFrame, start: str, end: str, time_col: str = "ts") -> DataFrame:
+    """``ts, ticker, price, growth`` for minutes from ``start`` up to, not including, ``end``.
+
+    ``growth`` is the price over its ticker's first price in the range, null
+    where that is 0.  Cells that are NULL, NaN or infinite give no row.
+    """
+    in_range = wide.where((F.col(time_col) >= F.lit(start).cast("timestamp"))
+                          & (F.col(time_col) < F.lit(end).cast("timestamp")))
+    cells = unpivot_minutes(in_range, time_col).where(is_finite_number("price"))
+    # One row per price column of the table, so it can be sent to every task.
+    first = F.broadcast(cells.groupBy("ticker").agg(F.min_by("price", "ts").alias("_first")))
+    return cells.join(first, "ticker").select("ts", "ticker", "price",
+                                              safe_ratio("price", "_first").alias("growth"))
+
+
 def replay_ticks(wide: DataFrame, time_col: str = "ts",
                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """``seq, ts, ticker, price``: the cells that hold a price, as a tick sequence.

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.functions.bars import safe_ratio
 from marketflow.functions.ticks import event_time
+from marketflow.operators.universe import restrict_to_watchlist
 
 MEASUREMENT = "telegraf"
 PRICE = "price"
@@ -41,3 +43,25 @@ def latest_points(points: DataFrame, precision: str | None = None) -> DataFrame:
     return (points.withColumn("ts", ts)
             .groupBy("measurement", "type", "ticker", "ts")
             .agg(F.max_by("price", "msg_offset").alias("price")))
+
+
+def dashboard(latest: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """``position, ticker, ts, price, day_growth, forecast`` for every watched ticker.
+
+    ``latest`` has the columns of :func:`latest_points`.  ``day_growth`` is the
+    newest price over the first one of its UTC day, null where that is 0.
+    Newest goes by ``ts``; a ticker without points has nulls.
+    """
+    price_ts = F.when(F.col("type") == PRICE, F.col("ts"))
+    forecast_ts = F.when(F.col("type") == PREDICTION, F.col("ts"))
+    days = (restrict_to_watchlist(latest, watchlist)
+            .groupBy("ticker", F.to_date("ts").alias("day"))
+            .agg(F.max(price_ts).alias("ts"), F.max_by("price", price_ts).alias("price"),
+                 F.min_by("price", price_ts).alias("first"),
+                 F.max(forecast_ts).alias("forecast_ts"),
+                 F.max_by("price", forecast_ts).alias("forecast")))
+    newest = days.groupBy("ticker").agg(
+        F.max_by(F.struct("ts", "price", safe_ratio("price", "first").alias("day_growth")), "ts")
+        .alias("newest"), F.max_by("forecast", "forecast_ts").alias("forecast"))
+    return watchlist.join(newest, "ticker", "left").select("position", "ticker", "newest.*",
+                                                           "forecast")

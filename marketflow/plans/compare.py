@@ -1,10 +1,9 @@
 """Jobs that answer return comparisons: one request, or every stored request at once.
 
 A comparison shows how 1.0 invested in each chosen ticker grew over a
-period.  All of them read the curated long returns table (cumulative
-returns over the five-year lookback) and never the wide matrix, so the
-tickers of a request are a filter on a column rather than a projection of
-thousands of columns.
+period, from the cumulative returns over the five-year lookback.  Stored
+requests are answered from one stored returns table; a single comparison
+computes the returns of its own tickers only.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 
 from marketflow import schemas
 from marketflow.operators import compare
-from marketflow.plans.daily import AS_OF, LOOKBACK_DAYS, cumulative_returns_sql, returns_long
+from marketflow.plans.daily import (AS_OF, LOOKBACK_DAYS, cumulative_returns,
+                                    cumulative_returns_sql, lookback_closes, returns_long)
 from marketflow.plans.universe import TRADABLE_CTE
 from marketflow.session import new_work_dir
 from marketflow.sources.stages import export_single_csv, read_stage, write_quarantine
@@ -51,8 +51,9 @@ def compare_returns(spark: SparkSession, tables_dir: str, tickers: Sequence[str]
     export safe.  The rows are returned as read back from the export.
     """
     names = list(tickers) if tickers is not None else default_tickers(spark, tables_dir)
-    result = compare.compare_returns(returns_long(spark, tables_dir, as_of, days), names,
-                                     start, end)
+    returns = returns_long(spark, tables_dir, as_of, days, names)
+    result = compare.compare_returns(returns, names, start, end,
+                                     lookback_closes(spark, tables_dir, as_of, days))
     path = new_work_dir(spark, "comparison")
     export_single_csv(result, path, ["date", "ticker"])
     return (spark.read.schema(schemas.COMPARISON).option("header", True).csv(path)
@@ -65,7 +66,7 @@ def comparison_summary(spark: SparkSession, tables_dir: str,
                        as_of: str | dt.date = AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
     """One row: the names, first and last comparison date and number of dates."""
     names = list(tickers) if tickers is not None else default_tickers(spark, tables_dir)
-    return compare.comparison_summary(returns_long(spark, tables_dir, as_of, days), names,
+    return compare.comparison_summary(lookback_closes(spark, tables_dir, as_of, days), names,
                                       start, end)
 
 
@@ -73,7 +74,7 @@ def request_rejects(spark: SparkSession, tables_dir: str, as_of: str | dt.date =
                     days: int = LOOKBACK_DAYS) -> DataFrame:
     """``request_id, reason`` for requests that can't be answered, from the quarantine table."""
     requests = read_table(spark, tables_dir, "comparison_requests")
-    rejects = compare.request_rejects(requests, returns_long(spark, tables_dir, as_of, days))
+    rejects = compare.request_rejects(requests, lookback_closes(spark, tables_dir, as_of, days))
     path = new_work_dir(spark, "request_rejects")
     write_quarantine(rejects, path)
     return read_stage(spark, path)
@@ -83,7 +84,7 @@ def compare_requests(spark: SparkSession, tables_dir: str, as_of: str | dt.date
                      days: int = LOOKBACK_DAYS) -> DataFrame:
     """``request_id, date, ticker, growth`` for every answerable stored request."""
     requests = read_table(spark, tables_dir, "comparison_requests")
-    return compare.compare_requests(requests, returns_long(spark, tables_dir, as_of, days))
+    return compare.compare_requests(requests, cumulative_returns(spark, tables_dir, as_of, days))
 
 
 def _ticker_list_sql(tickers: Sequence[str]) -> str:

@@ -14,6 +14,7 @@ job beside it returns with its default parameters.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -256,9 +257,11 @@ def returns_from_prices(prices: DataFrame, as_of: str | dt.date, days: int,
 
 
 def returns_long(spark: SparkSession, tables_dir: str, as_of: str | dt.date = AS_OF,
-                 days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The long cumulative-returns table, computed from the bar lines without writing stages."""
+                 days: int = LOOKBACK_DAYS, tickers: Sequence[str] | None = None) -> DataFrame:
+    """The long cumulative-returns table, of all or some tickers, without writing stages."""
     clean = cleanse.clean_closes(bar_lines(spark, tables_dir))
+    if tickers is not None:
+        clean = clean.where(F.col("ticker").isin(*tickers))
     return returns_from_prices(clean, as_of, days)
 
 

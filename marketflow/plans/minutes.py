@@ -17,10 +17,13 @@ from marketflow.sources.tables import table_path
 from marketflow.sources.topics import publish_records, read_topic
 
 WINDOW_SIZE = 3
+INTRADAY_START = "2026-10-27 14:00:00"
+INTRADAY_END = "2026-10-29 14:00:00"
 
 
 def watch_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide minute-close table: ``ts`` and one price column per watched symbol."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(tables_dir, "watch_minutes"))
 
 
@@ -29,6 +32,12 @@ def unpivot_watch_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return minutes.unpivot_minutes(watch_minutes(spark, tables_dir)).select("ts", "ticker", "price")
 
 
+def intraday_comparison(spark: SparkSession, tables_dir: str, start: str = INTRADAY_START,
+                        end: str = INTRADAY_END) -> DataFrame:
+    """How each watched symbol moved between two instants, as growth of 1.0."""
+    return minutes.intraday_growth(watch_minutes(spark, tables_dir), start, end)
+
+
 def replay_watch_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the minute closes to the raw price topic; ``seq, ts, ticker, price`` as published.
 
@@ -66,6 +75,12 @@ cells AS (
 
 UNPIVOT_WATCH_MINUTES_SQL = f"WITH {CELLS_CTE}\nSELECT ts, ticker, price FROM cells"
 
+INTRADAY_COMPARISON_SQL = f"""WITH {CELLS_CTE}
+SELECT ts, ticker, price,
+       price / nullif(first_value(price) OVER (PARTITION BY ticker ORDER BY ts), 0) AS growth
+FROM cells WHERE isfinite(price)
+  AND ts >= TIMESTAMP '{INTRADAY_START}' AND ts < TIMESTAMP '{INTRADAY_END}'"""
+
 REPLAY_WATCH_MINUTES_SQL = f"""WITH {CELLS_CTE}
 SELECT row_number() OVER (ORDER BY ts, pos) AS seq, ts, ticker, price FROM cells
 WHERE price IS NOT NULL AND NOT isnan(price)"""

@@ -16,10 +16,10 @@ from marketflow.operators import messages, universe
 from marketflow.session import new_work_dir
 from marketflow.sources.points import read_points
 from marketflow.sources.tables import read_table, read_table_stream
-from marketflow.sources.topics import read_topic
+from marketflow.sources.topics import read_topic, write_topic_stream
 from marketflow.plans.ticks import (DECODE_PRICE_MESSAGES_SQL, FORECAST_BATCH_SQL,
                                     TICK_POINTS_SQL, WATCHLIST_POINTS_SQL)
-from marketflow.streaming.pipeline import TickPaths, run_tick_pipeline
+from marketflow.streaming.pipeline import TickPaths, as_topic_records, run_tick_pipeline
 
 WINDOW_SIZE = 3
 WATCHLIST_SIZE = 20
@@ -77,6 +77,18 @@ def watchlist_points_stream(spark: SparkSession, tables_dir: str,
     return read_points(spark, paths.points)
 
 
+def quotes_to_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish live quotes as ticks to the raw price topic; returns the topic's ticks.
+
+    The arrival time stands in for a missing quote time, so a restart gives the same ticks.
+    """
+    root = new_work_dir(spark, "quotes")
+    ticks = messages.quotes_to_ticks(raw_messages_stream(spark, tables_dir))
+    write_topic_stream(as_topic_records(ticks), f"{root}/topic",
+                       f"{root}/checkpoint").awaitTermination()
+    return topic_ticks(spark, f"{root}/topic")
+
+
 # DuckDB SQL of the streaming jobs' final tables: the stream gives the same
 # rows as the batch jobs over everything the raw topic holds.
 FORWARD_PRICES_STREAM_SQL = DECODE_PRICE_MESSAGES_SQL

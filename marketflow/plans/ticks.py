@@ -25,15 +25,17 @@ def valid_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.decode_ticks(read_table(spark, tables_dir, "price_messages"))
 
 
-def ticks_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ticks_stage(spark: SparkSession, tables_dir: str, watch_n: int | None = None) -> DataFrame:
     """The valid ticks decoded once and stored as a narrow typed stage, then read back.
 
     The sequence jobs read their input several times (block statistics,
     per-block windows, the rows that cross block edges); reading the stage
-    instead of the raw messages parses every payload once.
+    instead of the raw messages parses every payload once.  With ``watch_n``,
+    only ticks of that many index members are kept.
     """
     path = new_work_dir(spark, "valid_ticks")
-    write_stage(valid_ticks(spark, tables_dir), path, sort_within=["ticker", "msg_offset"])
+    write_stage(watchlist_ticks(spark, tables_dir, watch_n) if watch_n
+                else valid_ticks(spark, tables_dir), path)
     return read_stage(spark, path, schemas.TICKS)
 
 
@@ -77,6 +79,21 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str, n: int = WINDOW_SIZE
     return forecast.forecast_accuracy(forecast.forecast_vs_actual(ticks_stage(spark, tables_dir), n))
 
 
+def forecast_model_comparison(spark: SparkSession, tables_dir: str,
+                              n: int = WINDOW_SIZE) -> DataFrame:
+    """Per ticker, how the polynomial forecast and a straight line through the same prices err."""
+    return forecast.compare_models(ticks_stage(spark, tables_dir), n)
+
+
+def watchlist_dashboard(spark: SparkSession, tables_dir: str, n: int = WINDOW_SIZE,
+                        watch_n: int = WATCHLIST_SIZE) -> DataFrame:
+    """Each watched stock's newest price, its growth that day and its next-price forecast."""
+    ticks = ticks_stage(spark, tables_dir, watch_n)
+    latest = points.latest_points(points.merge_points(ticks, forecast.forecast_batch(ticks, n)))
+    watch = universe.index_watchlist(read_table(spark, tables_dir, "index_members"), watch_n)
+    return points.dashboard(latest, watch)
+
+
 def backfill_points(spark: SparkSession, tables_dir: str, path: str, n: int = WINDOW_SIZE,
                     precision: str = "second") -> None:
     """Write the price and forecast points of all stored messages into a point store."""
@@ -199,3 +216,42 @@ def latest_points_sql(precision: str = "second") -> str:
 
 LATEST_POINTS_SQL = latest_points_sql("second")
 LATEST_POINTS_HOURLY_SQL = latest_points_sql("hour")
+
+FORECAST_MODEL_COMPARISON_SQL = f"""WITH {MESSAGE_CHECKS_CTE},
+errors AS (
+  SELECT ticker, 3 * price - 3 * p1 + p2 - next_price AS polynomial,
+         (4 * price + p1 - 2 * p2) / 3 - next_price AS linear
+  FROM windows WHERE p2 IS NOT NULL AND next_price IS NOT NULL
+),
+rms AS (
+  SELECT ticker, count(*) AS forecasts, sqrt(avg(polynomial * polynomial)) AS polynomial,
+         sqrt(avg(linear * linear)) AS linear
+  FROM errors GROUP BY ticker
+)
+SELECT ticker, forecasts, CASE WHEN polynomial < 1e-9 THEN 0 ELSE polynomial END,
+       CASE WHEN linear < 1e-9 THEN 0 ELSE linear END
+FROM rms"""
+
+WATCHLIST_DASHBOARD_SQL = f"""WITH {MESSAGE_CHECKS_CTE},
+latest AS (
+  SELECT type, ticker, date_trunc('second', ts) AS ts, arg_max(price, msg_offset) AS price
+  FROM points GROUP BY ALL
+),
+newest AS (
+  SELECT ticker, max(ts) AS ts, arg_max(price, ts) AS price FROM latest
+  WHERE type = 'price' GROUP BY ticker
+),
+opened AS (
+  SELECT n.ticker, arg_min(l.price, l.ts) AS first
+  FROM newest n JOIN latest l ON l.ticker = n.ticker AND l.type = 'price'
+    AND CAST(l.ts AS DATE) = CAST(n.ts AS DATE)
+  GROUP BY n.ticker
+),
+predicted AS (
+  SELECT ticker, arg_max(price, ts) AS forecast FROM latest WHERE type = 'prediction' GROUP BY ticker
+)
+SELECT row_number() OVER (ORDER BY m.seq) AS position, m.symbol, n.ts, n.price,
+       n.price / nullif(o.first, 0) AS day_growth, p.forecast
+FROM (FROM index_members ORDER BY seq LIMIT 20) m
+LEFT JOIN newest n ON n.ticker = m.symbol LEFT JOIN opened o ON o.ticker = m.symbol
+LEFT JOIN predicted p ON p.ticker = m.symbol"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.operators import universe
+from marketflow.session import new_work_dir
+from marketflow.sources.symbol_listing import read_symbol_listing, write_symbol_listing
 from marketflow.sources.tables import read_table
 
 WATCHLIST_SIZE = 20
@@ -42,6 +44,21 @@ def index_watchlist(spark: SparkSession, tables_dir: str, n: int = WATCHLIST_SIZ
     return universe.index_watchlist(read_table(spark, tables_dir, "index_members"), n)
 
 
+def symbol_listing_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the listing as its pipe-delimited file and read every record back."""
+    path = new_work_dir(spark, "symbol_listing")
+    write_symbol_listing(read_table(spark, tables_dir, "symbol_directory"), path)
+    return read_symbol_listing(spark, path)
+
+
+SYMBOL_LISTING_FILE_SQL = """
+SELECT row_number() OVER (ORDER BY seq) AS line_no, nullif(nasdaq_traded, ''), nullif(symbol, ''),
+       nullif(security_name, ''), nullif(listing_exchange, ''),
+       CASE WHEN market_category <> '' THEN market_category END, nullif(etf, ''), round_lot_size,
+       nullif(test_issue, ''), nullif(financial_status, ''), nullif(cqs_symbol, ''),
+       nullif(nasdaq_symbol, ''), nullif(nextshares, '')
+FROM symbol_directory"""
+
 TRADABLE_CTE = """
 tradable AS (
   SELECT seq, nasdaq_symbol AS ticker, row_number() OVER (ORDER BY seq) AS position

@@ -52,18 +52,16 @@ def write_bar_files(lines: DataFrame, path: str) -> None:
                 .select("file_name", *columns), path, "csv", ["file_name"])
 
 
-def write_bars_by_ticker(lines: DataFrame, path: str, fmt: str = "parquet",
-                         partitions: int | None = None) -> None:
+def write_bars_by_ticker(lines: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Land bar lines as one folder per ticker (``ticker=<name>``).
 
-    Rows are range-partitioned on (ticker, line_no): most tickers land in one
-    file, while a very large ticker is split over several tasks instead of
-    one.  A ticker with no lines gets no folder.
+    Rows are clustered by ticker in partitions of a size that adaptive
+    execution chooses: most tickers land in one file, while a very large one is
+    split over several tasks.  A ticker with no lines gets no folder.
     """
     landed = lines.select(ticker_from_file_name("file_name").alias("ticker"), "line_no",
                           *BAR_TEXT_COLUMNS)
-    n = partitions or lines.sparkSession.sparkContext.defaultParallelism
-    (landed.repartitionByRange(n, "ticker", "line_no")
+    (landed.hint("rebalance", "ticker")
      .sortWithinPartitions("ticker", "line_no")
      .write.mode("overwrite").format(fmt).partitionBy("ticker").save(path))
 
@@ -72,7 +70,9 @@ def read_bars_by_ticker(spark: SparkSession, path: str, fmt: str = "parquet") ->
     """Read landed bar lines back; the ticker folder becomes a string column.
 
     The schema is given, so a ticker that looks like a number stays text and
-    escaped characters in folder names are restored exactly.
+    escaped characters in folder names are restored exactly.  The folder of the
+    empty ticker (a file named ``.csv``) has no name of its own and reads as null.
     """
     return (spark.read.schema(LANDED_BARS).format(fmt).load(path)
-            .select("ticker", "line_no", *BAR_TEXT_COLUMNS))
+            .select(F.coalesce("ticker", F.lit("")).alias("ticker"), "line_no",
+                    *BAR_TEXT_COLUMNS))

@@ -45,11 +45,13 @@ def write_quarantine(rejects: DataFrame, path: str) -> None:
     write_stage(rejects, path, "parquet")
 
 
-def export_single_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
+def export_single_csv(df: DataFrame, path: str, order_by: Sequence[str],
+                      drop: Sequence[str] = (), options: dict[str, str] | None = None) -> None:
     """Write a small result as one ordered CSV file with a header.
 
     Only for results whose size is bounded by the request (dates of a period
     times requested tickers): the whole result passes through one task.
+    Columns in ``drop`` only serve the order; ``options`` add to the CSV format.
     """
-    (df.repartition(1).sortWithinPartitions(*order_by)
-     .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+    (df.repartition(1).sortWithinPartitions(*order_by).drop(*drop)
+     .write.mode("overwrite").options(**CSV_OPTIONS, **(options or {})).csv(path))

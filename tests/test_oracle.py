@@ -32,6 +32,8 @@ CASES = [
     (universe.symbol_coverage, universe.SYMBOL_COVERAGE_SQL),
     (universe.symbol_slice, universe.SYMBOL_SLICE_SQL),
     (universe.index_watchlist, universe.INDEX_WATCHLIST_SQL),
+    (universe.symbol_listing_file, universe.SYMBOL_LISTING_FILE_SQL),
+    (minutes.intraday_comparison, minutes.INTRADAY_COMPARISON_SQL),
     (minutes.unpivot_watch_minutes, minutes.UNPIVOT_WATCH_MINUTES_SQL),
     (minutes.replay_watch_minutes, minutes.REPLAY_WATCH_MINUTES_SQL),
     (minutes.replay_forecast_points, minutes.REPLAY_FORECAST_POINTS_SQL),
@@ -42,6 +44,8 @@ CASES = [
     (ticks.forecast_batch, ticks.FORECAST_BATCH_SQL),
     (ticks.forecast_vs_actual, ticks.FORECAST_VS_ACTUAL_SQL),
     (ticks.forecast_accuracy, ticks.FORECAST_ACCURACY_SQL),
+    (ticks.forecast_model_comparison, ticks.FORECAST_MODEL_COMPARISON_SQL),
+    (ticks.watchlist_dashboard, ticks.WATCHLIST_DASHBOARD_SQL),
     (ticks.latest_points, ticks.LATEST_POINTS_SQL),
     (ticks.latest_points_hourly, ticks.LATEST_POINTS_HOURLY_SQL),
     (streams.forward_prices_stream, streams.FORWARD_PRICES_STREAM_SQL),
