@@ -1,18 +1,19 @@
 """Quality rules: how far a document's character and word mix lies from its language's.
 
 Every document gets two histograms: characters by class, and a list of common
-words.  The same histograms summed over all documents of a language are that
-language's reference.  A document is rejected when it is unlike *every*
-reference, measured by the Jensen-Shannon distance, and long enough for its
-histogram to mean something.  Plain repetition and length rules come first.
+words.  The same histograms of reviewed text are a language's reference; they are
+fixed, so a verdict depends on the document alone and common junk can't pass for a
+language.  A document is rejected when it is unlike *every* reference, measured by
+the Jensen-Shannon distance, and long enough for its histogram to mean something.
+Plain repetition and length rules come first.
 
 All steps are built-in column expressions; texts are read once and never
-shuffled, and only one row per language reaches the driver.
+shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,27 @@ CHARACTER_CLASSES = (
     ("other_ascii", r"[\x00-\x7F]+"),
 )
 
+# Mix of 3,409 reviewed documents in four languages, in parts per 100,000: characters by
+# class, the rest last, then the common words, all other words last.
+REFERENCE_PARTS = {
+    "en": (
+        (95424, 1658, 68, 2843, 0, 3, 4),
+        (5526, 2863, 2320, 1685, 1173, 1375, 1054, 919, 773, 578, 0, 0, 0, 0, 0, 0, 0, 2, 0, 0,
+         1, 0, 0, 0, 0, 0, 0, 0, 0, 0, 2, 1, 0, 0, 292, 0, 0, 0, 0, 0, 81433)),
+    "fr": (
+        (84923, 1244, 95, 2860, 0, 5, 10873),
+        (15, 8, 7, 3, 5, 3, 1, 1, 1, 0, 0, 0, 0, 0, 0, 0, 0, 1, 0, 0, 2207, 1396, 1691, 1185,
+         619, 636, 512, 718, 789, 436, 5514, 3004, 655, 0, 1130, 0, 0, 0, 0, 0, 79461)),
+    "de": (
+        (91415, 1450, 51, 2577, 0, 2, 4505),
+        (8, 4, 1, 1, 1667, 1, 2, 0, 0, 0, 5466, 2874, 2298, 961, 1433, 459, 1156, 803, 468, 452,
+         0, 0, 1, 666, 0, 0, 0, 0, 0, 213, 4, 1, 1, 0, 353, 0, 0, 0, 1, 0, 80702)),
+    "es": (
+        (86399, 1428, 96, 2742, 0, 2, 9333),
+        (19, 5, 2, 6, 1, 3, 4, 3, 5, 2, 3, 0, 4, 0, 2, 0, 1, 3, 0, 0, 1, 0, 0, 1, 0, 1, 0, 1, 1,
+         0, 5514, 2883, 2221, 1655, 1420, 1050, 1143, 901, 863, 675, 81609)),
+}
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -50,7 +72,6 @@ class QualityRules:
     min_characters: int = 200
     max_word_distance: float = 0.28
     min_histogram_words: int = 100
-    max_languages: int = 64
 
 
 def _repeat_words(windows: str, mask: str) -> Column:
@@ -116,28 +137,13 @@ def measure(docs: DataFrame, common_words: Sequence[str] = COMMON_WORDS) -> Data
     return step.withColumn("measured", measured).drop(*names)
 
 
-def language_references(measured: DataFrame, lang_col: str = "lang",
-                        max_languages: int = 64) -> list[tuple[list[float], list[float]]]:
-    """The two histograms of each language, as shares, over all its documents.
+def _as_shares(parts: Sequence[int]) -> list[float]:
+    return [x / sum(parts) for x in parts]
 
-    Rows without a language don't count.  Only the ``max_languages`` with most
-    words are returned, which bounds what the driver receives.
-    """
-    n_characters, n_words = len(CHARACTER_CLASSES) + 1, len(COMMON_WORDS)
-    sums = [F.sum(F.get("measured.characters", F.lit(i))).alias(f"c{i}")
-            for i in range(n_characters)]
-    sums += [F.sum(F.get("measured.words", F.lit(i))).alias(f"w{i}") for i in range(n_words)]
-    rows = (measured.where(F.col(lang_col).isNotNull()).groupBy(lang_col)
-            .agg(F.sum("measured.n_words").alias("total"), *sums)
-            .where("total > 0").orderBy(F.desc("total"), lang_col).limit(max_languages).collect())
-    references = []
-    for row in rows:
-        characters = [row[f"c{i}"] for i in range(n_characters)]
-        words = [row[f"w{i}"] for i in range(n_words)]
-        words.append(row["total"] - sum(words))
-        references.append(([x / sum(characters) for x in characters],
-                           [x / row["total"] for x in words]))
-    return references
+
+# The two histograms of each language, as shares.
+REFERENCES = {lang: (_as_shares(characters), _as_shares(words))
+              for lang, (characters, words) in REFERENCE_PARTS.items()}
 
 
 def _shares(counts: Column, total: Column) -> Column:
@@ -155,14 +161,17 @@ def _distance(shares: Column, reference: Sequence[float]) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
-def judge(measured: DataFrame, references: Sequence[tuple[list[float], list[float]]],
+def judge(measured: DataFrame,
+          references: Mapping[str, tuple[Sequence[float], Sequence[float]]] = REFERENCES,
           rules: QualityRules = QualityRules()) -> DataFrame:
     """Add ``base_failed``, both distances to the nearest reference, and ``kept``.
 
-    A distance is null, and rejects nothing, when the text is too short for
-    it or there is no reference.
+    A distance is null, and rejects nothing, when the text is too short for it
+    or ``lang`` names a language without a reference.  Texts of no named
+    language are compared with all references.
     """
     m = F.col("measured")
+    known = F.coalesce(F.trim("lang"), F.lit("")).isin("", *references)
     words = F.concat(m["words"], F.array(
         m["n_words"] - F.aggregate(m["words"], F.lit(0.0), lambda s, x: s + x)))
     nearest = {
@@ -171,9 +180,8 @@ def judge(measured: DataFrame, references: Sequence[tuple[list[float], list[floa
     columns = {}
     for name, (counts, total, least, k) in nearest.items():
         shares = _shares(counts, total)
-        found = F.array_min(F.array(*[_distance(shares, r[k]) for r in references])) \
-            if references else F.lit(None).cast("double")
-        columns[name] = F.when(total >= max(least, 1), found)
+        found = F.array_min(F.array(*[_distance(shares, r[k]) for r in references.values()]))
+        columns[name] = F.when(known & (total >= max(least, 1)), found)
     base_failed = ((m["n_words"] < rules.min_words)
                    | (m["n_repeat_words"] > rules.max_repeat_share * m["n_words"]))
     far = ((F.col("character_distance") > rules.max_character_distance)
@@ -183,17 +191,14 @@ def judge(measured: DataFrame, references: Sequence[tuple[list[float], list[floa
 
 
 def judged_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Measure all documents once, derive the references from them and judge each one."""
-    measured = store(measure(docs), "quality")
-    references = language_references(measured, max_languages=rules.max_languages)
-    return judge(measured, references, rules)
+    """Measure all documents once and judge each one by itself."""
+    return judge(store(measure(docs), "quality"), rules=rules)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, distances and the verdict for every document of the table."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    measured = store(measure(docs).drop("text"), "quality")
-    judged = judge(measured, language_references(measured))
+    judged = judge(store(measure(docs).drop("text"), "quality"))
     counts = [F.col(f"measured.{c}") for c in
               ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select("doc_id", *counts, "base_failed", "character_distance",

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketflow.llm import (decontamination, mixing, quality, repeats, simhash, token_files,
@@ -31,6 +32,30 @@ def test_quality_counts(odd_docs, odd_rows):
     assert not any(r.kept and r.base_failed for r in got) and any(r.kept for r in got)
 
 
+def test_common_junk_stays_rejected(odd_docs):
+    """Verdicts don't change when most words of the table are junk made up for the test."""
+    docs = odd_docs.where("doc_id >= 0")
+    junk = docs.sparkSession.range(-2000, -1000).select(
+        F.col("id").alias("doc_id"), F.array_join(F.transform(
+            F.sequence(F.lit(1), F.lit(400)), lambda i: F.substring(F.translate(
+                F.md5(F.concat("id", i.cast("string"))), "0123456789", "ghijklmnop"), 1, 6)), " ")
+        .alias("text"), F.lit("en").alias("lang"))
+
+    def verdicts(table):
+        return {r.doc_id: r.kept for r in quality.judged_documents(table).collect()}
+
+    alone = verdicts(docs.select("doc_id", "text", "lang"))
+    mixed = verdicts(docs.select("doc_id", "text", "lang").union(junk))
+    assert {i: mixed[i] for i in alone} == alone and any(alone.values())
+    assert not any(kept for i, kept in mixed.items() if i < 0)
+
+
+def test_unknown_languages_are_not_compared(odd_docs):
+    docs = odd_docs.where("doc_id >= 0").withColumn("lang", F.lit("fi"))
+    rows = quality.judged_documents(docs).collect()
+    assert all(r.kept != r.base_failed and r.word_distance is None for r in rows)
+
+
 def test_mix_comes_near_its_targets(odd_docs, odd_rows):
     rows = mixing.mix(odd_docs).collect()
     assert len(rows) == len(odd_rows)
