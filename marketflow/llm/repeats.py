@@ -130,6 +130,8 @@ def repeated_paths(docs: DataFrame, depth: int,
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _chunks(batches):
             doc, place, paths = _suffixes(texts, depth)
+            # Rows with one doc_id are one document; they adjoin, and its first row stands for all.
+            doc = np.searchsorted(ids, ids)[doc]
             group = table.value[place]
             order = np.lexsort((doc, paths))
             doc, group, paths = doc[order], group[order], paths[order]

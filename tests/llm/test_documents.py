@@ -72,16 +72,21 @@ def test_mix_comes_near_its_targets(odd_docs, odd_rows):
         sum(r.size for r in rows))
 
 
-def test_repeated_passages(odd_docs, odd_rows):
-    rows = [r for r in odd_rows if r[0] is not None and r[0] != -6]
-    got = repeats.without_repeats(odd_docs.where("doc_id <> -6"), group_suffixes=5000).collect()
-    seen, want = set(), []
-    for doc_id, text, _, _ in sorted(rows, key=lambda r: r[0]):
-        words, gone = split(text), set()
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_repeated_passages(odd_docs, odd_rows, partitions):
+    nameless = odd_docs.where("doc_id = -6").withColumns(
+        {"doc_id": F.lit(None).cast("long"), "text": F.reverse("text")})
+    docs = odd_docs.union(nameless).repartition(partitions)
+    rows = odd_rows + [(None, r[1][::-1]) for r in odd_rows if r[0] == -6]
+    got = repeats.without_repeats(docs, group_suffixes=5000).collect()
+    first, want = {}, []
+    for doc_id, text, *_ in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
+        words, gone, own = split(text), set(), set()
         for i in range(len(words) - 19):
-            if (window := tuple(words[i:i + 20])) in seen:
+            window = tuple(words[i:i + 20])
+            if window in own or first.setdefault(window, doc_id) != doc_id:
                 gone.update(range(i, i + 20))
-            seen.add(window)
+            own.add(window)
         want.append((doc_id, len(words), len(gone),
                      " ".join(w for i, w in enumerate(words) if i not in gone)))
     assert ordered(tuple(r) for r in got) == ordered(want)
