@@ -134,8 +134,12 @@ def test_benchmark_passages(spark, tables, odd_docs, odd_rows):
 
 
 def test_token_files_round_trip(odd_docs, odd_rows):
+    # Made up for the test: a text that spells out the tokenizer's special token.
+    marked = (-7, "one<|endoftext|>two  <|endoftext|>\n three <|endoftext|")
+    odd_docs = odd_docs.select("doc_id", "text").union(
+        odd_docs.sparkSession.createDataFrame([marked], "doc_id long, text string"))
     tokenizer, start, want = Tokenizer.from_str(token_files.tokenizer_text()), 0, []
-    for doc_id, text in sorted(((r[0], r[1]) for r in odd_rows),
+    for doc_id, text in sorted([*((r[0], r[1]) for r in odd_rows), marked],
                                key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         want.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
