@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to token files, in five stages.
 
 Each stage takes all documents that the one before it kept and returns those that it
-keeps, with the columns of the documents table; the last one writes token files and
+keeps, with the columns of the documents table and, up to the mixing, a number for
+each row; the last one writes token files and
 returns where each document lies in them.
 """
 
@@ -15,41 +16,50 @@ from marketflow.llm.stages import store
 from marketflow.sources.tables import read_table
 
 
+def by_row(docs: DataFrame) -> DataFrame:
+    """The documents with ``row_id`` in place of their doc_id."""
+    return docs.withColumn("doc_id", F.col("row_id"))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return quality.judged_documents(docs).where("kept").select(*docs.columns)
+    """Drop documents that the quality rules reject, and number the others in ``row_id``.
+
+    The next stages tell rows apart by that number, as some may share a doc_id or have none.
+    """
+    kept = quality.judged_documents(docs).where("kept").select(*docs.columns)
+    return kept.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate component.
+    """Keep one row of each near-duplicate component: the one with the smallest doc_id.
 
-    Of rows that share that doc_id one stays.  Documents without doc_id stay if
-    they are near no other document.
+    A row without doc_id stays if its component has no row with one; of several
+    such rows, or of rows that share the smallest doc_id, one stays.
     """
-    found = simhash.near_duplicates(docs)
-    kept = found.where("doc_id <=> component_id").select("doc_id").distinct()
-    named = docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi")
-    return named.dropDuplicates(["doc_id"])
+    found = simhash.near_duplicates(by_row(docs)).withColumnRenamed("doc_id", "row_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "fp", "row_id")
+    kept = (found.join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id")
+            .agg(F.min_by("row_id", order).alias("row_id")))
+    return docs.join(kept, "row_id", "left_semi").select(*docs.columns)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark table."""
-    found = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    leaked = found.where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaked, docs.doc_id.eqNullSafe(leaked.doc_id), "left_anti")
+    found = decontamination.contamination(by_row(docs), read_table(spark, sf_dir, "benchmark"))
+    leaked = found.where("n_hit > 0").select(F.col("doc_id").alias("row_id"))
+    return docs.join(leaked, "row_id", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source comes near its target share.
 
-    A document taken twice is two rows.  Rows that share a doc_id are taken
-    equally often.
+    A document taken twice is two rows, so ``row_id`` ends here.
     """
-    copies = (mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-              .where("_copies > 0").withColumnRenamed("doc_id", "_id"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    copies = mixing.mix(docs, keep=["row_id"]).where("copies > 0").select(
+        "row_id", F.col("copies").alias("_copies"))
+    return (docs.join(copies, "row_id")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-            .select(*docs.columns))
+            .select(*docs.columns).drop("row_id"))
 
 
 def token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

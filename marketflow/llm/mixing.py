@@ -131,14 +131,14 @@ def dependent_copies(units: DataFrame, block: int = BLOCK) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0),
-        max_repeat: float = 3.0) -> DataFrame:
+        max_repeat: float = 3.0, keep: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies``.
 
-    One row per input row.  Empty and null texts have size 0; a null source is
+    One row per input row, with its columns ``keep`` as well.  Empty and null texts have size 0; a null source is
     a source of its own.  Rows alike in all but their text are rounded in an
     arbitrary order among themselves.  An empty table gives an empty result.
     """
-    sizes = store(docs.select("doc_id", "source",
+    sizes = store(docs.select("doc_id", "source", *keep,
                               F.size(split_words(F.col("text"))).cast("long").alias("size")),
                   "sizes")
     targets = source_targets(sizes, weights, max_repeat)
