@@ -65,7 +65,7 @@ class RankQueue:
             rank = word
 
     def pop(self) -> tuple[int, np.ndarray] | None:
-        """The lowest rank in use with its places in order, or None when nothing waits."""
+        """The lowest rank in use with all its places, or None when nothing waits."""
         if not self.buckets:
             return None
         rank = 0
@@ -78,7 +78,7 @@ class RankQueue:
             at >>= 6
             if level[at]:
                 break
-        return rank, np.unique(np.concatenate(self.buckets.pop(rank)))
+        return rank, np.concatenate(self.buckets.pop(rank))
 
 
 def read_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -121,17 +121,20 @@ class PieceEncoder:
         queue = self.queue
 
         def push(places: np.ndarray) -> None:
-            places = places[np.argsort(waiting[places], kind="stable")]
             ranks = waiting[places]
-            cuts = np.flatnonzero(np.diff(ranks, prepend=-1))
-            for rank, a, b in zip(ranks[cuts].tolist(), cuts.tolist(),
-                                  [*cuts[1:].tolist(), len(places)]):
-                queue.push(rank, places[a:b])
+            order = ranks.argsort(kind="stable")
+            ranks, places = ranks[order], places[order]
+            cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(places)]
+            for a, b in zip(cuts, cuts[1:]):
+                if b:
+                    queue.push(int(ranks[a]), places[a:b])
 
         push(np.flatnonzero(waiting >= 0))
         while (entry := queue.pop()) is not None:
             rank, left = entry
-            left = left[waiting[left] == rank]
+            left = np.sort(left[waiting[left] == rank])
+            # A place may have been pushed twice.
+            left = left[np.append(left[1:] != left[:-1], True)[:len(left)]]
             # Of pairs that share tokens, as in "aaa", every other one merges.
             shared = np.append(False, after[left[:-1]] == left[1:])
             if shared.any():

@@ -59,7 +59,7 @@ def test_queue_orders_ranks():
             waiting.setdefault(rank, set()).add(place)
         elif waiting:
             rank, places = queue.pop()
-            assert rank == min(waiting) and places.tolist() == sorted(waiting.pop(rank))
+            assert rank == min(waiting) and set(places.tolist()) == waiting.pop(rank)
     assert (queue.pop() is None) == (not waiting)
 
 
