@@ -18,24 +18,21 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from marketflow.llm.pieces import PieceMemory, stretches
 from marketflow.sources.tables import read_table
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# Pieces whose ids a worker remembers, and the longest of them.
-REMEMBERED, PIECE_CHARS = 300_000, 40
 # Characters of text that are encoded at once, but for a single longer text.
 STRETCH_CHARS = 6_000_000
 
@@ -87,11 +84,12 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
             for token, rank in (line.split() for line in rank_file.splitlines() if line)}
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece, remembering the ids of pieces it has met."""
+class PieceEncoder(PieceMemory):
+    """Splits texts by a pattern and merges the bytes of each piece by rank."""
 
     def __init__(self, rank_file: bytes, pattern: str) -> None:
-        self.split = regex.compile(pattern)
+        super().__init__()
+        self.split = regex.compile(pattern).findall
         self.ranks = ranks = read_ranks(rank_file)
         self.size = max(ranks.values(), default=0) + 1
         self.queue = RankQueue(self.size)
@@ -101,7 +99,6 @@ class PieceEncoder:
                         for token, rank in ranks.items() for k in range(1, len(token))
                         if token[:k] in ranks and token[k:] in ranks)
         self.pairs, self.unions = np.array([*unions, (np.iinfo(np.int64).max, -1)]).T
-        self.known: dict[str, bytes] = {}
 
     def union(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each two tokens' union, or -1; -1 stands for no token."""
@@ -154,22 +151,12 @@ class PieceEncoder:
         ends = 4 * np.append(0, np.cumsum(alive))[firsts]
         return [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit numbers, one after another."""
-        if len(self.known) > REMEMBERED:  # the older half goes; frequent pieces soon return
-            for old in list(islice(self.known, len(self.known) // 2)):
-                del self.known[old]
-        split = [self.split.findall(text) for text in texts]
-        new = {x: x.encode() for x in set(chain.from_iterable(split)).difference(self.known)}
-        whole = {x: self.ranks[b] for x, b in new.items() if b in self.ranks}
-        parts = [x for x in new if x not in whole]
-        self.known.update((x, rank.to_bytes(4, "little")) for x, rank in whole.items())
-        self.known.update(zip(parts, self.merge([new[x] for x in parts])))
-        ids = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
-        for x in parts:
-            if len(x) > PIECE_CHARS:
-                del self.known[x]
-        return ids
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece: its own, if it is a token as a whole, or those of its parts."""
+        spelt = [piece.encode() for piece in pieces]
+        merged = iter(self.merge([piece for piece in spelt if piece not in self.ranks]))
+        return [self.ranks[piece].to_bytes(4, "little") if piece in self.ranks else next(merged)
+                for piece in spelt]
 
 
 @lru_cache(maxsize=1)
@@ -188,16 +175,12 @@ def encode_texts(docs: DataFrame, rank_file: bytes, pattern: str = PATTERN) -> D
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(shared.value, pattern)
-        for batch in batches:
-            texts = batch["text"].fill_null("")
-            sizes = np.cumsum(pc.utf8_length(texts).to_numpy()) // STRETCH_CHARS
-            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
-            for a, b in zip(cuts, cuts[1:]):
-                found = encoder.encode(texts[a:b].to_pylist())
-                ids = pa.array(np.frombuffer(b"".join(found), "<i4"), pa.int32())
-                offsets = pa.array(np.cumsum([0, *map(len, found)]) // 4, pa.int32())
-                yield pa.record_batch({"doc_id": batch["doc_id"][a:b],
-                                       "ids": pa.ListArray.from_arrays(offsets, ids)})
+        for batch, texts in stretches(batches, STRETCH_CHARS):
+            found = encoder.encode(texts)
+            ids = pa.array(np.frombuffer(b"".join(found), "<i4"), pa.int32())
+            offsets = pa.array(np.cumsum([0, *map(len, found)]) // 4, pa.int32())
+            yield pa.record_batch({"doc_id": batch["doc_id"],
+                                   "ids": pa.ListArray.from_arrays(offsets, ids)})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encoded, "doc_id long, ids array<int>")

@@ -27,6 +27,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketflow.llm.pieces import stretches
 from marketflow.llm.stages import store
 from marketflow.llm.token_files import PieceEncoder, tokenizer_text
 from marketflow.sources.tables import read_table
@@ -128,8 +129,8 @@ class Aligner:
         tokenizer doesn't spell exactly, with a space before them, have no tokens.
         """
         whole = [(" " + text).encode() for text in texts]
-        ids_a = [np.frombuffer(self.a.encode(" " + text), "<u4").astype(np.int64)
-                 for text in texts]
+        ids_a = [np.frombuffer(ids, "<u4").astype(np.int64)
+                 for ids in self.a.encode([" " + text for text in texts])]
         ids_b = [np.array(x, np.int64) for x in self.b.encode(texts, num_threads=1)]
         good = [bool(text) and a and b for text, a, b in zip(
             texts, self._kept(ids_a, self.bytes_a, whole), self._kept(ids_b, self.bytes_b, whole))]
@@ -165,16 +166,6 @@ def aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
     return Aligner(tokenizer_json, piece_model)
 
 
-def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Rows in stretches of bounded text, with their texts (null: empty)."""
-    for batch in batches:
-        texts = batch["text"].fill_null("")
-        sizes = np.cumsum(pc.utf8_length(texts).to_numpy()) // STRETCH_CHARS
-        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
-        for a, b in zip(cuts, cuts[1:]):
-            yield batch.slice(a, b - a), texts[a:b].to_pylist()
-
-
 def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
     """``doc_id, a_ids, b_ids, a_ends, b_ends`` for each row.
 
@@ -185,7 +176,7 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(*shared.value)
-        for batch, texts in stretches(batches):
+        for batch, texts in stretches(batches, STRETCH_CHARS):
             a, b, ends_a, ends_b, texts_a, texts_b, groups = both.align(texts)
             counts = np.diff(groups)
 
@@ -212,7 +203,7 @@ def alignment_summary(docs: DataFrame, tokenizer_json: str, piece_model: bytes)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(*shared.value)
-        for batch, texts in stretches(batches):
+        for batch, texts in stretches(batches, STRETCH_CHARS):
             a, b, ends_a, ends_b, texts_a, texts_b, groups = both.align(texts)
             text, ends = both.written_groups(a, b, ends_a, ends_b)
             cuts = ends[texts_a + texts_b].tolist()

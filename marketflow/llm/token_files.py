@@ -15,6 +15,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketflow.llm.pieces import PieceMemory, stretches
 from marketflow.llm.stages import store
 from marketflow.sources.tables import read_table
 
@@ -35,8 +37,12 @@ SHARD_SCHEMA = "shard long, n_docs long, n_tokens long, data binary"
 # white space begins, so the pieces cut there are encoded one by one.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-# Pieces whose ids are remembered, and the longest of them.
-_REMEMBERED, _PIECE_CHARS = 400_000, 40
+# Pieces between which no token reaches across, whatever their order.
+_WHOLE = re.compile(f"[{_SPACE}]+[^{_SPACE}]+")
+# Such pieces that are encoded as one text.
+_TOGETHER = 2000
+# Characters of text that are encoded at once, but for a single longer text.
+STRETCH_CHARS = 4_000_000
 
 
 class WaveletMatrix:
@@ -152,31 +158,41 @@ def read_shard(data: bytes) -> tuple[WaveletMatrix, list[int | None], np.ndarray
             [x if k else None for x, k in zip(names.tolist(), known.tolist())], ends)
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece, remembering the ids of pieces it has met."""
+class PieceEncoder(PieceMemory):
+    """Encodes texts with the tokenizers library."""
 
     def __init__(self, tokenizer_json: str) -> None:
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text, as little-endian 32-bit numbers."""
-        pieces = _PIECE.findall(text or "")
-        new = list({x for x in pieces if x not in self.known})
-        if new:
-            if len(self.known) + len(new) > _REMEMBERED:
-                self.known.clear()
-                new = list(set(pieces))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((x, np.array(e.ids, "<u4").tobytes()) for x, e in zip(new, found))
-        ids = b"".join(map(self.known.__getitem__, pieces))
-        for x in new:
-            if len(x) > _PIECE_CHARS:
-                del self.known[x]
-        return ids
+        self.split = _PIECE.findall
+        # Byte-level entries have one character for each byte.
+        sizes = {i: len(entry) for entry, i in self.tokenizer.get_vocab().items()}
+        self.sizes = np.array([sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)])
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece; most are encoded together, as one text that is cut again."""
+        whole = [bool(_WHOLE.fullmatch(piece)) for piece in pieces]
+        alone = [piece for piece, ok in zip(pieces, whole) if not ok]
+        rest = iter([np.array(e.ids, "<u4").tobytes() for e in
+                     self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)])
+        together = [piece for piece, ok in zip(pieces, whole) if ok]
+        texts = ["".join(together[i:i + _TOGETHER]) for i in range(0, len(together), _TOGETHER)]
+        ids = np.array([i for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+                        for i in e.ids], "<u4")
+        ends = np.cumsum([len(piece.encode()) for piece in together])
+        cuts = [0, *(4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist()]
+        data = ids.tobytes()
+        parts = iter([data[a:b] for a, b in zip(cuts, cuts[1:])])
+        return [next(parts if ok else rest) for ok in whole]
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder that a Python worker keeps from one task to the next."""
+    return PieceEncoder(tokenizer_json)
 
 
 def write_token_shards(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID,
@@ -200,12 +216,12 @@ def write_token_shards(docs: DataFrame, tokenizer_json: str, end_id: int = END_I
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, close = PieceEncoder(shared.value), np.array([end_id], "<u4").tobytes()
+        encoder, close = piece_encoder(shared.value), np.array([end_id], "<u4").tobytes()
         number, names, parts, size = TaskContext.get().partitionId() << 32, [], [], 0
-        for batch in batches:
-            for name, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        for batch, texts in stretches(batches, STRETCH_CHARS):
+            for name, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
                 names.append(name)
-                parts.append(encoder.encode(text.as_py()) + close)
+                parts.append(ids + close)
                 size += len(parts[-1]) // 4
                 if size >= shard_tokens:
                     yield shard(number, names, parts)

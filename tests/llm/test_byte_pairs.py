@@ -7,7 +7,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from marketflow.llm import byte_pairs
+from marketflow.llm import byte_pairs, pieces
 from tests.llm.conftest import ordered
 
 
@@ -33,16 +33,16 @@ def test_long_and_repetitive_pieces(rank_file, library):
     """Pieces made up for the test, with runs whose pairs overlap."""
     encoder = byte_pairs.PieceEncoder(rank_file, byte_pairs.PATTERN)
     dice = random.Random(5)
-    pieces = [bytes(dice.choice(letters) for _ in range(n))
+    words = [bytes(dice.choice(letters) for _ in range(n))
               for letters in (b"a", b"ab", b"the ", " é世".encode(), bytes(range(256)))
               for n in (1, 2, 3, 7, 64, 5000)]
-    pieces = [p for p in pieces if p not in encoder.ranks]
-    got = [np.frombuffer(ids, "<i4").tolist() for ids in encoder.merge(pieces)]
-    assert got == [library._core_bpe.encode_single_piece(p) for p in pieces]
+    words = [p for p in words if p not in encoder.ranks]
+    got = [np.frombuffer(ids, "<i4").tolist() for ids in encoder.merge(words)]
+    assert got == [library._core_bpe.encode_single_piece(p) for p in words]
 
 
 def test_forgotten_pieces_are_encoded_again(monkeypatch, rank_file, library):
-    monkeypatch.setattr(byte_pairs, "REMEMBERED", 3)
+    monkeypatch.setattr(pieces, "REMEMBERED", 3)
     encoder = byte_pairs.PieceEncoder(rank_file, byte_pairs.PATTERN)
     texts = ["one two three fourteenth", "fivefold two one", "", "x" * 200 + " one"] * 2
     got = [np.frombuffer(encoder.encode([t])[0], "<i4").tolist() for t in texts]
