@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 # The keys a tick carries, parsed as VARIANT.  The parser stops after the first
 # JSON value, so a payload is read as the first of exactly two list elements:
-# text after the object then breaks the list.
+# text after the object then breaks the list.  The second element is a seal that a
+# payload can't bring along: its own checksum.
 _PARSE_SCHEMA = "array<struct<time variant, ticker variant, price variant>>"
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
@@ -49,7 +50,7 @@ def is_oversize(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) -> Co
 
 
 def parse_payload(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) -> Column:
-    """The payload parsed once into one VARIANT per tick key, in a list of two elements.
+    """The payload parsed once into one VARIANT per tick key: a list of two, and its seal.
 
     NULL for a NULL payload and for an oversize one, which is rejected by its
     length alone and never parsed.  Select it into its own column and derive
@@ -57,8 +58,10 @@ def parse_payload(payload: Column | str, max_bytes: int = MAX_PAYLOAD_BYTES) ->
     parsed once however many fields are read from it.
     """
     text = _col(payload)
-    listed = F.concat(F.lit("["), text, F.lit(",{}]"))
-    return F.from_json(F.when(~is_oversize(text, max_bytes), listed), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    seal = F.when(~is_oversize(text, max_bytes), F.md5(text))
+    listed = F.concat(F.lit("["), text, F.lit(',{"ticker":"'), seal, F.lit('"}]'))
+    return F.struct(F.from_json(listed, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("list"),
+                    seal.alias("seal"))
 
 
 def tick_values(parsed: Column | str) -> Column:
@@ -68,8 +71,10 @@ def tick_values(parsed: Column | str) -> Column:
     ``ticker`` the string exactly as written and ``price`` a finite number;
     each is NULL when its key is missing or has the wrong JSON type.
     """
-    doc = F.get(_col(parsed), F.lit(0))
-    is_object = doc.isNotNull() & (F.size(_col(parsed)) == 2)
+    both = _col(parsed)["list"]
+    doc, end = F.get(both, F.lit(0)), F.get(both, F.lit(1))["ticker"]
+    sealed = F.try_variant_get(end, "$", "string") == _col(parsed)["seal"]
+    is_object = doc.isNotNull() & (F.size(both) == 2) & F.coalesce(sealed, F.lit(False))
     time_v, ticker_v, price_v = doc["time"], doc["ticker"], doc["price"]
     seconds = F.try_variant_get(time_v, "$", "decimal(38,9)")
     micros = F.try_multiply(seconds, F.lit(1_000_000)).try_cast("bigint")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.functions.bars import parse_iso_date, safe_ratio
@@ -63,6 +63,31 @@ def compare_returns(returns: DataFrame, tickers: Sequence[str], start: str | dt.
             .select("date", "ticker", safe_ratio("ctsr", "_base").alias("growth")))
 
 
+def growth_ranking(lines: DataFrame, tickers: Sequence[str], start: str | dt.date,
+                   end: str | dt.date) -> DataFrame:
+    """``ticker, growth, rank`` for every ticker of a return matrix over a period.
+
+    ``lines`` has ``date`` and the ``cells`` of each date, cell 0 being the date.  Growth is the
+    value on the period's last date in the matrix over that on its first; it and
+    the rank are NULL where either is missing or the first is 0.  Growths that agree
+    to six decimals share a rank.  Tickers are counted for each such growth first,
+    so the running total goes over different growths and not over rows.
+    """
+    inside = date_range(lines, start, end)
+    ends = inside.agg(F.min_by("cells", "date").alias("first"), F.max_by("cells", "date").alias("last"))
+    names = lines.sparkSession.createDataFrame(
+        [(i, t) for i, t in enumerate(tickers, 1)], "column_no int, ticker string")
+    growths = (ends.select(F.posexplode(F.arrays_zip("first", "last")).alias("column_no", "cell"))
+               .join(F.broadcast(names), "column_no")
+               .select("ticker", safe_ratio(F.col("cell.last").try_cast("double"),
+                                            F.col("cell.first").try_cast("double")).alias("growth"))
+               .withColumn("_level", F.round("growth", 6)))
+    levels = growths.where("_level IS NOT NULL").groupBy("_level").agg(F.count("*").alias("_n"))
+    above = Window.orderBy(F.desc("_level")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = levels.select("_level", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).alias("rank"))
+    return growths.join(ranks, "_level", "left").select("ticker", "growth", "rank")
+
+
 def comparison_summary(returns: DataFrame, tickers: Sequence[str], start: str | dt.date,
                        end: str | dt.date) -> DataFrame:
     """One row: the names joined by ', ', the first and last comparison date, and their count."""

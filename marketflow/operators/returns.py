@@ -75,9 +75,12 @@ def pivot_returns(returns: DataFrame, tickers: Sequence[str] | None = None) -> D
         tickers = [r[0] for r in returns.select("ticker").where("ticker is not null")
                    .distinct().orderBy("ticker").toLocalIterator()]
     # Tickers stand in the plan by number, so that none clashes with another or with the date.
-    position = F.array_position(F.array(*map(F.lit, tickers)), F.col("ticker"))
-    return (returns.select(F.col("date").alias("_date"), position.alias("_ticker"), "ctsr")
-            .groupBy("_date").pivot("_ticker", list(range(1, len(tickers) + 1)))
+    # The numbers are a small table, one row for each column.
+    numbers = returns.sparkSession.createDataFrame(
+        [(t, i) for i, t in enumerate(tickers)], "ticker string, _ticker int")
+    return (returns.join(F.broadcast(numbers), "ticker")
+            .select(F.col("date").alias("_date"), "_ticker", "ctsr")
+            .groupBy("_date").pivot("_ticker", list(range(len(tickers))))
             .agg(F.first("ctsr")).orderBy("_date").toDF("date", *tickers))
 
 

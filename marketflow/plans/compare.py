@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from marketflow import schemas
 from marketflow.operators import compare
-from marketflow.plans.daily import (AS_OF, LOOKBACK_DAYS, cumulative_returns,
-                                    cumulative_returns_sql, lookback_closes, returns_long)
+from marketflow.plans.daily import (AS_OF, LOOKBACK_DAYS, cumulative_returns_sql, curate,
+                                    curated_matrix, lookback_closes, returns_long,
+                                    stored_returns)
 from marketflow.plans.universe import TRADABLE_CTE
 from marketflow.session import new_work_dir
-from marketflow.sources.stages import export_single_csv, read_stage, write_quarantine
+from marketflow.sources.stages import CSV_OPTIONS, export_single_csv, read_stage, write_quarantine
 from marketflow.sources.tables import read_table
 
 # The comparison shown when no tickers are named: the first tradable symbols
@@ -56,7 +57,7 @@ def compare_returns(spark: SparkSession, tables_dir: str, tickers: Sequence[str]
                                      lookback_closes(spark, tables_dir, as_of, days))
     path = new_work_dir(spark, "comparison")
     export_single_csv(result, path, ["date", "ticker"])
-    return (spark.read.schema(schemas.COMPARISON).option("header", True).csv(path)
+    return (spark.read.schema(schemas.COMPARISON).options(**CSV_OPTIONS, multiLine=True).csv(path)
             .select("date", "ticker", "growth"))
 
 
@@ -84,7 +85,21 @@ def compare_requests(spark: SparkSession, tables_dir: str, as_of: str | dt.date
                      days: int = LOOKBACK_DAYS) -> DataFrame:
     """``request_id, date, ticker, growth`` for every answerable stored request."""
     requests = read_table(spark, tables_dir, "comparison_requests")
-    return compare.compare_requests(requests, cumulative_returns(spark, tables_dir, as_of, days))
+    returns = stored_returns(spark, tables_dir, new_work_dir(spark, "returns"), as_of, days)
+    return compare.compare_requests(requests, returns)
+
+
+def matrix_growth_ranking(spark: SparkSession, tables_dir: str,
+                          start: str | dt.date = DEFAULT_START, end: str | dt.date = DEFAULT_END,
+                          ) -> DataFrame:
+    """``ticker, growth, rank`` for every ticker over a period, from the stored return matrix.
+
+    The bars are read only to write the matrix; the ranking takes two of its lines.
+    """
+    root = new_work_dir(spark, "curated")
+    curate(spark, tables_dir, root)
+    lines, tickers = curated_matrix(spark, root)
+    return compare.growth_ranking(lines, tickers, start, end)
 
 
 def _ticker_list_sql(tickers: Sequence[str]) -> str:
@@ -130,6 +145,23 @@ COMPARE_RETURNS_SQL = compare_returns_sql()
 COMPARISON_SUMMARY_SQL = comparison_summary_sql()
 
 
+MATRIX_GROWTH_RANKING_SQL = f"""WITH {cumulative_returns_sql()},
+ends AS (
+  SELECT min(date) AS d0, max(date) AS d1 FROM r
+  WHERE date BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}'
+),
+growths AS (
+  SELECT t.ticker, b.ctsr / nullif(a.ctsr, 0) AS growth
+  FROM (SELECT DISTINCT ticker FROM r) t CROSS JOIN ends
+  LEFT JOIN r a ON a.ticker = t.ticker AND a.date = d0
+  LEFT JOIN r b ON b.ticker = t.ticker AND b.date = d1
+  WHERE d0 IS NOT NULL
+)
+SELECT ticker, growth,
+       CASE WHEN growth IS NOT NULL
+            THEN rank() OVER (ORDER BY round(growth, 6) DESC NULLS LAST) END AS rank
+FROM growths"""
+
 REQUEST_NAMES_CTE = """
 names AS (
   SELECT request_id, trim(name) AS name, lower(trim(name)) AS name_key

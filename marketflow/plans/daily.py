@@ -16,18 +16,22 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketflow import schemas
 from marketflow.operators import cleanse, periods, returns
 from marketflow.session import new_work_dir
+from marketflow.sources import ledger
+from marketflow.sources import return_matrix as return_matrix_file
 from marketflow.sources.bar_files import (read_bars_by_ticker, scan_bar_files,
                                          write_bar_files, write_bars_by_ticker)
 from marketflow.sources.stages import read_stage, write_quarantine, write_stage
 from marketflow.sources.tables import read_table
 
 AS_OF = "2026-12-31"
+# The curated tables, by their names in the ledger.
+RETURNS, MATRIX = "returns", "matrix"
 LOOKBACK_DAYS = periods.DEFAULT_LOOKBACK_DAYS
 # Periods of the period report: the download's choices longer than a week.
 REPORT_PERIODS = ["1mo", "3mo", "6mo", "1y", "2y", "5y", "10y", "ytd", "max"]
@@ -265,19 +269,52 @@ def returns_long(spark: SparkSession, tables_dir: str, as_of: str | dt.date = AS
     return returns_from_prices(clean, as_of, days)
 
 
+def stored_returns(spark: SparkSession, tables_dir: str, path: str,
+                   as_of: str | dt.date = AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Cleanse the bar lines, write the long returns table to ``path`` and read it back."""
+    long = returns_from_prices(_closes_stage(spark, tables_dir), as_of, days)
+    write_stage(long, path, sort_within=["ticker", "date"])
+    return read_stage(spark, path, schemas.RETURNS)
+
+
+def curate(spark: SparkSession, tables_dir: str, root: str, as_of: str | dt.date = AS_OF,
+           days: int = LOOKBACK_DAYS) -> None:
+    """Replace the curated tables below ``root``: the long returns and the matrix made from them.
+
+    Both are entered in the ledger together once both are complete; until then,
+    and if the run fails, readers keep the pair from the run before.
+    """
+    returns_path, matrix_path = (ledger.new_part(root, name) for name in (RETURNS, MATRIX))
+    long = stored_returns(spark, tables_dir, returns_path, as_of, days)
+    return_matrix_file.write_return_matrix(long, matrix_path)
+    run = f"{as_of} {days}"
+    ledger.commit(spark, root, [ledger.Entry(RETURNS, returns_path, run),
+                                ledger.Entry(MATRIX, matrix_path, run)])
+
+
+def curated_returns(spark: SparkSession, root: str) -> DataFrame:
+    """The long returns of the last complete run below ``root``."""
+    return read_stage(spark, ledger.newest(ledger.entries(spark, root), RETURNS), schemas.RETURNS)
+
+
+def curated_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """The matrix of the last complete run below ``root``: its lines, and its tickers in order."""
+    path = ledger.newest(ledger.entries(spark, root), MATRIX)
+    tickers = return_matrix_file.matrix_tickers(spark, path)
+    return return_matrix_file.matrix_lines(spark, path, tickers), tickers
+
+
 def cumulative_returns(spark: SparkSession, tables_dir: str, as_of: str | dt.date = AS_OF,
                        days: int = LOOKBACK_DAYS) -> DataFrame:
     """The curated returns: each ticker's cumulative total return over the lookback.
 
-    Runs the whole batch pipeline: cleanse the bar lines into the closes
-    stage, write the long returns table (sorted by ticker and date within
-    files) and return it as read back.
+    Runs the whole batch pipeline: cleanse the bar lines into the closes stage,
+    write the long returns table and the return matrix, and return the former
+    as read back.
     """
-    closes = _closes_stage(spark, tables_dir)
-    long = returns_from_prices(closes, as_of, days)
     root = new_work_dir(spark, "curated")
-    write_stage(long, f"{root}/returns", sort_within=["ticker", "date"])
-    return read_stage(spark, f"{root}/returns", schemas.RETURNS)
+    curate(spark, tables_dir, root, as_of, days)
+    return curated_returns(spark, root)
 
 
 def cumulative_returns_sql(price: str = "close", as_of: str = AS_OF,
@@ -329,6 +366,31 @@ def return_matrix(spark: SparkSession, tables_dir: str, as_of: str | dt.date = A
     return returns.pivot_returns(long)
 
 
+def export_return_matrix(spark: SparkSession, tables_dir: str, as_of: str | dt.date = AS_OF,
+                         days: int = LOOKBACK_DAYS) -> DataFrame:
+    """``date, ticker, row_no, column_no, ctsr``: every filled cell of the matrix's CSV.
+
+    The matrix is written as one CSV with a header and read back by place; the
+    tickers come from the header.
+    """
+    root = new_work_dir(spark, "curated")
+    curate(spark, tables_dir, root, as_of, days)
+    lines, tickers = curated_matrix(spark, root)
+    # One row for each date of the lookback.
+    numbers = lines.select("date", F.row_number().over(Window.orderBy("date")).cast("long")
+                           .alias("row_no"))
+    return (return_matrix_file.matrix_cells(lines, tickers).join(numbers, "date")
+            .select("date", "ticker", "row_no", "column_no", "ctsr"))
+
+
+EXPORT_RETURN_MATRIX_SQL = f"""
+WITH {cumulative_returns_sql()}
+SELECT date, ticker, dense_rank() OVER (ORDER BY date) AS row_no,
+       dense_rank() OVER (ORDER BY ticker) AS column_no, ctsr
+FROM r
+"""
+
+
 def period_returns(spark: SparkSession, tables_dir: str, as_of: str | dt.date = AS_OF,
                    period_names: list[str] | None = None) -> DataFrame:
     """Each ticker's growth over each standard history period ending at ``as_of``."""

@@ -8,6 +8,8 @@ import glob
 import pytest
 
 from marketflow.operators import compare, messages, returns
+from marketflow.plans.compare import compare_returns
+from marketflow.schemas import DAILY_BARS, PRICE_MESSAGES
 from marketflow.session import checkpoint_root
 from marketflow.sources.stages import export_single_csv
 from marketflow.sources.tables import read_table, read_table_stream
@@ -79,3 +81,23 @@ def test_shared_folder_is_required_on_a_cluster():
 
     with pytest.raises(RuntimeError):
         checkpoint_root(Session())
+
+
+def test_payload_that_closes_the_list_itself(spark):
+    """Made-up payloads: text after the object makes a message invalid, whatever it says."""
+    tick = '{"time": 1, "ticker": "A", "price": 2}'
+    payloads = [tick, tick + ",{}] any text", tick + ',{"ticker":"x"}]', tick + " ", tick + "]",
+                f"{tick},{tick}"]
+    raw = spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)], PRICE_MESSAGES)
+    assert sorted(r.msg_offset for r in messages.decode_ticks(raw).collect()) == [0, 3]
+    assert {r.reason for r in messages.message_rejects(raw).collect()} == {"bad_json"}
+
+
+def test_comparison_keeps_odd_names(spark, scratch):
+    """Made-up tickers with quotes and line breaks come back from the comparison's CSV."""
+    lines = [(f"{name}.csv", i, f"2026-01-0{i}", *[str(10.0 * i)] * 5, "1")
+             for name in ('A"B', "A\nB", " A") for i in (5, 6)]
+    spark.createDataFrame(lines, DAILY_BARS).write.parquet(f"{scratch}/daily_bars.parquet")
+    got = compare_returns(spark, scratch, ['A"B', "A\nB", " A"])
+    assert sorted((r.ticker, r.growth) for r in got.collect()) == sorted(
+        (name, g) for name in ('A"B', "A\nB", " A") for g in (1.0, 1.2))

@@ -22,8 +22,10 @@ CASES = [
     (daily.daily_gains, daily.DAILY_GAINS_SQL),
     (daily.cumulative_returns, daily.CUMULATIVE_RETURNS_SQL),
     (daily.adjusted_cumulative_returns, daily.ADJUSTED_CUMULATIVE_RETURNS_SQL),
+    (daily.export_return_matrix, daily.EXPORT_RETURN_MATRIX_SQL),
     (daily.period_returns, daily.PERIOD_RETURNS_SQL),
     (compare.compare_returns, compare.COMPARE_RETURNS_SQL),
+    (compare.matrix_growth_ranking, compare.MATRIX_GROWTH_RANKING_SQL),
     (compare.comparison_summary, compare.COMPARISON_SUMMARY_SQL),
     (compare.compare_requests, compare.COMPARE_REQUESTS_SQL),
     (compare.request_rejects, compare.REQUEST_REJECTS_SQL),
@@ -66,6 +68,8 @@ def test_odd_tables_match_sql(spark, data_root):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables beside the test data")
     for job, sql in [(daily.cumulative_returns, daily.CUMULATIVE_RETURNS_SQL),
+                     (daily.export_return_matrix, daily.EXPORT_RETURN_MATRIX_SQL),
+                     (compare.matrix_growth_ranking, compare.MATRIX_GROWTH_RANKING_SQL),
                      (compare.compare_requests, compare.COMPARE_REQUESTS_SQL),
                      (ticks.message_rejects, ticks.MESSAGE_REJECTS_SQL),
                      (ticks.forecast_batch, ticks.FORECAST_BATCH_SQL),
