@@ -3,7 +3,7 @@
 ``lag``/``lead``/``row_number`` over ``Window.partitionBy(key)`` put all rows of
 one key into one task; when one ticker carries a large share of all ticks
 that task holds that share of the data.  Here each key's sequence is cut
-into blocks of the ordering value (for example ranges of message offsets),
+into blocks of the ordering value (ranges of message offsets between quantiles),
 windows run per (key, block), and the few rows that cross a block edge are
 carried over from a small table built from the neighbouring blocks:
 
@@ -38,18 +38,27 @@ _RN = "_seq_rn"
 
 def offset_blocks(df: DataFrame, order_col: str,
                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Column:
-    """A block number for an integral ordering column, sized from its range.
+    """A block number that rises with an ordering column, with about ``rows_per_block`` rows each.
 
-    Runs one small aggregate (minimum, maximum and count of the column) to
-    choose a block width that gives about ``rows_per_block`` rows per block.
+    Blocks end at quantiles of the column, so they hold about as many rows however the
+    values lie: offsets that carry a partition in their high bits leave wide gaps.
+    A row's block is found by binary search among the ends.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(order_col).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
+    rows = df.agg(F.count(order_col)).first()[0]
+    blocks = math.ceil(rows / rows_per_block)
+    if blocks < 2:
         return F.lit(0).cast("bigint")
-    blocks = max(1, math.ceil(stats["n"] / rows_per_block))
-    width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / blocks))
-    return F.floor((F.col(order_col) - F.lit(stats["lo"])) / F.lit(width)).cast("bigint")
+    shares = [i / blocks for i in range(1, blocks)]
+    found = df.agg(F.percentile_approx(order_col, shares, 10 * blocks)).first()[0]
+    ends, steps = sorted(set(found)), []
+    while 1 << len(steps) <= len(ends):
+        steps.insert(0, 1 << len(steps))
+
+    def search(passed: Column, step: Column) -> Column:
+        end = F.get(F.lit(ends), passed + step - 1)
+        return F.when(end < F.col(order_col), passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit(steps), F.lit(0), search).cast("bigint")
 
 
 def lag_name(value: str, j: int) -> str:

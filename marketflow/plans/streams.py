@@ -11,14 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow import schemas
 from marketflow.operators import messages, universe
+from marketflow.operators.points import PREDICTION, PRICE
 from marketflow.session import new_work_dir
-from marketflow.sources.points import read_points
+from marketflow.sources.points import compact_points as merge_point_files
+from marketflow.sources.points import day_files, read_points
 from marketflow.sources.tables import read_table, read_table_stream
 from marketflow.sources.topics import read_topic, write_topic_stream
 from marketflow.plans.ticks import (DECODE_PRICE_MESSAGES_SQL, FORECAST_BATCH_SQL,
                                     TICK_POINTS_SQL, WATCHLIST_POINTS_SQL)
+from marketflow.streaming import topics
 from marketflow.streaming.pipeline import TickPaths, as_topic_records, run_tick_pipeline
 
 WINDOW_SIZE = 3
@@ -31,9 +33,9 @@ def raw_messages_stream(spark: SparkSession, tables_dir: str,
     return read_table_stream(spark, tables_dir, "price_messages", max_files_per_trigger)
 
 
-def topic_ticks(spark: SparkSession, topic: str) -> DataFrame:
-    """Everything a tick topic holds, decoded into ``msg_offset, ts, ticker, price``."""
-    return messages.decode_ticks(read_topic(spark, topic, schemas.TOPIC_RECORDS))
+def topic_ticks(spark: SparkSession, paths: TickPaths, topic: str) -> DataFrame:
+    """Everything a topic of a deployment holds, decoded into ``msg_offset, ts, ticker, price``."""
+    return messages.decode_ticks(topics.read_topic(spark, paths.root, topic))
 
 
 def run_deployment(spark: SparkSession, tables_dir: str, paths: TickPaths,
@@ -52,21 +54,29 @@ def forward_prices_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Republish every valid raw tick to the price topic; returns the topic's ticks."""
     paths = TickPaths(new_work_dir(spark, "ticks"))
     run_deployment(spark, tables_dir, paths, ("prices",))
-    return topic_ticks(spark, paths.price_topic)
+    return topic_ticks(spark, paths, PRICE)
 
 
 def forecast_stream(spark: SparkSession, tables_dir: str, n: int = WINDOW_SIZE) -> DataFrame:
     """Forecast each ticker's next price in checkpointed state; returns the prediction topic."""
     paths = TickPaths(new_work_dir(spark, "ticks"))
     run_deployment(spark, tables_dir, paths, ("prices", "forecasts"), n)
-    return topic_ticks(spark, paths.prediction_topic)
+    return topic_ticks(spark, paths, PREDICTION)
 
 
 def tick_points_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole streaming job: raw ticks to price and forecast points in the point store."""
     paths = TickPaths(new_work_dir(spark, "ticks"))
     run_deployment(spark, tables_dir, paths, ("prices", "forecasts", "points"))
-    return read_points(spark, paths.points)
+    return read_points(spark, paths.root)
+
+
+def compact_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole streaming job, merge the files of finished days and count what each day holds."""
+    paths = TickPaths(new_work_dir(spark, "ticks"))
+    run_deployment(spark, tables_dir, paths, ("prices", "forecasts", "points"))
+    merge_point_files(spark, paths.root)
+    return day_files(spark, paths.root)
 
 
 def watchlist_points_stream(spark: SparkSession, tables_dir: str,
@@ -74,7 +84,7 @@ def watchlist_points_stream(spark: SparkSession, tables_dir: str,
     """Points of the watched index members only, as the dashboard shows them."""
     paths = TickPaths(new_work_dir(spark, "watched_ticks"))
     run_deployment(spark, tables_dir, paths, ("prices", "forecasts", "points"), watch_n=watch_n)
-    return read_points(spark, paths.points)
+    return read_points(spark, paths.root)
 
 
 def quotes_to_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +96,7 @@ def quotes_to_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticks = messages.quotes_to_ticks(raw_messages_stream(spark, tables_dir))
     write_topic_stream(as_topic_records(ticks), f"{root}/topic",
                        f"{root}/checkpoint").awaitTermination()
-    return topic_ticks(spark, f"{root}/topic")
+    return messages.decode_ticks(read_topic(spark, f"{root}/topic"))
 
 
 # DuckDB SQL of the streaming jobs' final tables: the stream gives the same
@@ -94,4 +104,9 @@ def quotes_to_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 FORWARD_PRICES_STREAM_SQL = DECODE_PRICE_MESSAGES_SQL
 FORECAST_STREAM_SQL = FORECAST_BATCH_SQL
 TICK_POINTS_STREAM_SQL = TICK_POINTS_SQL
+COMPACT_POINTS_COUNTS_SQL = f"""
+SELECT CAST(ts AS DATE) AS day, count(*) FILTER (type = 'price') AS prices,
+       count(*) FILTER (type = 'prediction') AS predictions
+FROM ({TICK_POINTS_SQL}) GROUP BY day
+"""
 WATCHLIST_POINTS_STREAM_SQL = WATCHLIST_POINTS_SQL

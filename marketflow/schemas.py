@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 
@@ -62,8 +62,16 @@ POINTS = _struct(("measurement", StringType()), ("type", StringType()),
                  ("ticker", StringType()), ("ts", TimestampType()),
                  ("price", DoubleType()), ("msg_offset", LongType()))
 
+STORED_POINTS = _struct(*[(f.name, f.dataType) for f in POINTS.fields], ("day", DateType()))
+
 # Records of a file-backed topic: the source offset, the key and the JSON value.
 TOPIC_RECORDS = _struct(("msg_offset", LongType()), ("received_at", TimestampType()),
                         ("key", StringType()), ("payload", StringType()))
 
+# Records of a topic kept in parts.  Ticks stand beside their JSON, so that they needn't be
+# parsed again; ``edge`` marks ticks that the next batch's windows begin with.
+TOPIC_PARTS = _struct(*[(f.name, f.dataType) for f in TOPIC_RECORDS.fields],
+                      ("ts", TimestampType()), ("price", DoubleType()),
+                      ("forecast", DoubleType()), ("edge", BooleanType()))
+
 COMPARISON = _struct(("date", DateType()), ("ticker", StringType()), ("growth", DoubleType()))

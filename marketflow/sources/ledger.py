@@ -21,6 +21,10 @@ ENTRY_SCHEMA = ("number long, name string, path string, source string, dropped b
                 "rows long, low long, high long")
 
 
+# Folders of parts that this process made.
+_made: set[str] = set()
+
+
 @dataclass(frozen=True)
 class Entry:
     """One part of table ``name``, entered in commit ``number``.
@@ -40,7 +44,9 @@ class Entry:
 
 def new_part(root: str, name: str) -> str:
     """A folder for a new part, which nothing else uses."""
-    return f"{root}/{name}/{uuid.uuid4().hex}"
+    path = f"{root}/{name}/{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
 
 
 def entries(spark: SparkSession, root: str) -> list[Entry]:
@@ -57,6 +63,11 @@ def entries(spark: SparkSession, root: str) -> list[Entry]:
     return sorted((Entry(**row.asDict()) for row in rows), key=lambda e: e.number)
 
 
+def create(spark: SparkSession, root: str) -> None:
+    """Start a ledger without entries, unless there is one; it can then be followed."""
+    spark.createDataFrame([], ENTRY_SCHEMA).write.mode("ignore").parquet(f"{root}/ledger")
+
+
 def commit(spark: SparkSession, root: str, new: list[Entry]) -> None:
     """Enter parts and drops, all at once, after those already there."""
     number = max((e.number for e in entries(spark, root)), default=0) + 1
@@ -75,3 +86,12 @@ def parts(found: list[Entry], name: str) -> list[Entry]:
 def newest(found: list[Entry], name: str) -> str:
     """The last part of a table whose every part replaces the one before it."""
     return parts(found, name)[-1].path
+
+
+def remove_dropped(spark: SparkSession, root: str, paths: list[str]) -> None:
+    """Delete the folders of dropped parts that this process made; others are left alone."""
+    dropped = {e.path for e in entries(spark, root) if e.dropped}
+    for path in paths:
+        if path in dropped and any(path == made or path.startswith(f"{made}/") for made in _made):
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -1,45 +1,90 @@
-"""The point store: time-series points appended by a stream, partitioned by day.
+"""The point store: time-series points in parts, each of one UTC day.
 
-Readers prune by day and filter by tag (type, ticker); one value per series
-and timestamp is chosen at read time (see :func:`marketflow.operators.points.latest_points`).
+A ledger says which parts count, so a batch of points appears at once and only once, and
+the many small parts of a finished day can be merged while the stream and its
+readers go on.  Readers filter by tag (type, ticker); one value per series and timestamp is
+chosen at read time (see :func:`marketflow.operators.points.latest_points`).
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
 
 from marketflow import schemas
+from marketflow.sources import ledger
+
+POINTS = "points"
+POINTS_PER_FILE = 1_000_000
+
 
-_STORED = StructType(list(schemas.POINTS.fields) + [StructField("day", DateType(), True)])
+def _day(entry: ledger.Entry) -> str:
+    """The UTC day of a part, which its folder is named by."""
+    return entry.path.rpartition("day=")[2]
 
 
-def write_points_stream(points: DataFrame, path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Append points to the store, one folder per UTC day; returns the running query."""
-    trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}
-    return (points.withColumn("day", F.to_date("ts"))
-            .writeStream.format("parquet").partitionBy("day")
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**trigger).start(path))
+def write_points(points: DataFrame, root: str, source: str = "") -> None:
+    """Add points to the store, once for each ``source`` that isn't empty.
 
+    Rows are clustered by day before writing, so each task writes few day folders.  The
+    clustering is a rebalance, not a plain repartition, so adaptive execution splits a
+    day that holds a large share of the points over several tasks instead of one.
+    """
+    spark = points.sparkSession
+    found = ledger.entries(spark, root)
+    if source and any(e.name == POINTS and e.source == source for e in found):
+        return
+    path = ledger.new_part(root, POINTS)
+    (points.withColumn("day", F.to_date("ts"))
+     .hint("rebalance", "day").sortWithinPartitions("day", "type", "ticker", "ts")
+     .write.partitionBy("day").parquet(path))
+    stored = spark.read.schema(schemas.STORED_POINTS).parquet(path)
+    days = stored.groupBy(F.col("day").cast("string")).count().collect()  # one for each day
+    if days:
+        ledger.commit(spark, root, [ledger.Entry(POINTS, f"{path}/day={day}", source, rows=rows)
+                                    for day, rows in days])
 
-def read_points(spark: SparkSession, path: str) -> DataFrame:
+
+def read_points(spark: SparkSession, root: str) -> DataFrame:
     """All stored points, with the columns of :data:`marketflow.schemas.POINTS`."""
-    return (spark.read.schema(_STORED).option("basePath", path).parquet(path)
-            .select(*schemas.POINTS.fieldNames()))
+    paths = [e.path for e in ledger.parts(ledger.entries(spark, root), POINTS)]
+    if not paths:
+        return spark.createDataFrame([], schemas.POINTS)
+    return spark.read.schema(schemas.POINTS).parquet(*paths)
 
 
-def write_points(points: DataFrame, path: str) -> None:
-    """Append a batch of points to the store, one folder per UTC day.
+def compact_points(spark: SparkSession, root: str, per_file: int = POINTS_PER_FILE) -> None:
+    """Merge the parts of each finished day into one with a file per started ``per_file`` points.
 
-    Rows are clustered by day before writing, so each task writes few day
-    folders.  The clustering is a rebalance, not a plain repartition, so
-    adaptive execution splits a day that holds a large share of the points
-    over several tasks instead of one.
+    A day is finished once the store has a later one.  The merged part and the end of
+    the old ones are entered together, so every reader sees each point once, and a run
+    that stops midway changes nothing.  Parts that come later are merged next time.
+    The old folders stay for readers that still use them, unless this session made them.
     """
-    (points.withColumn("day", F.to_date("ts"))
-     .hint("rebalance", "day").sortWithinPartitions("type", "ticker", "ts")
-     .write.mode("append").partitionBy("day").parquet(path))
+    days: dict[str, list[ledger.Entry]] = {}
+    for entry in ledger.parts(ledger.entries(spark, root), POINTS):
+        days.setdefault(_day(entry), []).append(entry)
+    for day in sorted(days)[:-1]:
+        old = days[day]
+        if len(old) == 1 and old[0].source == "merged":
+            continue
+        rows = sum(e.rows for e in old)
+        path = f"{ledger.new_part(root, POINTS)}/day={day}"
+        (spark.read.schema(schemas.POINTS).parquet(*[e.path for e in old])
+         .repartition(math.ceil(rows / per_file)).sortWithinPartitions("type", "ticker", "ts")
+         .write.parquet(path))
+        ledger.commit(spark, root, [
+            ledger.Entry(POINTS, path, "merged", rows=rows),
+            *[ledger.Entry(POINTS, e.path, e.source, dropped=True) for e in old]])
+        ledger.remove_dropped(spark, root, [e.path for e in old])
+
+
+def day_files(spark: SparkSession, root: str) -> DataFrame:
+    """``day, prices, predictions, files``: what the store holds of each day, and in how many files."""
+    points = read_points(spark, root)
+    return (points.select(F.to_date("ts").alias("day"), "type", F.input_file_name().alias("file"))
+            .groupBy("day").agg(F.count_if(F.col("type") == "price").alias("prices"),
+                                F.count_if(F.col("type") == "prediction").alias("predictions"),
+                                F.count_distinct("file").alias("files")))

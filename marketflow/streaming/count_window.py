@@ -1,79 +1,43 @@
-"""Per-ticker count window over a tick stream, kept in checkpointed state.
+"""Count windows over a tick stream: each batch goes on where the last one ended.
 
-The state of a ticker is its last ``n - 1`` prices and the highest offset
-seen.  Each micro-batch appends the ticker's new ticks in offset order, emits
-a window for every tick that is at least the ``n``-th of its ticker, and
-keeps the newest ``n - 1`` prices, in one step.  State lives in the
-streaming checkpoint, so a restart resumes exactly where the last committed
-batch ended.  Only ``n - 1`` doubles per ticker are kept.
-
-A shuffle does not keep row order and one ticker's rows may arrive as several
-Arrow batches, so the batches of a group are joined and sorted by offset.
-The source must deliver each ticker's offsets in rising order across
-micro-batches (a file sink does, and so does a Kafka topic keyed by ticker);
-an offset at or below one already consumed is an error rather than a
-silently wrong window.  A group holds one micro-batch of one ticker.  Files
-written by one batch of a file sink have no order among themselves, so bound
-the batches where the raw messages are read, not on the sink's own topic.
+All that a batch needs from before are the last ``n - 1`` ticks of each ticker, the *edge*.
+They are put in front of the batch's ticks, and the windows run over both with the
+skew-safe sequence operator, which cuts every ticker into blocks of offsets.  So a
+ticker with a third of all messages is spread over many tasks, and the result
+holds the next edge as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from marketflow.schemas import PRICE_WINDOWS
-
-STATE_SCHEMA = "prices array<double>, last_offset bigint"
+from pyspark.sql import functions as F
 
+from marketflow.operators.sequences import (DEFAULT_ROWS_PER_BLOCK, lag_name, lead_name,
+                                            with_neighbors)
 
-def _window_updater(n: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        batch = pd.concat(frames, ignore_index=True).sort_values("msg_offset", kind="mergesort")
-        held: list[float] = []
-        last_offset = None
-        if state.exists:
-            held_prices, last_offset = state.get
-            held = [float(p) for p in held_prices]
-        offsets = batch["msg_offset"].to_numpy()
-        if last_offset is not None and offsets[0] <= last_offset:
-            raise ValueError(
-                f"ticker {key[0]!r}: offset {offsets[0]} arrived after {last_offset}; "
-                "the source must deliver each ticker's ticks in offset order")
-        prices = np.concatenate([np.asarray(held, dtype="float64"),
-                                 batch["price"].to_numpy(dtype="float64")])
-        first = max(0, n - 1 - len(held))
-        state.update(([float(p) for p in prices[len(prices) - (n - 1):]], int(offsets[-1])))
-        if first >= len(batch):
-            return
-        windows = sliding_window_view(prices, n)
-        rows = batch.iloc[first:]
-        ends = np.arange(first, len(batch)) + len(held) - (n - 1)
-        yield pd.DataFrame({"msg_offset": rows["msg_offset"].to_numpy(),
-                            "ts": rows["ts"].to_numpy(),
-                            "ticker": rows["ticker"].to_numpy(),
-                            "prices": [w.copy() for w in windows[ends]]})
-    return update
+TICK_COLUMNS = ["msg_offset", "ts", "ticker", "price"]
 
 
-def last_n_prices(ticks: DataFrame, n: int = 3) -> DataFrame:
-    """``msg_offset, ts, ticker, prices`` for each tick that completes a window of ``n``.
+def last_n_prices(ticks: DataFrame, edge: DataFrame, n: int = 3,
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """``msg_offset, ts, ticker, price, prices, edge`` for a batch of ticks and the edge before it.
 
-    ``ticks`` is a stream of ``msg_offset, ts, ticker, price``; tickers are
-    compared exactly.  Runs in append mode with no timeout.
+    ``prices`` are the last ``n`` prices up to the tick, oldest first; NULL before a ticker's
+    n-th tick and for rows of the old edge.  Those stay while ``edge`` marks them as
+    among their ticker's last ``n - 1``.  A ticker's ticks must come in rising offset order
+    from batch to batch; one that doesn't is an error, not a wrong window.
     """
     if n < 2:
         raise ValueError("the count window needs at least 2 prices")
-    return (ticks.select("msg_offset", "ts", "ticker", "price")
-            .groupBy("ticker")
-            .applyInPandasWithState(_window_updater(n), PRICE_WINDOWS, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.NoTimeout))
+    rows = (ticks.select(*TICK_COLUMNS, F.lit(True).alias("_new"))
+            .union(edge.select(*TICK_COLUMNS, F.lit(False))))
+    near = with_neighbors(rows, ["ticker"], ["msg_offset"], ["price", "_new"], lags=n - 1,
+                          leads=n - 1, rows_per_block=rows_per_block)
+    oldest = F.col(lag_name("price", n - 1))
+    window = F.array(*[F.col(lag_name("price", j)) for j in range(n - 1, 0, -1)], F.col("price"))
+    late = F.raise_error(F.concat(F.lit("offset below one already consumed, ticker "), "ticker"))
+    is_last = F.col(lead_name("price", n - 1)).isNull()
+    return (near.select(
+        *TICK_COLUMNS, F.when(F.col("_new") & oldest.isNotNull(), window).alias("prices"),
+        F.when(~F.col("_new") & F.col(lag_name("_new", 1)), late).otherwise(is_last).alias("edge"),
+        "_new").where("_new OR edge").drop("_new"))

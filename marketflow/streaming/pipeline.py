@@ -4,13 +4,13 @@
    messages -> (optionally) keep watched tickers -> price topic, as JSON
    ``{time, ticker, price}`` keyed by ticker.  Every valid tick is forwarded,
    warm-up ticks included.
-2. ``publish_forecasts``: price topic -> per-ticker count window in
-   checkpointed state -> next-price forecast -> prediction topic.
-3. ``store_points``: price and prediction topics -> tagged points -> point
-   store, partitioned by day.
+2. ``publish_forecasts``: price topic -> count window that goes on from the last
+   batch -> next-price forecast -> prediction topic.
+3. ``store_points``: price and prediction topics, in one subscription -> tagged
+   points -> point store, kept by day.
 
-Each stage has its own checkpoint and an exactly-once sink, so stopping and
-restarting any stage at any point changes nothing in what is stored.
+Each stage has its own checkpoint, and what it writes counts once however often a
+batch is tried.  So stopping and restarting any stage at any point changes nothing.
 """
 
 from __future__ import annotations
@@ -21,34 +21,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketflow import schemas
 from marketflow.functions.forecast import next_price_from_window
 from marketflow.functions.ticks import MAX_PAYLOAD_BYTES, encode_tick
 from marketflow.operators.messages import decode_ticks
-from marketflow.operators.points import merge_points
+from marketflow.operators.points import PREDICTION, PRICE, to_points
 from marketflow.operators.universe import restrict_to_watchlist
-from marketflow.sources.points import write_points_stream
-from marketflow.sources.topics import read_topic_stream, write_topic_stream
-from marketflow.streaming.count_window import last_n_prices
+from marketflow.schemas import TICKS
+from marketflow.sources import ledger
+from marketflow.sources.points import write_points
+from marketflow.streaming.count_window import TICK_COLUMNS, last_n_prices
+from marketflow.streaming.topics import RECORDS_PER_STEP, follow, publish, read_range
 
 
 @dataclass(frozen=True)
 class TickPaths:
-    """Where one deployment of the tick path keeps its topics, store and checkpoints."""
+    """Where one deployment of the tick path keeps its topics, points and checkpoints."""
     root: str
 
-    @property
-    def price_topic(self) -> str:
-        return f"{self.root}/topics/price"
-
-    @property
-    def prediction_topic(self) -> str:
-        return f"{self.root}/topics/prediction"
-
-    @property
-    def points(self) -> str:
-        return f"{self.root}/points"
-
     def checkpoint(self, stage: str) -> str:
         return f"{self.root}/checkpoints/{stage}"
 
@@ -59,51 +48,73 @@ def as_topic_records(ticks: DataFrame) -> DataFrame:
                         encode_tick("ts", "ticker", "price").alias("payload"))
 
 
-def read_ticks_stream(spark: SparkSession, topic: str) -> DataFrame:
-    """Decode a tick topic written by this pipeline as a stream of ticks."""
-    return decode_ticks(read_topic_stream(spark, topic, schema=schemas.TOPIC_RECORDS))
-
-
 def publish_prices(raw: DataFrame, paths: TickPaths, watchlist: DataFrame | None = None,
-                   max_bytes: int = MAX_PAYLOAD_BYTES) -> StreamingQuery:
+                   max_bytes: int = MAX_PAYLOAD_BYTES,
+                   records_per_step: int = RECORDS_PER_STEP) -> StreamingQuery:
     """Forward every valid raw tick to the price topic."""
-    ticks = decode_ticks(raw, max_bytes)
-    if watchlist is not None:
-        ticks = restrict_to_watchlist(ticks, watchlist)
-    return write_topic_stream(as_topic_records(ticks), paths.price_topic,
-                              paths.checkpoint("prices"))
+    def forward(batch: DataFrame, number: int) -> None:
+        ticks = decode_ticks(batch, max_bytes)
+        if watchlist is not None:
+            ticks = restrict_to_watchlist(ticks, watchlist)
+        records = ticks.select("msg_offset", F.col("ticker").alias("key"), "ts", "price",
+                               encode_tick("ts", "ticker", "price").alias("payload"))
+        publish(records, paths.root, PRICE, f"raw {number}", records_per_step)
+
+    return (raw.writeStream.foreachBatch(forward)
+            .option("checkpointLocation", paths.checkpoint("prices"))
+            .trigger(availableNow=True).start())
 
 
 def publish_forecasts(spark: SparkSession, paths: TickPaths, n: int = 3) -> StreamingQuery:
-    """Forecast each ticker's next price from its last ``n`` ticks into the prediction topic."""
-    windows = last_n_prices(read_ticks_stream(spark, paths.price_topic), n)
-    forecasts = windows.select("msg_offset", "ts", "ticker",
-                               next_price_from_window("prices", n).alias("price"))
-    return write_topic_stream(as_topic_records(forecasts), paths.prediction_topic,
-                              paths.checkpoint("forecasts"))
+    """Forecast each ticker's next price from its last ``n`` ticks into the prediction topic.
+
+    A part of that topic also holds the ticks at its edge, without a payload: the
+    state from which the next step goes on, entered together with the forecasts.
+    """
+    def forecast(entry: ledger.Entry, source: str) -> None:
+        ticks = read_range(spark, entry).withColumnRenamed("key", "ticker")
+        before = ledger.parts(ledger.entries(spark, paths.root), PREDICTION)
+        if any(e.source == source for e in before):
+            return
+        edge = spark.createDataFrame([], TICKS)
+        if before:
+            edge = (spark.read.parquet(before[-1].path).where("edge")
+                    .withColumnRenamed("key", "ticker").select(*TICK_COLUMNS))
+        windows = last_n_prices(ticks, edge, n).withColumn(
+            "forecast", next_price_from_window("prices", n))
+        payload = F.when(F.col("forecast").isNotNull(), encode_tick("ts", "ticker", "forecast"))
+        publish(windows.withColumn("payload", payload).withColumnRenamed("ticker", "key"),
+                paths.root, PREDICTION, source)
+
+    return follow(spark, paths.root, [PRICE], paths.checkpoint("forecasts"), forecast)
 
 
 def store_points(spark: SparkSession, paths: TickPaths,
                  precision: str = "second") -> StreamingQuery:
     """Append price and forecast points to the point store."""
-    prices = read_ticks_stream(spark, paths.price_topic)
-    forecasts = read_ticks_stream(spark, paths.prediction_topic)
-    return write_points_stream(merge_points(prices, forecasts, precision), paths.points,
-                               paths.checkpoint("points"))
+    def store(entry: ledger.Entry, source: str) -> None:
+        value = {PRICE: "price", PREDICTION: "forecast"}[entry.name]
+        ticks = (read_range(spark, entry).where(F.col(value).isNotNull())
+                 .select("msg_offset", "ts", F.col("key").alias("ticker"),
+                         F.col(value).alias("price")))
+        write_points(to_points(ticks, entry.name, precision), paths.root, source)
+
+    return follow(spark, paths.root, [PRICE, PREDICTION], paths.checkpoint("points"), store)
 
 
 def run_tick_pipeline(spark: SparkSession, raw: DataFrame, paths: TickPaths, n: int = 3,
                       watchlist: DataFrame | None = None, precision: str = "second",
-                      stages: tuple[str, ...] = ("prices", "forecasts", "points")) -> None:
+                      stages: tuple[str, ...] = ("prices", "forecasts", "points"),
+                      records_per_step: int = RECORDS_PER_STEP) -> None:
     """Process everything the raw stream holds now through the chosen stages, in order.
 
-    Each stage runs with an ``availableNow`` trigger and resumes from its
-    checkpoint, so calling this again after more messages arrive continues
-    where the last call stopped.
+    Each stage resumes from its checkpoint, so calling this again after more
+    messages arrive continues where the last call stopped.
     """
+    ledger.create(spark, paths.root)
     for stage in stages:
         if stage == "prices":
-            query = publish_prices(raw, paths, watchlist)
+            query = publish_prices(raw, paths, watchlist, records_per_step=records_per_step)
         elif stage == "forecasts":
             query = publish_forecasts(spark, paths, n)
         elif stage == "points":

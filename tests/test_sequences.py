@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketflow.operators.sequences import lag_name, lead_name, with_neighbors, with_position
+from marketflow.operators.sequences import (lag_name, lead_name, offset_blocks, with_neighbors,
+                                            with_position)
 
 
 def plain(df, lags, leads):
@@ -42,3 +45,13 @@ def test_global_position_without_keys(spark):
     df = spark.createDataFrame([(i * 7 % 101, ) for i in range(101)], "o bigint")
     got = with_position(df, ["o"], "pos", rows_per_block=9)
     assert sorted((r["o"], r["pos"]) for r in got.collect()) == [(i, i + 1) for i in range(101)]
+
+
+def test_blocks_hold_about_as_many_rows_across_gaps(spark):
+    """Made-up offsets with a partition in their high bits, most of them in one partition."""
+    rows = [(p << 40) + i for p, n in ((0, 300), (1, 20), (7, 3000)) for i in range(n)]
+    df = spark.createDataFrame([(x,) for x in rows], "msg_offset long")
+    numbered = df.withColumn("block", offset_blocks(df, "msg_offset", 100)).orderBy("msg_offset")
+    blocks = [r.block for r in numbered.collect()]
+    assert blocks == sorted(blocks)
+    assert max(Counter(blocks).values()) <= 200 and len(set(blocks)) >= 25

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 
 from marketflow.operators import forecast, messages, points
-from marketflow.sources.points import read_points
+from marketflow.operators.points import PREDICTION, PRICE
+from marketflow.schemas import POINTS
+from marketflow.sources import ledger
+from marketflow.sources.points import compact_points, day_files, read_points, write_points
 from marketflow.sources.tables import read_table, read_table_stream
 from marketflow.plans.streams import topic_ticks
-from marketflow.streaming.pipeline import TickPaths, run_tick_pipeline
+from marketflow.streaming.count_window import last_n_prices
+from marketflow.streaming.pipeline import TickPaths, publish_forecasts, run_tick_pipeline
 from tests.conftest import rows
 
 
@@ -42,9 +50,62 @@ def test_stream_restart_equals_batch(spark, tables, scratch):
 
     ticks = messages.decode_ticks(read_table(spark, tables, "price_messages"))
     expected_forecasts = forecast.forecast_batch(ticks, 3)
-    assert sorted(rows(topic_ticks(spark, paths.price_topic))) == sorted(rows(ticks))
-    assert sorted(rows(topic_ticks(spark, paths.prediction_topic))) == \
+    assert sorted(rows(topic_ticks(spark, paths, PRICE))) == sorted(rows(ticks))
+    assert sorted(rows(topic_ticks(spark, paths, PREDICTION))) == \
         sorted(rows(expected_forecasts))
-    stored = read_points(spark, paths.points).select("measurement", "type", "ticker", "ts",
+    stored = read_points(spark, paths.root).select("measurement", "type", "ticker", "ts",
                                                       "price", "msg_offset")
     assert sorted(rows(stored)) == sorted(rows(points.merge_points(ticks, expected_forecasts)))
+
+
+class TickPathsElsewhere(TickPaths):
+    def checkpoint(self, stage: str) -> str:
+        return f"{self.root}/new_checkpoints/{stage}"
+
+
+def test_small_steps_give_the_same_forecasts(spark, tables, scratch):
+    """However few records a step takes, and also when steps run again after a failure."""
+    paths = TickPaths(f"{scratch}/deploy")
+    raw = read_table_stream(spark, tables, "price_messages")
+    ticks = messages.decode_ticks(read_table(spark, tables, "price_messages"))
+    run_tick_pipeline(spark, raw, paths, 4, stages=("prices", "forecasts"),
+                      records_per_step=math.ceil(ticks.count() / 3))
+    assert len(ledger.parts(ledger.entries(spark, paths.root), PREDICTION)) >= 3
+    # A lost checkpoint makes the stage go through all steps again.
+    again = TickPathsElsewhere(paths.root)
+    publish_forecasts(spark, again, 4).awaitTermination()
+    assert sorted(rows(topic_ticks(spark, paths, PREDICTION))) == \
+        sorted(rows(forecast.forecast_batch(ticks, 4)))
+
+
+def test_late_offsets_are_refused(spark):
+    tick = "msg_offset long, ts timestamp, ticker string, price double"
+    held = spark.createDataFrame([(7, None, "A", 1.0), (8, None, "A", 2.0)], tick)
+    late = spark.createDataFrame([(5, None, "A", 3.0)], tick)
+    with pytest.raises(PySparkException, match="offset below one already consumed"):
+        last_n_prices(late, held, 3).collect()
+
+
+def test_merged_days_keep_every_point(spark, scratch):
+    """Points made up for the test: three days, each stored in many small parts."""
+    root, start = f"{scratch}/store", dt.datetime(2026, 11, 2, 15)
+    made = [("telegraf", "price", "A", start + dt.timedelta(hours=5 * i), float(i), i)
+            for i in range(12)]
+    for i in range(0, 12, 2):
+        batch = spark.createDataFrame(made[i:i + 2] + made[:1], POINTS)
+        for _ in range(2):  # the second time is a repeated attempt
+            write_points(batch, root, f"batch {i}")
+    before = sorted(rows(read_points(spark, root)))
+    assert len(before) == 18
+    compact_points(spark, root, per_file=3)
+    after = {r.day: r for r in day_files(spark, root).collect()}
+    assert sorted(rows(read_points(spark, root))) == before
+    newest = max(after)
+    assert all(r.files <= math.ceil(r.prices / 3) for day, r in after.items() if day < newest)
+    files = set(read_points(spark, root).inputFiles())
+    compact_points(spark, root, per_file=3)
+    assert set(read_points(spark, root).inputFiles()) == files
+    late = spark.createDataFrame(made[:1], POINTS)
+    write_points(late, root, "late")
+    compact_points(spark, root, per_file=3)
+    assert read_points(spark, root).count() == 19
