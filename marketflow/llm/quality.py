@@ -74,18 +74,18 @@ class QualityRules:
     min_histogram_words: int = 100
 
 
-def _repeat_words(windows: str, mask: str) -> Column:
+def _repeat_words(windows: str) -> Column:
     """Words covered by three-word windows found at least twice in the text.
 
-    ``windows`` holds the sorted windows, each a number made of a hash and, in
-    the bits of ``mask``, its position: equal windows are neighbours.  A
-    repeated window adds the words that the one before it has not covered.
+    ``windows`` holds the sorted windows, each with its hash ``h`` and its position ``i``: equal
+    windows are neighbours.  A repeated window adds the words that the one before
+    it has not covered.
     """
-    repeated = F.expr(f"filter({windows}, (x, i) -> (x ^ get({windows}, i + 1)) <= {mask}"
-                      f" or (x ^ get({windows}, i - 1)) <= {mask})")
-    starts = F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(F.col(mask))))
+    repeated = F.expr(f"filter({windows}, (x, i) -> x.h = get({windows}, i + 1).h"
+                      f" or x.h = get({windows}, i - 1).h)")
+    starts = F.sort_array(F.transform(repeated, lambda x: x["i"]))
     return F.aggregate(
-        starts, F.struct(F.lit(0).cast("long").alias("n"), F.lit(-9).cast("long").alias("last")),
+        starts, F.struct(F.lit(0).cast("long").alias("n"), F.lit(-9).alias("last")),
         lambda s, i: F.struct((s["n"] + F.least(F.lit(3), i - s["last"])).alias("n"),
                               i.alias("last")))["n"]
 
@@ -95,23 +95,20 @@ def measure(docs: DataFrame, common_words: Sequence[str] = COMMON_WORDS) -> Data
 
     Null, empty and blank texts measure zero everywhere.
     """
-    names = [f"_q{i}" for i in range(6)]
-    assert not set(names) & set(docs.columns), "columns _q0 to _q5 are used here"
+    names = [f"_q{i}" for i in range(4)]
+    assert not set(names) & set(docs.columns), "columns _q0 to _q3 are used here"
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"),
                      lambda x: F.trim(x, F.lit(" \t\x0b\f\r")) != "")
     step = docs.withColumn("_q0", split_words(F.col("text")))
     step = step.withColumns({
         "_q1": F.transform("_q0", lambda w: F.xxhash64(w)),
-        "_q4": F.expr("shiftleft(1L, length(bin(size(_q0)))) - 1"),
         "_q2": F.filter("_q0", lambda w: F.lower(w).isin(*common_words)),
         "_q3": F.array_join("_q0", ""),
     })
-    # A window's number: its words' hashes mixed, its position in the low bits.
-    step = step.withColumn("_q5", F.expr(f"{2**63 - 1} - _q4"))
+    # A window's hash is made of its words' hashes.
     step = step.withColumn("_q1", F.expr(
         "sort_array(transform(slice(_q1, 1, greatest(size(_q1) - 2, 0)), (x, i) -> "
-        "((x ^ shiftleft(coalesce(get(_q1, i + 1), 0L), 7)"
-        " ^ shiftleft(coalesce(get(_q1, i + 2), 0L), 14)) & _q5) | i))"))
+        "named_struct('h', xxhash64(x, get(_q1, i + 1), get(_q1, i + 2)), 'i', i)))"))
     rest, left = F.col("_q3"), []
     for _, pattern in CHARACTER_CLASSES:
         rest = F.regexp_replace(rest, pattern, "")
@@ -131,7 +128,7 @@ def measure(docs: DataFrame, common_words: Sequence[str] = COMMON_WORDS) -> Data
         F.col("_q3.n").cast("long").alias("word_chars"),
         characters[4].cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        _repeat_words("_q1", "_q4").alias("n_repeat_words"),
+        _repeat_words("_q1").alias("n_repeat_words"),
         F.array(*characters).cast("array<double>").alias("characters"),
         F.array(*words).cast("array<double>").alias("words"))
     return step.withColumn("measured", measured).drop(*names)

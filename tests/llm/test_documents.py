@@ -32,6 +32,14 @@ def test_quality_counts(odd_docs, odd_rows):
     assert not any(r.kept and r.base_failed for r in got) and any(r.kept for r in got)
 
 
+def test_long_text_of_different_words_repeats_nothing(spark):
+    """A text made up of a million different words."""
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.array_join(
+        F.sequence(F.lit(1), F.lit(1_000_000)).cast("array<string>"), " ").alias("text"))
+    assert quality.measure(docs).select("measured.n_words", "measured.n_repeat_words").first() == (
+        1_000_000, 0)
+
+
 def test_common_junk_stays_rejected(odd_docs):
     """Verdicts don't change when most words of the table are junk made up for the test."""
     docs = odd_docs.where("doc_id >= 0")

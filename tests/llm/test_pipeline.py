@@ -48,3 +48,17 @@ def test_sources_come_near_their_targets(spark, tables, docs):
         F.sum(F.size(F.split(F.trim("text"), r"\s+"))).alias("n")).collect()}
     for source, target in {(r.source, r.target) for r in rows}:
         assert abs(taken[source] - target) <= max(r.size for r in rows)
+
+
+def test_whole_run(spark, tables, tmp_path):
+    """All documents that stay are encoded; a table without rows gives none."""
+    whole = corpus_pipeline.run(spark, tables)
+    assert whole.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+    rows = whole.orderBy("start").collect()
+    total = spark.read.parquet(f"{tables}/documents.parquet").count()
+    assert total / 4 < len({r.doc_id for r in rows}) < total
+    assert all(a.start + a.n_tokens == b.start for a, b in zip(rows, rows[1:]))
+    for name in ("documents", "benchmark"):
+        spark.read.parquet(f"{tables}/{name}.parquet").limit(0).write.parquet(
+            f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
