@@ -47,6 +47,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders named by this process, in order; no others are ever removed.
+made_folders: list[str] = []
+
+
+def new_folder(parent: str, prefix: str = "") -> str:
+    """The path of a new folder below ``parent``, which nothing else uses."""
+    made_folders.append(f"{parent}/{prefix}{uuid.uuid4().hex}")
+    return made_folders[-1]
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/marketflow/{job}-{uuid.uuid4().hex[:12]}"
+    return new_folder(f"{checkpoint_root(spark)}/marketflow", f"{job}-")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder if this process made it or the one above it; leave others alone."""
+    if path in made_folders or path.rpartition("/")[0] in made_folders:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -11,20 +11,17 @@ A ledger has one writer at a time, or writers whose entries don't concern each o
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from marketflow.session import new_folder
+
 ENTRY_SCHEMA = ("number long, name string, path string, source string, dropped boolean, "
                 "rows long, low long, high long")
 
 
-# Folders of parts that this process made.
-_made: set[str] = set()
-
-
 @dataclass(frozen=True)
 class Entry:
     """One part of table ``name``, entered in commit ``number``.
@@ -44,9 +41,7 @@ class Entry:
 
 def new_part(root: str, name: str) -> str:
     """A folder for a new part, which nothing else uses."""
-    path = f"{root}/{name}/{uuid.uuid4().hex}"
-    _made.add(path)
-    return path
+    return new_folder(f"{root}/{name}")
 
 
 def entries(spark: SparkSession, root: str) -> list[Entry]:
@@ -86,12 +81,3 @@ def parts(found: list[Entry], name: str) -> list[Entry]:
 def newest(found: list[Entry], name: str) -> str:
     """The last part of a table whose every part replaces the one before it."""
     return parts(found, name)[-1].path
-
-
-def remove_dropped(spark: SparkSession, root: str, paths: list[str]) -> None:
-    """Delete the folders of dropped parts that this process made; others are left alone."""
-    dropped = {e.path for e in entries(spark, root) if e.dropped}
-    for path in paths:
-        if path in dropped and any(path == made or path.startswith(f"{made}/") for made in _made):
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

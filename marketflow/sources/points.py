@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow import schemas
+from marketflow.session import remove_folder
 from marketflow.sources import ledger
 
 POINTS = "points"
@@ -78,7 +79,8 @@ def compact_points(spark: SparkSession, root: str, per_file: int = POINTS_PER_FI
         ledger.commit(spark, root, [
             ledger.Entry(POINTS, path, "merged", rows=rows),
             *[ledger.Entry(POINTS, e.path, e.source, dropped=True) for e in old]])
-        ledger.remove_dropped(spark, root, [e.path for e in old])
+        for entry in old:
+            remove_folder(spark, entry.path)
 
 
 def day_files(spark: SparkSession, root: str) -> DataFrame:
