@@ -1,11 +1,10 @@
-"""Repeated passages, found in prefix-partitioned suffix trees.
+"""Repeated passages, found among suffixes grouped by their first words.
 
 Every position of a text starts a suffix, here a sequence of words.  Suffixes that
-begin alike stand in one subtree, so the tree of the whole corpus can be built in
+begin alike would share a path in a suffix tree.  No tree is built: repeats of a given
+length are suffixes with equal 64-bit codes of that many words.  They are compared in
 groups by first words: a rare first word is a group's whole prefix, a frequent one is
-extended by the next words until the group fits in memory.  Repeats of a given
-length are the nodes at that depth with more than one leaf, so each subtree is built
-only down to there, on 64-bit codes of the words along a path.
+extended by the next words.
 
 Tasks send each distinct suffix of their documents once, packed into a few binary
 rows for each group, which keeps frequent passages and the number of rows small.
