@@ -147,7 +147,7 @@ def request_rejects(requests: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def compare_requests(requests: DataFrame, returns: DataFrame,
-                     rejects: DataFrame | None = None) -> DataFrame:
+                     rejects: DataFrame | None = None, value_col: str = "ctsr") -> DataFrame:
     """Answer every request at once: ``request_id, date, ticker, growth``.
 
     Each request's period is expanded to its calendar days and matched to the
@@ -155,6 +155,7 @@ def compare_requests(requests: DataFrame, returns: DataFrame,
     paired with dates outside its period.  Each request's base values are
     looked up once per ticker, before its days are multiplied by its tickers.
     Names are matched ignoring case and reported in the table's spelling.
+    ``value_col`` holds the values that are divided by each base value, a ``ctsr``.
     """
     if rejects is None:
         rejects = request_rejects(requests, returns)
@@ -181,4 +182,28 @@ def compare_requests(requests: DataFrame, returns: DataFrame,
     base = wanted.select("ticker", F.col("date").alias("d0"), F.col("ctsr").alias("_base"))
     based = names.join(first_day, "request_id").join(base, ["ticker", "d0"], "left").drop("d0")
     return (days.join(based, "request_id").join(wanted, ["ticker", "date"], "left")
-            .select("request_id", "date", "ticker", safe_ratio("ctsr", "_base").alias("growth")))
+            .select("request_id", "date", "ticker", safe_ratio(value_col, "_base").alias("growth")))
+
+
+def portfolio_growth(requests: DataFrame, lines: DataFrame, tickers: Sequence[str]) -> DataFrame:
+    """``request_id, date, holdings, growth`` of 1.0 spread equally over each request's tickers.
+
+    ``lines`` and ``tickers`` are a return matrix.  The 1.0 is split on the period's first
+    date among the tickers that have a value other than 0 there, and then left alone; a
+    missing value later on counts as the ticker's latest one.  Requests that
+    can't be answered give no rows.  Only the columns of requested tickers are unfolded.
+    """
+    names = lines.sparkSession.createDataFrame(
+        [(i, t) for i, t in enumerate(tickers, 1)], "column_no int, ticker string")
+    chosen = names.join(request_names(requests).select("name_key").distinct(),
+                        F.lower("ticker") == F.col("name_key"), "left_semi")
+    # At most one row for each column of the matrix.
+    cells = (lines.select("date", F.posexplode("cells").alias("column_no", "text"))
+             .join(F.broadcast(chosen), "column_no")
+             .select("ticker", "date", F.col("text").try_cast("double").alias("ctsr")))
+    so_far = Window.partitionBy("ticker").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    held = cells.withColumn("_held", F.last("ctsr", ignorenulls=True).over(so_far))
+    return (compare_requests(requests, held, value_col="_held").where("growth IS NOT NULL")
+            .groupBy("request_id", "date")
+            .agg(F.count("*").alias("holdings"), F.avg("growth").alias("growth")))

@@ -21,7 +21,7 @@ from marketflow.plans.daily import (AS_OF, LOOKBACK_DAYS, cumulative_returns_sql
                                     stored_returns)
 from marketflow.plans.universe import TRADABLE_CTE
 from marketflow.session import new_work_dir
-from marketflow.sources.stages import CSV_OPTIONS, export_single_csv, read_stage, write_quarantine
+from marketflow.sources.stages import CSV_OPTIONS, export_single_csv, read_stage, write_quarantine, write_stage
 from marketflow.sources.tables import read_table
 
 # The comparison shown when no tickers are named: the first tradable symbols
@@ -102,6 +102,22 @@ def matrix_growth_ranking(spark: SparkSession, tables_dir: str,
     return compare.growth_ranking(lines, tickers, start, end)
 
 
+def portfolio_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``request_id, date, holdings, growth``: 1.0 spread equally over each request's tickers.
+
+    Answered from the stored return matrix.  The first row is shown as a preview.
+    """
+    root = new_work_dir(spark, "curated")
+    curate(spark, tables_dir, root)
+    lines, tickers = curated_matrix(spark, root)
+    requests = read_table(spark, tables_dir, "comparison_requests")
+    path = f"{root}/portfolios"
+    write_stage(compare.portfolio_growth(requests, lines, tickers), path)
+    result = read_stage(spark, path)
+    result.orderBy("request_id", "date").show(1)
+    return result
+
+
 def _ticker_list_sql(tickers: Sequence[str]) -> str:
     return ", ".join("(" + str(i) + ", '" + t.replace("'", "''") + "')" for i, t in enumerate(tickers))
 
@@ -195,7 +211,7 @@ rejects AS (
 REQUEST_REJECTS_SQL = f"""WITH {cumulative_returns_sql()}, {REQUEST_NAMES_CTE}
 SELECT request_id, reason FROM rejects WHERE reason IS NOT NULL"""
 
-COMPARE_REQUESTS_SQL = f"""WITH {cumulative_returns_sql()}, {REQUEST_NAMES_CTE},
+ANSWERED_REQUESTS_CTE = f"""{REQUEST_NAMES_CTE},
 ok AS (
   SELECT q.request_id, CAST(q.start_date AS DATE) AS s, CAST(q.end_date AS DATE) AS e
   FROM comparison_requests q JOIN rejects j ON j.request_id = q.request_id
@@ -207,9 +223,26 @@ wanted AS (
   SELECT DISTINCT n.request_id, t.ticker
   FROM names n JOIN (SELECT DISTINCT ticker FROM r) t ON lower(t.ticker) = n.name_key
   WHERE n.request_id IN (SELECT request_id FROM ok)
-)
+)"""
+
+COMPARE_REQUESTS_SQL = f"""WITH {cumulative_returns_sql()}, {ANSWERED_REQUESTS_CTE}
 SELECT days.request_id, days.date, w.ticker, cur.ctsr / nullif(b.ctsr, 0) AS growth
 FROM days JOIN d0 ON d0.request_id = days.request_id
 JOIN wanted w ON w.request_id = days.request_id
 LEFT JOIN r cur ON cur.ticker = w.ticker AND cur.date = days.date
 LEFT JOIN r b ON b.ticker = w.ticker AND b.date = d0.d0"""
+
+PORTFOLIO_GROWTH_SQL = f"""WITH {cumulative_returns_sql()}, {ANSWERED_REQUESTS_CTE},
+held AS (
+  SELECT w.request_id, w.ticker, r.ctsr AS base
+  FROM wanted w JOIN d0 ON d0.request_id = w.request_id
+  JOIN r ON r.ticker = w.ticker AND r.date = d0.d0
+  WHERE r.ctsr <> 0
+),
+cells AS (
+  SELECT days.request_id, days.date, held.ticker, held.base
+  FROM days JOIN held ON held.request_id = days.request_id
+)
+SELECT c.request_id, c.date, count(*) AS holdings, avg(r.ctsr / c.base) AS growth
+FROM cells c ASOF JOIN r ON r.ticker = c.ticker AND r.date <= c.date
+GROUP BY c.request_id, c.date"""

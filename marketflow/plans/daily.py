@@ -270,22 +270,29 @@ def returns_long(spark: SparkSession, tables_dir: str, as_of: str | dt.date = AS
 
 
 def stored_returns(spark: SparkSession, tables_dir: str, path: str,
-                   as_of: str | dt.date = AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Cleanse the bar lines, write the long returns table to ``path`` and read it back."""
-    long = returns_from_prices(_closes_stage(spark, tables_dir), as_of, days)
+                   as_of: str | dt.date = AS_OF, days: int = LOOKBACK_DAYS,
+                   until: str | dt.date | None = None) -> DataFrame:
+    """Cleanse the bar lines, write the long returns table to ``path`` and read it back.
+
+    Only bars dated up to ``until`` count, if it is given.
+    """
+    closes = _closes_stage(spark, tables_dir)
+    if until is not None:
+        closes = periods.history_period(closes, "max", until)
+    long = returns_from_prices(closes, as_of, days)
     write_stage(long, path, sort_within=["ticker", "date"])
     return read_stage(spark, path, schemas.RETURNS)
 
 
 def curate(spark: SparkSession, tables_dir: str, root: str, as_of: str | dt.date = AS_OF,
-           days: int = LOOKBACK_DAYS) -> None:
+           days: int = LOOKBACK_DAYS, until: str | dt.date | None = None) -> None:
     """Replace the curated tables below ``root``: the long returns and the matrix made from them.
 
     Both are entered in the ledger together once both are complete; until then,
     and if the run fails, readers keep the pair from the run before.
     """
     returns_path, matrix_path = (ledger.new_part(root, name) for name in (RETURNS, MATRIX))
-    long = stored_returns(spark, tables_dir, returns_path, as_of, days)
+    long = stored_returns(spark, tables_dir, returns_path, as_of, days, until)
     return_matrix_file.write_return_matrix(long, matrix_path)
     run = f"{as_of} {days}"
     ledger.commit(spark, root, [ledger.Entry(RETURNS, returns_path, run),

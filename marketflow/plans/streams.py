@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketflow.operators import messages, universe
 from marketflow.operators.points import PREDICTION, PRICE
 from marketflow.session import new_work_dir
+from marketflow.sources.minute_bars import read_bars
 from marketflow.sources.points import compact_points as merge_point_files
 from marketflow.sources.points import day_files, read_points
 from marketflow.sources.tables import read_table, read_table_stream
@@ -87,6 +88,13 @@ def watchlist_points_stream(spark: SparkSession, tables_dir: str,
     return read_points(spark, paths.root)
 
 
+def minute_bars_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roll the valid ticks up into one-minute bars per ticker; returns the stored bars."""
+    paths = TickPaths(new_work_dir(spark, "ticks"))
+    run_deployment(spark, tables_dir, paths, ("prices", "bars"))
+    return read_bars(spark, paths.root)
+
+
 def quotes_to_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish live quotes as ticks to the raw price topic; returns the topic's ticks.
 
@@ -110,3 +118,9 @@ SELECT CAST(ts AS DATE) AS day, count(*) FILTER (type = 'price') AS prices,
 FROM ({TICK_POINTS_SQL}) GROUP BY day
 """
 WATCHLIST_POINTS_STREAM_SQL = WATCHLIST_POINTS_SQL
+MINUTE_BARS_STREAM_SQL = f"""
+SELECT ticker, date_trunc('minute', ts) AS minute, arg_min(price, (ts, msg_offset)) AS open,
+       max(price) AS high, min(price) AS low, arg_max(price, (ts, msg_offset)) AS close,
+       count(*) AS ticks
+FROM ({DECODE_PRICE_MESSAGES_SQL}) GROUP BY ALL
+"""

@@ -74,4 +74,10 @@ TOPIC_PARTS = _struct(*[(f.name, f.dataType) for f in TOPIC_RECORDS.fields],
                       ("ts", TimestampType()), ("price", DoubleType()),
                       ("forecast", DoubleType()), ("edge", BooleanType()))
 
+# Partial minute bars: the first and last tick with their places, the extremes and the count.
+_BAR_END = _struct(("ts", TimestampType()), ("msg_offset", LongType()), ("price", DoubleType()))
+PARTIAL_BARS = _struct(("ticker", StringType()), ("minute", TimestampType()), ("first", _BAR_END),
+                       ("last", _BAR_END), ("high", DoubleType()), ("low", DoubleType()),
+                       ("ticks", LongType()))
+
 COMPARISON = _struct(("date", DateType()), ("ticker", StringType()), ("growth", DoubleType()))

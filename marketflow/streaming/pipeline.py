@@ -8,6 +8,7 @@
    batch -> next-price forecast -> prediction topic.
 3. ``store_points``: price and prediction topics, in one subscription -> tagged
    points -> point store, kept by day.
+4. ``roll_up_bars``: price topic -> one-minute bars per ticker, in their own store.
 
 Each stage has its own checkpoint, and what it writes counts once however often a
 batch is tried.  So stopping and restarting any stage at any point changes nothing.
@@ -24,10 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from marketflow.functions.forecast import next_price_from_window
 from marketflow.functions.ticks import MAX_PAYLOAD_BYTES, encode_tick
 from marketflow.operators.messages import decode_ticks
+from marketflow.operators.minute_bars import partial_bars
 from marketflow.operators.points import PREDICTION, PRICE, to_points
 from marketflow.operators.universe import restrict_to_watchlist
 from marketflow.schemas import TICKS
 from marketflow.sources import ledger
+from marketflow.sources.minute_bars import add_bars
 from marketflow.sources.points import write_points
 from marketflow.streaming.count_window import TICK_COLUMNS, last_n_prices
 from marketflow.streaming.topics import RECORDS_PER_STEP, follow, publish, read_range
@@ -102,6 +105,15 @@ def store_points(spark: SparkSession, paths: TickPaths,
     return follow(spark, paths.root, [PRICE, PREDICTION], paths.checkpoint("points"), store)
 
 
+def roll_up_bars(spark: SparkSession, paths: TickPaths) -> StreamingQuery:
+    """Add every price tick to the bar of its ticker and minute, however late it arrives."""
+    def roll_up(entry: ledger.Entry, source: str) -> None:
+        ticks = read_range(spark, entry).withColumnRenamed("key", "ticker").select(*TICK_COLUMNS)
+        add_bars(partial_bars(ticks), paths.root, source)
+
+    return follow(spark, paths.root, [PRICE], paths.checkpoint("bars"), roll_up)
+
+
 def run_tick_pipeline(spark: SparkSession, raw: DataFrame, paths: TickPaths, n: int = 3,
                       watchlist: DataFrame | None = None, precision: str = "second",
                       stages: tuple[str, ...] = ("prices", "forecasts", "points"),
@@ -119,6 +131,8 @@ def run_tick_pipeline(spark: SparkSession, raw: DataFrame, paths: TickPaths, n:
             query = publish_forecasts(spark, paths, n)
         elif stage == "points":
             query = store_points(spark, paths, precision)
+        elif stage == "bars":
+            query = roll_up_bars(spark, paths)
         else:
             raise ValueError(f"unknown stage {stage!r}")
         query.awaitTermination()

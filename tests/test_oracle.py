@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from marketflow.plans import compare, daily, minutes, streams, ticks, universe
+from marketflow.plans import compare, daily, history, minutes, streams, ticks, universe
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -29,6 +29,10 @@ CASES = [
     (compare.comparison_summary, compare.COMPARISON_SUMMARY_SQL),
     (compare.compare_requests, compare.COMPARE_REQUESTS_SQL),
     (compare.request_rejects, compare.REQUEST_REJECTS_SQL),
+    (compare.portfolio_growth, compare.PORTFOLIO_GROWTH_SQL),
+    (history.history_gaps, history.HISTORY_GAPS_SQL),
+    (history.deepest_falls, history.DEEPEST_FALLS_SQL),
+    (history.refresh_returns, history.REFRESH_RETURNS_SQL),
     (universe.tradable_symbols, universe.TRADABLE_SYMBOLS_SQL),
     (universe.symbols_with_history, universe.SYMBOLS_WITH_HISTORY_SQL),
     (universe.symbol_coverage, universe.SYMBOL_COVERAGE_SQL),
@@ -54,6 +58,7 @@ CASES = [
     (streams.forecast_stream, streams.FORECAST_STREAM_SQL),
     (streams.tick_points_stream, streams.TICK_POINTS_STREAM_SQL),
     (streams.watchlist_points_stream, streams.WATCHLIST_POINTS_STREAM_SQL),
+    (streams.minute_bars_stream, streams.MINUTE_BARS_STREAM_SQL),
 ]
 
 
@@ -71,6 +76,11 @@ def test_odd_tables_match_sql(spark, data_root):
                      (daily.export_return_matrix, daily.EXPORT_RETURN_MATRIX_SQL),
                      (compare.matrix_growth_ranking, compare.MATRIX_GROWTH_RANKING_SQL),
                      (compare.compare_requests, compare.COMPARE_REQUESTS_SQL),
+                     (compare.portfolio_growth, compare.PORTFOLIO_GROWTH_SQL),
+                     (history.history_gaps, history.HISTORY_GAPS_SQL),
+                     (history.deepest_falls, history.DEEPEST_FALLS_SQL),
+                     (history.refresh_returns, history.REFRESH_RETURNS_SQL),
+                     (streams.minute_bars_stream, streams.MINUTE_BARS_STREAM_SQL),
                      (ticks.message_rejects, ticks.MESSAGE_REJECTS_SQL),
                      (ticks.forecast_batch, ticks.FORECAST_BATCH_SQL),
                      (ticks.forecast_accuracy, ticks.FORECAST_ACCURACY_SQL)]:

@@ -12,9 +12,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from marketflow.operators import forecast, messages, points
+from marketflow.operators.minute_bars import partial_bars
 from marketflow.operators.points import PREDICTION, PRICE
-from marketflow.schemas import POINTS
+from marketflow.schemas import POINTS, TICKS
 from marketflow.sources import ledger
+from marketflow.sources.minute_bars import add_bars, read_bars
 from marketflow.sources.points import compact_points, day_files, read_points, write_points
 from marketflow.sources.tables import read_table, read_table_stream
 from marketflow.plans.streams import topic_ticks
@@ -86,6 +88,25 @@ def test_late_offsets_are_refused(spark):
         last_n_prices(late, held, 3).collect()
 
 
+def test_late_ticks_mend_stored_bars(spark, scratch):
+    """Ticks made up for the test arrive in four batches, some minutes late; one batch comes twice."""
+    start = dt.datetime(2026, 11, 2, 15)
+    ticks = [(i, start + dt.timedelta(seconds=(i * 37) % 200 // 10 * 10), "aA"[i % 2], float(i * i % 17))
+             for i in range(40)]
+    for most_parts in (1, 20):
+        root = f"{scratch}/{most_parts}"
+        for i in (0, 1, 2, 2, 3):
+            batch = spark.createDataFrame(ticks[i::4], TICKS)
+            add_bars(partial_bars(batch), root, f"batch {i}", most_parts)
+        want = []
+        for ticker, minute in {(t[2], t[1].replace(second=0)) for t in ticks}:
+            mine = sorted((t[1], t[0], t[3]) for t in ticks
+                          if (t[2], t[1].replace(second=0)) == (ticker, minute))
+            prices = [t[2] for t in mine]
+            want.append((ticker, minute, prices[0], max(prices), min(prices), prices[-1], len(mine)))
+        assert sorted(rows(read_bars(spark, root))) == sorted(want)
+
+
 def test_merged_days_keep_every_point(spark, scratch):
     """Points made up for the test: three days, each stored in many small parts."""
     root, start = f"{scratch}/store", dt.datetime(2026, 11, 2, 15)
