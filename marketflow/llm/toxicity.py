@@ -67,21 +67,26 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     No segment can be extended or cut to score more, and none overlap.  Each
     positive score starts a candidate; a candidate joins an earlier one when
     the text between them costs less than either brings.
+
+    Each candidate remembers the nearest earlier one that starts from a lower sum.  Later
+    ones follow these links past all that lies between, which keeps the scan linear.
     """
     sums = np.concatenate(([0.0], np.cumsum(scores)))
-    found: list[tuple[int, int, float, float]] = []  # start, stop, sum before, sum at the end
+    # Start, stop, sum before, sum at the end and place of the nearest lower candidate.
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         start, left, right = i, float(sums[i]), float(sums[i + 1])
-        while found:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= left:
-                j -= 1
-            if j < 0 or found[j][3] >= right:
+        lower = len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][2] >= left:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= right:
                 break
-            start, left = found[j][0], found[j][2]
-            del found[j:]
-        found.append((start, i + 1, left, right))
-    return [(a, b, right - left) for a, b, left, right in found]
+            start, _, left, _, link = found[lower]
+            del found[lower:]
+            lower = link
+        found.append((start, i + 1, left, right, lower))
+    return [(a, b, right - left) for a, b, left, right, _ in found]
 
 
 def _fold(doc_id: str) -> F.Column:

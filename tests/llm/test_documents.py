@@ -173,6 +173,33 @@ def test_maximal_segments():
     assert toxicity.maximal_segments(scores) == [(0, 1, 4), (2, 3, 3), (4, 11, 7)]
 
 
+def test_maximal_segments_split_the_text_at_its_best_segment():
+    """The best segment, then the best of what lies left and right of it, and so on."""
+    def best(scores, begin, end):
+        sums = np.concatenate(([0], np.cumsum(scores[begin:end])))
+        score, size, a, b = max((sums[b] - sums[a], a - b, -a, b) for a in range(len(sums))
+                                for b in range(a, len(sums)))
+        if score <= 0:
+            return []
+        a = -a
+        return [*best(scores, begin, begin + a), (begin + a, begin + b, score),
+                *best(scores, begin + b, end)]
+
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        # Powers of two with random signs: no two segments score the same.
+        scores = rng.permutation(2.0 ** np.arange(12)) * rng.choice([-1, 1], 12)
+        assert toxicity.maximal_segments(scores) == best(scores, 0, 12)
+
+
+def test_maximal_segments_follow_few_links():
+    """Alternating scores, which leave a candidate for every second word."""
+    for scores in (np.tile([1.0, -2.0], 400_000), np.tile([2.0, -1.0], 400_000),
+                   np.tile([1.0, -1.0], 400_000)):
+        segments = toxicity.maximal_segments(scores)
+        assert sum(s for *_, s in segments) >= 400_000
+
+
 def test_toxicity_on_held_out_documents(spark, data_root, odd_docs, odd_rows):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
