@@ -4,7 +4,8 @@ Every position of a text starts a suffix, here a sequence of words.  Suffixes th
 begin alike would share a path in a suffix tree.  No tree is built: repeats of a given
 length are suffixes with equal 64-bit codes of that many words.  They are compared in
 groups by first words: a rare first word is a group's whole prefix, a frequent one is
-extended by the next words.
+extended by the next words, and by all the words of a suffix where three still don't
+make a group small enough.
 
 Tasks send each distinct suffix of their documents once, packed into a few binary
 rows for each group, which keeps frequent passages and the number of rows small.
@@ -24,7 +25,7 @@ from marketflow.sources.tables import read_table
 
 # Suffixes in one group, and UTF-8 bytes of text that a task handles at once.
 GROUP_SUFFIXES = 3_000_000
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 16 << 20
 # Bits of a suffix's place in the tree that its first, second and third word decide.
 PREFIX_BITS = (8, 5, 3)
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -98,7 +99,7 @@ def _suffixes(texts: list[str | None], depth: int) -> tuple[np.ndarray, np.ndarr
 
 
 def group_table(docs: DataFrame, depth: int, group_suffixes: int = GROUP_SUFFIXES) -> np.ndarray:
-    """The group of every place in the tree, cut so that groups hold about equally many suffixes.
+    """The first and the last group of every place in the tree, so that groups are about equal.
 
     Counts all suffixes; the driver receives one number for each place.
     """
@@ -115,15 +116,20 @@ def group_table(docs: DataFrame, depth: int, group_suffixes: int = GROUP_SUFFIXE
             .groupBy("place").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros(places, np.int64)
     counts[rows["place"]] = rows["n"]
-    return ((np.cumsum(counts) - counts) // group_suffixes).astype(np.int32)
+    ends = np.cumsum(counts)
+    return np.stack([(ends - counts) // group_suffixes,
+                     np.maximum(ends - 1, 0) // group_suffixes]).astype(np.int32)
+
+
+def spread(table: np.ndarray, place: np.ndarray, paths: np.ndarray) -> np.ndarray:
+    """The group of each suffix; those of a place with several groups go by their whole path."""
+    first, last = table[0][place], np.maximum(table[1], table[0])[place]
+    return first + (paths % (last - first + 1).astype(np.uint64)).astype(np.int32)
 
 
 def repeated_paths(docs: DataFrame, depth: int,
                    group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
-    """Path codes of each document that an earlier document has too: ``doc_id, paths``.
-
-    One row for each document and group with such paths.
-    """
+    """Path codes of each document that an earlier document has too: ``doc_id, path``."""
     table = docs.sparkSession.sparkContext.broadcast(group_table(docs, depth, group_suffixes))
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,13 +137,14 @@ def repeated_paths(docs: DataFrame, depth: int,
             doc, place, paths = _suffixes(texts, depth)
             # Rows with one doc_id are one document; they adjoin, and its first row stands for all.
             doc = np.searchsorted(ids, ids)[doc]
-            group = table.value[place]
+            group = spread(table.value, place, paths)
             order = np.lexsort((doc, paths))
             doc, group, paths = doc[order], group[order], paths[order]
             # One row for each path and document, then only the path's first document here
-            # has to meet the other tasks'; the rest are repeats already.
+            # has to meet the other tasks'; the rest are repeats already and go to any group.
             same = np.concatenate(([False], paths[1:] == paths[:-1])) if len(paths) else paths > 0
             again = same & np.concatenate(([False], doc[1:] == doc[:-1])) if len(doc) else same
+            group[same] = paths[same] % np.uint64(table.value.max() + 1)
             for seen, pick in ((False, ~same), (True, same & ~again)):
                 order = np.lexsort((doc[pick], group[pick]))
                 d, g, p = (x[pick][order] for x in (doc, group, paths))
@@ -167,15 +174,11 @@ def repeated_paths(docs: DataFrame, depth: int,
         later &= doc[order] != doc[order][start]
         flagged = np.concatenate([order[later], np.flatnonzero(seen)])
         flagged = flagged[np.argsort(doc[flagged], kind="stable")]
-        names, starts = np.unique(doc[flagged], return_index=True)
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.append(starts, len(flagged)), pa.int32()),
-            pa.array(paths[flagged].view(np.int64)))
-        return pa.table({"doc_id": pa.array(names, pa.int64()), "paths": lists})
+        return pa.table({"doc_id": doc[flagged], "path": paths[flagged].view(np.int64)})
 
     rows = docs.select("doc_id", "text").mapInArrow(
         sent, "group int, seen boolean, ids binary, counts binary, paths binary")
-    return rows.groupBy("group").applyInArrow(met, "doc_id long, paths array<long>")
+    return rows.groupBy("group").applyInArrow(met, "doc_id long, path long")
 
 
 def without_repeats(docs: DataFrame, depth: int = 20,
@@ -191,7 +194,7 @@ def without_repeats(docs: DataFrame, depth: int = 20,
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     missing = F.lit(int(np.iinfo(np.int64).min))
     found = (repeated_paths(docs, depth, group_suffixes).groupBy("doc_id")
-             .agg(F.flatten(F.collect_list("paths")).alias("paths"))
+             .agg(F.collect_list("path").alias("paths"))
              .withColumnRenamed("doc_id", "_id"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
