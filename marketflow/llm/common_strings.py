@@ -4,7 +4,8 @@ A window is a string of ``length`` bytes.  Its anchor is the 64-byte string in i
 smallest hash, so equal windows have equal anchors wherever they stand.  Neighbouring
 windows with one anchor form a segment.  Segments whose anchor occurs once hold no
 repeat and equal segments are repeats as a whole; only different segments around one anchor
-need their text compared.  Those are gathered in blocks of bounded size, and in each block
+need their text compared.  Those are gathered in blocks of bounded size and cut to the
+part whose window codes occur again, as equal strings have equal codes.  In each block
 backward extension on the Burrows-Wheeler transform finds the common prefixes of
 neighbouring suffixes in increasing order of their length, up to ``length``.
 """
@@ -29,12 +30,17 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 
 
+def byte_codes(text: bytes) -> np.ndarray:
+    """A code for each byte, from which those of longer strings are put together."""
+    codes = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * _SPREAD
+    return codes ^ (codes >> np.uint64(31))
+
+
 def segments(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """First and last window, anchor code and content code of each segment, and all window codes."""
     if len(text) < length:
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
-    codes = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * _SPREAD
-    codes ^= codes >> np.uint64(31)
+    codes = byte_codes(text)
     windows, anchors = path_codes(codes, length), path_codes(codes, ANCHOR_BYTES)
     # The smallest hash of all strings in a window; of equal ones, the first.
     least = (anchors & _HIGH) | np.arange(len(anchors), dtype=np.uint64)
@@ -50,6 +56,23 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     return first, last, anchors[place[first]].view(np.int64), content.view(np.int64), windows
 
 
+def suspects(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces with a string whose code occurs again, and the first and last start of such strings.
+
+    Every string of ``length`` bytes that occurs again in the pieces lies between the two.
+    """
+    edges = np.cumsum([0] + [len(x) + 1 for x in pieces])
+    codes = path_codes(byte_codes(b"".join(x + b"\0" for x in pieces)), length)
+    piece = np.repeat(np.arange(len(pieces)), np.diff(edges))[:len(codes)]
+    at = np.flatnonzero(np.arange(len(codes)) + length < edges[piece + 1])
+    order = np.argsort(codes[at])
+    same = codes[at[order[1:]]] == codes[at[order[:-1]]]
+    at = np.unique(at[np.concatenate((order[1:][same], order[:-1][same]))])
+    used, first = np.unique(piece[at], return_index=True)
+    last = np.append(first[1:], len(at))[:len(first)] - 1
+    return used, at[first] - edges[used], at[last] - edges[used]
+
+
 def repeated_starts(pieces: list[bytes], length: int) -> np.ndarray:
     """Starts in the joined pieces, each with one separator after it, of strings that occur again."""
     text = np.concatenate([np.append(np.frombuffer(x, np.uint8).astype(np.int64) + 1, 0)
@@ -147,8 +170,11 @@ def repeated_windows(docs: DataFrame, length: int, block_segments: int) -> DataF
         # Rows that share a doc_id may lend one segment twice.
         kept = {c: p for c, p in zip(table["content"].to_pylist(), table["piece"].to_pylist())}
         contents, strings = list(kept), list(kept.values())
+        used, low, high = suspects(strings, length)
+        contents = [contents[i] for i in used]
+        strings = [strings[i][a:b + length] for i, a, b in zip(used, low, high)]
         edges = np.cumsum([0] + [len(x) + 1 for x in strings])
-        hits = repeated_starts(strings, length)
+        hits = repeated_starts(strings, length) if strings else np.zeros(0, np.int64)
         piece = np.searchsorted(edges, hits, "right") - 1
         inside = hits + length < edges[piece + 1]
         hits, piece = hits[inside], piece[inside]
@@ -157,7 +183,7 @@ def repeated_windows(docs: DataFrame, length: int, block_segments: int) -> DataF
             "content": pa.array([contents[i] for i in used], pa.int64()),
             "offsets": pa.ListArray.from_arrays(
                 pa.array(np.append(starts, len(hits)), pa.int32()),
-                pa.array((hits - edges[piece]).astype(np.int32)))})
+                pa.array((hits - edges[piece] + low[piece]).astype(np.int32)))})
 
     near = texts.where("piece is not null").groupBy("block").applyInArrow(
         compared, "content long, offsets array<int>")

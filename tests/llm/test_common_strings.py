@@ -4,7 +4,8 @@ from collections import Counter
 
 import pytest
 
-from marketflow.llm.common_strings import repeated_starts, without_common_strings
+from marketflow.llm.common_strings import (repeated_starts, suspects,
+                                            without_common_strings)
 
 
 def brute_force(texts, length):
@@ -27,6 +28,12 @@ def test_interval_expansion_finds_repeats():
     assert again.tolist() == [i for i in range(len(joined) - 5) if counts[joined[i:i + 6]] > 1]
 
 
+def test_suspects_hold_all_repeats():
+    pieces = [b"abcdefgh", b"xxcdefyyyydefg", b"abc", b"nothing", b"zzzzzzz"]
+    assert [x.tolist() for x in suspects(pieces, 4)] == [[0, 1, 4], [2, 2, 0], [3, 10, 3]]
+    assert [x.tolist() for x in suspects([b"abcd", b"ab"], 4)] == [[], [], []]
+
+
 # With one segment to a block every anchor is crowded; with many none is.
 @pytest.mark.parametrize("block_segments", [1, 3, 4000])
 def test_matches_brute_force(spark, tables, block_segments):
