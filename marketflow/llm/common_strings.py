@@ -125,10 +125,12 @@ def repeated_windows(docs: DataFrame, length: int, block_segments: int) -> DataF
     """
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
-                _, _, anchor, content, _ = segments(text.as_py(), length)
-                yield pa.record_batch({"doc": np.full(len(anchor), doc), "anchor": anchor,
-                                       "content": content})
+            found = [segments(text.as_py(), length)[2:4] for text in batch["text"]]
+            if found:
+                anchors, contents = zip(*found)
+                yield pa.record_batch({
+                    "doc": np.repeat(batch["doc"].to_numpy(), [len(x) for x in anchors]),
+                    "anchor": np.concatenate(anchors), "content": np.concatenate(contents)})
 
     found = store(docs.mapInArrow(listed, "doc long, anchor long, content long"), "segments")
     again = (found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"),
