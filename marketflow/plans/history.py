@@ -1,4 +1,4 @@
-"""Jobs on the quality and risk of the bar history: gaps, deepest falls and refreshed returns.
+"""Jobs on the quality and risk of the bar history: gaps, falls, look-alikes, refreshed returns.
 
 Each SQL constant states, for DuckDB over the input tables, what the job beside it returns.
 """
@@ -9,11 +9,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators import cleanse, history
+from marketflow.operators import cleanse, history, periods, returns, similarity
 from marketflow.plans.daily import (ADJUSTED_CUMULATIVE_RETURNS_SQL, AS_OF, CLEAN_LINES_CTE,
                                     LOOKBACK_DAYS, adjusted_cumulative_returns, bar_lines,
                                     cumulative_returns_sql, curate, curated_returns)
 from marketflow.session import new_work_dir
+from marketflow.sources.stages import read_stage, write_stage
 
 LAST_RUN = "2026-11-30"
 
@@ -58,6 +59,39 @@ FROM lows l JOIN v ON v.ticker = l.ticker GROUP BY l.ticker, l.fall
 """
 
 
+def similar_movers(spark: SparkSession, tables_dir: str, as_of: str | dt.date = AS_OF,
+                   days: int = 365, k: int = 5, min_dates: int = 60) -> DataFrame:
+    """The tickers whose daily gains moved most like each ticker's own over the last year.
+
+    They serve to replace a holding, or to see that two holdings are one bet.  A ticker's first
+    day has no gain.
+    """
+    clean = cleanse.clean_prices(bar_lines(spark, tables_dir), "adj_close")
+    daily = returns.latest_line_per_day(periods.lookback(clean, as_of, days), "adj_close")
+    gains = (returns.daily_gains(daily, "adj_close").where("prev_close IS NOT NULL AND gain IS NOT NULL")
+             .select("ticker", "date", "gain"))
+    path = new_work_dir(spark, "gains")
+    write_stage(gains, path)
+    return similarity.similar_movers(read_stage(spark, path, gains.schema), k, min_dates)
+
+
+SIMILAR_MOVERS_SQL = f"""
+WITH {cumulative_returns_sql('adj_close', days=365)},
+moves AS (
+  SELECT ticker, date, gain FROM gains
+  QUALIFY gain IS NOT NULL AND row_number() OVER (PARTITION BY ticker ORDER BY date) > 1
+),
+pairs AS (
+  SELECT a.ticker, b.ticker AS peer, corr(a.gain, b.gain) AS correlation, count(*) AS dates
+  FROM moves a JOIN moves b ON a.date = b.date AND a.ticker <> b.ticker
+  GROUP BY ALL
+  HAVING count(*) >= 60 AND max(a.gain) - min(a.gain) > 1e-9 AND max(b.gain) - min(b.gain) > 1e-9
+)
+SELECT *, rank() OVER (PARTITION BY ticker ORDER BY round(correlation, 6) DESC) AS rank
+FROM pairs QUALIFY rank <= 5
+"""
+
+
 def refresh_returns(spark: SparkSession, tables_dir: str, last_run: str | dt.date = LAST_RUN,
                     as_of: str | dt.date = AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Bring the curated tables from the last run to the next and list every row that changes.

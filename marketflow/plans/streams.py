@@ -20,8 +20,9 @@ from marketflow.sources.points import day_files, read_points
 from marketflow.sources.tables import read_table, read_table_stream
 from marketflow.sources.topics import read_topic, write_topic_stream
 from marketflow.plans.ticks import (DECODE_PRICE_MESSAGES_SQL, FORECAST_BATCH_SQL,
-                                    TICK_POINTS_SQL, WATCHLIST_POINTS_SQL)
+                                    MESSAGE_CHECKS_CTE, TICK_POINTS_SQL, WATCHLIST_POINTS_SQL)
 from marketflow.streaming import topics
+from marketflow.streaming.backtest import read_scores
 from marketflow.streaming.pipeline import TickPaths, as_topic_records, run_tick_pipeline
 
 WINDOW_SIZE = 3
@@ -95,6 +96,17 @@ def minute_bars_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bars(spark, paths.root)
 
 
+def forecast_backtest_stream(spark: SparkSession, tables_dir: str,
+                             n: int = WINDOW_SIZE) -> DataFrame:
+    """Judge the forecasts by the prices that followed; returns each ticker's totals.
+
+    ``growth`` is what 1.0 becomes when it is in the stock only after forecasts of a rise.
+    """
+    paths = TickPaths(new_work_dir(spark, "ticks"))
+    run_deployment(spark, tables_dir, paths, ("prices", "forecasts", "backtest"), n)
+    return read_scores(spark, paths.root)
+
+
 def quotes_to_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish live quotes as ticks to the raw price topic; returns the topic's ticks.
 
@@ -124,3 +136,19 @@ SELECT ticker, date_trunc('minute', ts) AS minute, arg_min(price, (ts, msg_offse
        count(*) AS ticks
 FROM ({DECODE_PRICE_MESSAGES_SQL}) GROUP BY ALL
 """
+FORECAST_BACKTEST_STREAM_SQL = f"""
+WITH {MESSAGE_CHECKS_CTE},
+judged AS (
+  SELECT ticker, price AS now, next_price AS next, 3 * price - 3 * p1 + p2 AS forecast
+  FROM windows WHERE p2 IS NOT NULL AND next_price IS NOT NULL
+),
+sides AS (
+  SELECT *, CASE WHEN abs(forecast - now) < 1e-6 THEN 0 ELSE sign(forecast - now) END AS said,
+         CASE WHEN abs(next - now) < 1e-6 THEN 0 ELSE sign(next - now) END AS came
+  FROM judged
+)
+SELECT ticker, count(*) AS forecasts, count(*) FILTER (said > 0) AS rises,
+       count(*) FILTER (said = came) AS hits,
+       coalesce(product(next / now) FILTER (said > 0 AND now <> 0), 1.0) AS growth
+FROM sides GROUP BY ticker
+"""

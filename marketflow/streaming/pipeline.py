@@ -9,6 +9,8 @@
 3. ``store_points``: price and prediction topics, in one subscription -> tagged
    points -> point store, kept by day.
 4. ``roll_up_bars``: price topic -> one-minute bars per ticker, in their own store.
+5. ``judge_forecasts``: price and prediction topics, in one subscription -> what acting
+   on the forecasts would have brought, per ticker.
 
 Each stage has its own checkpoint, and what it writes counts once however often a
 batch is tried.  So stopping and restarting any stage at any point changes nothing.
@@ -32,6 +34,7 @@ from marketflow.schemas import TICKS
 from marketflow.sources import ledger
 from marketflow.sources.minute_bars import add_bars
 from marketflow.sources.points import write_points
+from marketflow.streaming.backtest import add_forecasts, add_prices
 from marketflow.streaming.count_window import TICK_COLUMNS, last_n_prices
 from marketflow.streaming.topics import RECORDS_PER_STEP, follow, publish, read_range
 
@@ -114,6 +117,18 @@ def roll_up_bars(spark: SparkSession, paths: TickPaths) -> StreamingQuery:
     return follow(spark, paths.root, [PRICE], paths.checkpoint("bars"), roll_up)
 
 
+def judge_forecasts(spark: SparkSession, paths: TickPaths) -> StreamingQuery:
+    """Compare every forecast with the price that came next, as soon as both are known."""
+    def judge(entry: ledger.Entry, source: str) -> None:
+        records = read_range(spark, entry).withColumnRenamed("key", "ticker")
+        if entry.name == PRICE:
+            add_prices(records, paths.root, source)
+        else:
+            add_forecasts(records.where("forecast IS NOT NULL"), paths.root, source)
+
+    return follow(spark, paths.root, [PRICE, PREDICTION], paths.checkpoint("backtest"), judge)
+
+
 def run_tick_pipeline(spark: SparkSession, raw: DataFrame, paths: TickPaths, n: int = 3,
                       watchlist: DataFrame | None = None, precision: str = "second",
                       stages: tuple[str, ...] = ("prices", "forecasts", "points"),
@@ -133,6 +148,8 @@ def run_tick_pipeline(spark: SparkSession, raw: DataFrame, paths: TickPaths, n:
             query = store_points(spark, paths, precision)
         elif stage == "bars":
             query = roll_up_bars(spark, paths)
+        elif stage == "backtest":
+            query = judge_forecasts(spark, paths)
         else:
             raise ValueError(f"unknown stage {stage!r}")
         query.awaitTermination()

@@ -33,6 +33,7 @@ CASES = [
     (history.history_gaps, history.HISTORY_GAPS_SQL),
     (history.deepest_falls, history.DEEPEST_FALLS_SQL),
     (history.refresh_returns, history.REFRESH_RETURNS_SQL),
+    (history.similar_movers, history.SIMILAR_MOVERS_SQL),
     (universe.tradable_symbols, universe.TRADABLE_SYMBOLS_SQL),
     (universe.symbols_with_history, universe.SYMBOLS_WITH_HISTORY_SQL),
     (universe.symbol_coverage, universe.SYMBOL_COVERAGE_SQL),
@@ -59,6 +60,7 @@ CASES = [
     (streams.tick_points_stream, streams.TICK_POINTS_STREAM_SQL),
     (streams.watchlist_points_stream, streams.WATCHLIST_POINTS_STREAM_SQL),
     (streams.minute_bars_stream, streams.MINUTE_BARS_STREAM_SQL),
+    (streams.forecast_backtest_stream, streams.FORECAST_BACKTEST_STREAM_SQL),
 ]
 
 
@@ -80,7 +82,9 @@ def test_odd_tables_match_sql(spark, data_root):
                      (history.history_gaps, history.HISTORY_GAPS_SQL),
                      (history.deepest_falls, history.DEEPEST_FALLS_SQL),
                      (history.refresh_returns, history.REFRESH_RETURNS_SQL),
+                     (history.similar_movers, history.SIMILAR_MOVERS_SQL),
                      (streams.minute_bars_stream, streams.MINUTE_BARS_STREAM_SQL),
+                     (streams.forecast_backtest_stream, streams.FORECAST_BACKTEST_STREAM_SQL),
                      (ticks.message_rejects, ticks.MESSAGE_REJECTS_SQL),
                      (ticks.forecast_batch, ticks.FORECAST_BATCH_SQL),
                      (ticks.forecast_accuracy, ticks.FORECAST_ACCURACY_SQL)]:

@@ -19,10 +19,12 @@ from marketflow.sources import ledger
 from marketflow.sources.minute_bars import add_bars, read_bars
 from marketflow.sources.points import compact_points, day_files, read_points, write_points
 from marketflow.sources.tables import read_table, read_table_stream
-from marketflow.plans.streams import topic_ticks
+from marketflow.plans.streams import FORECAST_BACKTEST_STREAM_SQL, topic_ticks
+from marketflow.streaming.backtest import read_scores
 from marketflow.streaming.count_window import last_n_prices
-from marketflow.streaming.pipeline import TickPaths, publish_forecasts, run_tick_pipeline
-from tests.conftest import rows
+from marketflow.streaming.pipeline import (TickPaths, judge_forecasts, publish_forecasts,
+                                           run_tick_pipeline)
+from tests.conftest import assert_same_rows, rows
 
 
 def land_part(table, folder: str, part: int) -> None:
@@ -80,6 +82,21 @@ def test_small_steps_give_the_same_forecasts(spark, tables, scratch):
         sorted(rows(forecast.forecast_batch(ticks, 4)))
 
 
+def test_backtest_goes_on_after_a_stop(spark, tables, scratch):
+    """In small steps, with forecasts that wait for a later price, and with steps run again."""
+    raw = pq.read_table(os.path.join(tables, "price_messages.parquet")).sort_by("msg_offset")
+    topic_dir, half = os.path.join(scratch, "raw"), raw.num_rows // 2
+    os.makedirs(topic_dir)
+    paths = TickPaths(os.path.join(scratch, "deploy"))
+    for part, messages_part in enumerate((raw.slice(0, half), raw.slice(half))):
+        land_part(messages_part, topic_dir, part)
+        run_tick_pipeline(spark, read_table_stream(spark, topic_dir, "price_messages"), paths, 3,
+                          stages=("prices", "forecasts", "backtest"),
+                          records_per_step=math.ceil(half / 2))
+    judge_forecasts(spark, TickPathsElsewhere(paths.root)).awaitTermination()
+    assert_same_rows(read_scores(spark, paths.root), tables, FORECAST_BACKTEST_STREAM_SQL)
+
+
 def test_late_offsets_are_refused(spark):
     tick = "msg_offset long, ts timestamp, ticker string, price double"
     held = spark.createDataFrame([(7, None, "A", 1.0), (8, None, "A", 2.0)], tick)
