@@ -115,30 +115,46 @@ class Postings:
         doc = np.searchsorted(self.doc_ends, found, "right")
         return found[found + len(counts) <= self.doc_ends[np.minimum(doc, len(self.doc_ends) - 1)]]
 
-    def near(self, starts: np.ndarray, counts: np.ndarray, slop: int) -> np.ndarray:
-        """Positions of the rarest term that have all others within ``slop`` words, in any order."""
-        order = np.argsort(counts, kind="stable").tolist()
-        found = self.positions[starts[order[0]]:starts[order[0]] + counts[order[0]]].astype(np.int64)
+    def near(self, starts: np.ndarray, counts: np.ndarray, span: int) -> np.ndarray:
+        """Where a stretch of ``span`` words of one document holds all given terms, in any order.
+
+        Such a stretch lies around an occurrence of the rarest term, so the search starts there.
+        """
+        terms = [self.positions[starts[k]:starts[k] + counts[k]].astype(np.int64)
+                 for k in np.argsort(counts, kind="stable").tolist()]
+        found = terms[0]
         doc = np.searchsorted(self.doc_ends, found, "right")
-        low = np.maximum(np.where(doc > 0, self.doc_ends[doc - 1], 0), found - slop)
-        high = np.minimum(self.doc_ends[doc] - 1, found + slop)
-        for k in order[1:]:
-            places = self.positions[starts[k]:starts[k] + counts[k]]
+        low = np.maximum(np.where(doc > 0, self.doc_ends[doc - 1], 0), found - span + 1)
+        high = np.minimum(self.doc_ends[doc], found + span)
+        for places in terms[1:]:
             at = np.searchsorted(places, low)
-            keep = (at < len(places)) & (places[np.minimum(at, len(places) - 1)] <= high)
+            keep = places[np.minimum(at, len(places) - 1)] < high
+            keep &= at < len(places)
             found, low, high = found[keep], low[keep], high[keep]
-        return found
+            if not len(found):
+                return found
+        # All terms are close to these; now see which of them share a stretch.
+        stretches = []
+        for a, b in zip(low.tolist(), high.tolist()):
+            close = [x[np.searchsorted(x, a):np.searchsorted(x, b)] for x in terms]
+            first = np.unique(np.concatenate(close))
+            last = np.max([np.append(x, b + span)[np.searchsorted(x, first)] for x in close], axis=0)
+            stretches.append(first[last < np.minimum(first + span, b)])
+        return np.unique(np.concatenate(stretches))
 
 
 def _search(index: DataFrame, items: pd.DataFrame,
             lookup: Callable[[Postings, np.ndarray, np.ndarray], np.ndarray],
-            window: int | None, before: int, after: int) -> DataFrame:
-    """Look up the windows of some items in all blocks; one row per hit document and item."""
+            window: int, span: int | None = None) -> DataFrame:
+    """Look up the windows of some items in all blocks; one row per hit document and item.
+
+    A match covers ``span`` words from its place on, or as many as the window has.
+    """
     codes, ends = word_codes(items["text"].tolist())
     starts = np.concatenate(([0], ends[:-1])).astype(np.int64)
     windows: dict[bytes, tuple[int, int, set[int]]] = {}
     for item, (a, b) in enumerate(zip(starts.tolist(), ends.tolist())):
-        width = min(window or b - a, b - a)
+        width = min(window, b - a)
         for at in range(a, b - width + 1) if width else ():
             windows.setdefault(codes[at:at + width].tobytes(), (at, width, set()))[2].add(item)
     sought = list(windows.values())
@@ -161,16 +177,15 @@ def _search(index: DataFrame, items: pd.DataFrame,
                     docs = np.searchsorted(postings.doc_ends, places, "right")
                     for doc, place in zip(docs.tolist(), places.tolist()):
                         low = int(postings.doc_ends[doc - 1]) if doc else 0
-                        span = {"start": max(place - before, low) - low,
-                                "stop": min(place + (after or width), int(postings.doc_ends[doc]))
-                                - low}
+                        stop = min(place + (span or width), int(postings.doc_ends[doc]))
+                        match = {"start": place - low, "stop": stop - low}
                         for item in owners:
                             spans = hits.setdefault((doc, item), [])
-                            if spans and spans[-1]["stop"] == span["stop"] - 1 \
-                                    and spans[-1]["start"] <= span["start"]:
-                                spans[-1]["stop"] = span["stop"]
+                            if spans and spans[-1]["stop"] == match["stop"] - 1 \
+                                    and spans[-1]["start"] <= match["start"]:
+                                spans[-1]["stop"] = match["stop"]
                             else:
-                                spans.append(span)
+                                spans.append(match)
                 keys = list(hits)
                 yield pa.record_batch({
                     "block": pa.array([row["block"]] * len(keys), pa.string()),
@@ -205,23 +220,29 @@ def phrase_matches(index: DataFrame, benchmark: DataFrame, window: int = 10,
     null text matches nothing.
     """
     return _in_groups(benchmark, group_bytes, lambda items: _search(
-        index, items, Postings.phrase, window, 0, 0))
+        index, items, Postings.phrase, window))
 
 
-def proximity_matches(index: DataFrame, benchmark: DataFrame, slop: int = 20,
+def proximity_matches(index: DataFrame, benchmark: DataFrame, window: int = 10, span: int = 20,
                       group_bytes: int = GROUP_BYTES) -> DataFrame:
-    """Places where all words of an item stand within ``slop`` words of its rarest one."""
+    """Stretches of ``span`` words that hold all of ``window`` consecutive words of an item.
+
+    The words may stand in any order with others between them, so these also find passages
+    that were reordered or padded; a word that the window repeats is needed once.  Rows are
+    as in :func:`phrase_matches`, whose matches are all found here too.
+    """
     def near(postings: Postings, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return postings.near(starts, counts, slop)
+        return postings.near(starts, counts, span)
 
     return _in_groups(benchmark, group_bytes, lambda items: _search(
-        index, items, near, None, slop, slop + 1))
+        index, items, near, window, span))
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
+                  span: int | None = None) -> DataFrame:
     """Per document: its words, the words inside matches, and the items matched.
 
-    Null and empty texts have no words and are clean.  An item without
+    With a ``span``, ``near_items`` counts the items with a proximity match too.  Null and empty texts have no words and are clean.  An item without
     item_id counts as a match but has no name to list.
     """
     index = store(build_index(docs), "postings")
@@ -240,15 +261,25 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
              .select("block", "ordinal", "doc_id",
                      (F.get(end, F.col("ordinal"))
                       - F.coalesce(F.get(end, F.col("ordinal") - 1), F.lit(0))).alias("n_words")))
-    return (every.join(hit, ["block", "ordinal"], "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+    found = every.join(hit, ["block", "ordinal"], "left")
+    more = []
+    if span is not None:
+        near = proximity_matches(index, benchmark, window, span).groupBy("block", "ordinal").agg(
+            F.count_distinct("item_id").alias("near_items"))
+        found = found.join(near, ["block", "ordinal"], "left")
+        more = [F.coalesce("near_items", F.lit(0)).cast("long").alias("near_items")]
+    return found.select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"), *more)
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which documents repeat ten or more consecutive words of a benchmark item."""
+    """Which documents repeat ten or more consecutive words of a benchmark item.
+
+    ``n_near`` counts the items of which ten such words stand within twenty, in any order.
+    """
     found = contamination(read_table(spark, tables_dir, "documents"),
-                          read_table(spark, tables_dir, "benchmark"))
+                          read_table(spark, tables_dir, "benchmark"), span=20)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-                        (F.col("n_hit") > 0).alias("contaminated"))
+                        (F.col("n_hit") > 0).alias("contaminated"), F.col("near_items").alias("n_near"))
