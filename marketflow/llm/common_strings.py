@@ -133,8 +133,10 @@ def repeated_windows(docs: DataFrame, length: int, block_segments: int) -> DataF
                     "anchor": np.concatenate(anchors), "content": np.concatenate(contents)})
 
     found = store(docs.mapInArrow(listed, "doc long, anchor long, content long"), "segments")
-    again = (found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"),
-                                         F.max("content").alias("high")).where("n > 1"))
+    # Stored, so that the join can split an anchor that very many segments share.
+    again = store(found.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
+        .where("n > 1"), "segments")
     met = store(found.join(again, "anchor").select(
         "doc", "anchor", "content", (F.col("low") != F.col("high")).alias("mixed")), "segments")
     # One document of each different segment lends its text.
