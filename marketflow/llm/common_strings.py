@@ -40,8 +40,12 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """First and last window, anchor code and content code of each segment, and all window codes."""
     if len(text) < length:
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
-    codes = byte_codes(text)
-    windows, anchors = path_codes(codes, length), path_codes(codes, ANCHOR_BYTES)
+    anchors = path_codes(byte_codes(text), ANCHOR_BYTES)
+    # A window's code comes from those of the strings of anchor length that cover it.
+    count = len(text) - length + 1
+    windows = anchors[:count]
+    for at in (*range(ANCHOR_BYTES, length - ANCHOR_BYTES, ANCHOR_BYTES), length - ANCHOR_BYTES):
+        windows = (windows ^ (windows >> np.uint64(29))) * _SPREAD + anchors[at:at + count]
     # The smallest hash of all strings in a window; of equal ones, the first.
     least = (anchors & _HIGH) | np.arange(len(anchors), dtype=np.uint64)
     span, width = length - ANCHOR_BYTES + 1, 1
