@@ -19,6 +19,8 @@ from marketflow.sources import ledger
 
 POINTS = "points"
 POINTS_PER_FILE = 1_000_000
+# Points that one job merges, but for a single larger day.
+POINTS_PER_RUN = 200_000_000
 
 
 def _day(entry: ledger.Entry) -> str:
@@ -56,28 +58,43 @@ def read_points(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.POINTS).parquet(*paths)
 
 
-def compact_points(spark: SparkSession, root: str, per_file: int = POINTS_PER_FILE) -> None:
+def compact_points(spark: SparkSession, root: str, per_file: int = POINTS_PER_FILE,
+                   per_run: int = POINTS_PER_RUN) -> None:
     """Merge the parts of each finished day into one with a file per started ``per_file`` points.
 
-    A day is finished once the store has a later one.  The merged part and the end of
-    the old ones are entered together, so every reader sees each point once, and a run
-    that stops midway changes nothing.  Parts that come later are merged next time.
+    A day is finished once the store has a later one.  Days are merged together until they
+    hold ``per_run`` points, so a long history takes few jobs and its old and new files
+    never lie side by side as a whole.  The merged parts and the end of the old ones are
+    entered together, so every reader sees each point once, and a run that stops midway
+    changes nothing.  Parts that come later are merged next time.
     The old folders stay for readers that still use them, unless this session made them.
     """
     days: dict[str, list[ledger.Entry]] = {}
     for entry in ledger.parts(ledger.entries(spark, root), POINTS):
         days.setdefault(_day(entry), []).append(entry)
+    runs, size = [], per_run
     for day in sorted(days)[:-1]:
         old = days[day]
         if len(old) == 1 and old[0].source == "merged":
             continue
-        rows = sum(e.rows for e in old)
-        path = f"{ledger.new_part(root, POINTS)}/day={day}"
-        (spark.read.schema(schemas.POINTS).parquet(*[e.path for e in old])
-         .repartition(math.ceil(rows / per_file)).sortWithinPartitions("type", "ticker", "ts")
-         .write.parquet(path))
+        if size >= per_run:
+            runs.append({})
+            size = 0
+        runs[-1][day] = sum(e.rows for e in old)
+        size += runs[-1][day]
+    for rows in runs:
+        old = [entry for day in rows for entry in days[day]]
+        path = ledger.new_part(root, POINTS)
+        files = spark.createDataFrame([(day, math.ceil(n / per_file)) for day, n in rows.items()],
+                                      "day string, files long")
+        day = F.regexp_extract("_metadata.file_path", ".*/day=([^/]+)/", 1)
+        (spark.read.schema(schemas.POINTS).parquet(*[e.path for e in old]).withColumn("day", day)
+         .join(F.broadcast(files), "day")
+         .withColumn("file", F.monotonically_increasing_id() % F.col("files"))
+         .repartition("day", "file").sortWithinPartitions("day", "type", "ticker", "ts")
+         .select("day", *schemas.POINTS.names).write.partitionBy("day").parquet(path))
         ledger.commit(spark, root, [
-            ledger.Entry(POINTS, path, "merged", rows=rows),
+            *[ledger.Entry(POINTS, f"{path}/day={day}", "merged", rows=n) for day, n in rows.items()],
             *[ledger.Entry(POINTS, e.path, e.source, dropped=True) for e in old]])
         for entry in old:
             remove_folder(spark, entry.path)

@@ -147,3 +147,20 @@ def test_merged_days_keep_every_point(spark, scratch):
     write_points(late, root, "late")
     compact_points(spark, root, per_file=3)
     assert read_points(spark, root).count() == 19
+
+
+def test_many_days_are_merged_by_few_jobs(spark, scratch):
+    """Points made up for the test: forty days in two parts each, one day larger than a file."""
+    root, start = f"{scratch}/store", dt.datetime(2026, 9, 1, 15)
+    made = [("telegraf", "price", "A", start + dt.timedelta(days=i % 40), float(i), i)
+            for i in range(80)] + [("telegraf", "price", "A", start, 1.0, 7)] * 5
+    for i in range(2):
+        write_points(spark.createDataFrame(made[i::2], POINTS), root, f"batch {i}")
+    before = sorted(rows(read_points(spark, root)))
+    commits = max(e.number for e in ledger.entries(spark, root))
+    compact_points(spark, root, per_file=4, per_run=50)
+    assert max(e.number for e in ledger.entries(spark, root)) == commits + 2
+    assert sorted(rows(read_points(spark, root))) == before
+    files = {r.day: r.files for r in day_files(spark, root).collect()}
+    assert len(files) == 40
+    assert all(n <= (2 if day == start.date() else 1) for day, n in files.items() if day < max(files))
