@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Pieces whose ids a worker remembers, and the longest of them.
+# Pieces whose ids a worker remembers by default, and the longest of them.
 REMEMBERED, PIECE_CHARS = 300_000, 40
 
 
 class PieceMemory:
     """Encodes texts whose pieces can be encoded one by one; subclasses say how."""
 
-    def __init__(self) -> None:
+    def __init__(self, remembered: int = REMEMBERED) -> None:
+        self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.long: list[str] = []
 
     def split(self, text: str) -> list[str]:
         """The pieces that make up a text, none of them empty."""
@@ -27,19 +29,23 @@ class PieceMemory:
         """The ids of each piece as little-endian 32-bit numbers."""
         raise NotImplementedError
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        if len(self.known) > REMEMBERED:  # the older half goes; frequent pieces soon return
+    def look_up(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """A table that holds the ids of at least these pieces, until the next call."""
+        if len(self.known) > self.remembered:  # the older half goes; frequent pieces soon return
             for old in list(islice(self.known, len(self.known) // 2)):
                 del self.known[old]
-        split = [self.split(text) for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.known))
+        for piece in self.long:
+            self.known.pop(piece, None)
+        new = list(set(pieces).difference(self.known))
         self.known.update(zip(new, self.encode_pieces(new)))
-        ids = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
-        for piece in new:
-            if len(piece) > PIECE_CHARS:
-                del self.known[piece]
-        return ids
+        self.long = [piece for piece in new if len(piece) > PIECE_CHARS]
+        return self.known
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        split = [self.split(text) for text in texts]
+        known = self.look_up(chain.from_iterable(split))
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
 
 def stretches(batches: Iterator[pa.RecordBatch], chars: int

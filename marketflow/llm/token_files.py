@@ -10,12 +10,13 @@ holds it and a lost task leaves no half-written file behind.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketflow.llm.pieces import PieceMemory, stretches
+from marketflow.llm.pieces import REMEMBERED, PieceMemory, stretches
 from marketflow.llm.stages import store
 from marketflow.sources.tables import read_table
 
@@ -33,14 +34,19 @@ SHARD_TOKENS = 1 << 22
 END_ID = 2
 SHARD_SCHEMA = "shard long, n_docs long, n_tokens long, data binary"
 
-# Unicode white space.  Tokens never reach across a place where other text ends and
-# white space begins, so the pieces cut there are encoded one by one.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Unicode white space.
+_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + \
+    "\u2028\u2029\u202f\u205f\u3000"
+# Letters of the Latin blocks that hold nothing else, and a run of them, of digits or of signs
+# that byte-level tokenizers never split further before they merge bytes.
+_LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u01ff"
+_UNIT = re.compile(f" ?(?:[{_LATIN}]+|[0-9]+|[!-&(-/:-@\\[-`{{-~]+)")
 # Pieces between which no token reaches across, whatever their order.
 _WHOLE = re.compile(f"[{_SPACE}]+[^{_SPACE}]+")
 # Such pieces that are encoded as one text.
 _TOGETHER = 2000
+# Words whose ids a worker remembers while it writes shards.
+WORDS = 600_000
 # Characters of text that are encoded at once, but for a single longer text.
 STRETCH_CHARS = 4_000_000
 
@@ -51,19 +57,23 @@ class WaveletMatrix:
     def __init__(self, planes: np.ndarray, n: int) -> None:
         """``planes``: packed bits, one row per bit of the ids, highest first."""
         self.planes, self.n = planes, n
-        ones = np.bitwise_count(planes).astype(np.int64)
-        self.before = np.concatenate([np.zeros((len(planes), 1), np.int64),
-                                      np.cumsum(ones, axis=1)], axis=1)
-        self.zeros = n - self.before[:, -1]
+        self.zeros = n - np.bitwise_count(planes).sum(axis=1, dtype=np.int64)
+
+    @cached_property
+    def before(self) -> np.ndarray:
+        """Ones before each byte of a plane: eight times the planes' size, so only made for searches."""
+        ones = np.cumsum(np.bitwise_count(self.planes), axis=1, dtype=np.int64)
+        return np.concatenate([np.zeros((len(self.planes), 1), np.int64), ones], axis=1)
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         levels = max(int(ids.max(initial=0)).bit_length(), 1)
         planes = np.zeros((levels, -(-len(ids) // 8)), np.uint8)
+        ids = ids.astype(np.min_scalar_type(1 << levels - 1))
         for k in range(levels):
             bits = (ids >> (levels - 1 - k)) & 1 == 1
             planes[k] = np.packbits(bits, bitorder="little")
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([ids[np.flatnonzero(~bits)], ids[np.flatnonzero(bits)]])
         return cls(planes, len(ids))
 
     def _ones(self, k: int, i: int) -> int:
@@ -158,41 +168,105 @@ def read_shard(data: bytes) -> tuple[WaveletMatrix, list[int | None], np.ndarray
             [x if k else None for x, k in zip(names.tolist(), known.tolist())], ends)
 
 
+def _endings(characters: str) -> np.ndarray:
+    """For each two bytes, as one number, whether they can end with one of some characters."""
+    found = np.zeros((256, 256), bool)
+    for spelt in re.findall(f"[{characters}]", "".join(map(chr, range(0x3001)))):
+        spelt = spelt.encode()
+        found[spelt[-2] if len(spelt) > 1 else slice(None), spelt[-1]] = True
+    return found.ravel()
+
+
 class PieceEncoder(PieceMemory):
-    """Encodes texts with the tokenizers library."""
+    """Encodes texts with the tokenizers library.
+
+    Tokens never reach across a place where other text ends and white space begins.  With
+    the usual split pattern of byte-level tokenizers they don't leave a word either, so
+    texts are also cut where a Latin letter ends and an ASCII character other than a letter follows.
+    """
 
-    def __init__(self, tokenizer_json: str) -> None:
-        super().__init__()
+    def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED) -> None:
+        super().__init__(remembered)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.split = _PIECE.findall
         # Byte-level entries have one character for each byte.
         sizes = {i: len(entry) for entry, i in self.tokenizer.get_vocab().items()}
         self.sizes = np.array([sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)])
+        settings = json.loads(tokenizer_json)
+        splitter = settings.get("pre_tokenizer") or {}
+        added = [token["content"] for token in settings.get("added_tokens") or []]
+        self.by_word = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+                        and not splitter.get("add_prefix_space") and not settings.get("normalizer")
+                        and not any(map(_UNIT.fullmatch, added)))
+        # The same merges for pieces that need no splitting.
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.after_space = _endings(_SPACE)
+        self.after_letter = _endings(_LATIN) & self.by_word
+        self.added = re.compile(b"|".join(re.escape(token.encode()) for token in added) or b"(?!)")
+
+    def cuts(self, data: bytes, ends: np.ndarray) -> np.ndarray:
+        """Where the pieces of some texts begin in their bytes, and where the last one ends."""
+        codes = np.frombuffer(data, np.uint8)
+        space = (codes == 32) | (codes - np.uint8(9) < 5)
+        letter = (codes | 32) - np.uint8(97) < 26
+        at = np.flatnonzero(space | (codes < 128) & ~letter)
+        at = at[at > 0]
+        before = codes[np.maximum(at - 2, 0)].astype(np.uint16) << 8 | codes[at - 1]
+        at = at[np.where(space[at], ~self.after_space[before], self.after_letter[before])]
+        begins = np.zeros(len(data) + 1, bool)
+        begins[at] = True
+        for token in self.added.finditer(data):
+            begins[token.start() + 1:token.end()] = False
+        begins[ends] = True
+        begins[0] = True
+        return np.flatnonzero(begins)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        whole = pa.array(texts, pa.large_string())
+        if not any(texts):
+            return [b""] * len(texts)
+        ends = np.frombuffer(whole.buffers()[1], np.int64, len(texts) + 1)
+        data = whole.buffers()[2]
+        cuts = self.cuts(data.slice(0, int(ends[-1])).to_pybytes(), ends)
+        pieces = pa.LargeStringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), data).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        known = self.look_up(distinct)
+        ids = pa.array([known[piece] for piece in distinct], pa.large_binary()).take(pieces.indices)
+        places = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[np.searchsorted(cuts, ends)]
+        found = memoryview(ids.buffers()[2])
+        return [bytes(found[a:b]) for a, b in zip(places[:-1].tolist(), places[1:].tolist())]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece; most are encoded together, as one text that is cut again."""
-        whole = [bool(_WHOLE.fullmatch(piece)) for piece in pieces]
-        alone = [piece for piece, ok in zip(pieces, whole) if not ok]
-        rest = iter([np.array(e.ids, "<u4").tobytes() for e in
-                     self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)])
-        together = [piece for piece, ok in zip(pieces, whole) if ok]
-        texts = ["".join(together[i:i + _TOGETHER]) for i in range(0, len(together), _TOGETHER)]
-        ids = np.array([i for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-                        for i in e.ids], "<u4")
-        ends = np.cumsum([len(piece.encode()) for piece in together])
-        cuts = [0, *(4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist()]
-        data = ids.tobytes()
-        parts = iter([data[a:b] for a, b in zip(cuts, cuts[1:])])
-        return [next(parts if ok else rest) for ok in whole]
+        """The ids of each piece; most are encoded together and cut again by their bytes."""
+        units, together, alone = [], [], []
+        for piece in pieces:
+            (units if self.by_word and _UNIT.fullmatch(piece) else
+             together if _WHOLE.fullmatch(piece) else alone).append(piece)
+        ids = dict(zip(alone, [np.array(e.ids, "<u4").tobytes() for e in
+                               self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)]))
+        for some, encoder, joined in ((units, self.merger, list), (together, self.tokenizer, "".join)):
+            batches = [joined(some[i:i + _TOGETHER]) for i in range(0, len(some), _TOGETHER)]
+            # One by one, as the library's results take far more memory than the ids.
+            found = [np.array(encoder.encode_batch_fast(
+                [batch], is_pretokenized=joined is list, add_special_tokens=False)[0].ids, "<u4")
+                for batch in batches]
+            tokens = np.concatenate([*found, np.zeros(0, "<u4")])
+            ends = np.cumsum([len(piece.encode()) for piece in some])
+            places = [0, *(4 * np.searchsorted(np.cumsum(self.sizes[tokens]), ends) + 4).tolist()]
+            data = tokens.tobytes()
+            ids.update(zip(some, [data[a:b] for a, b in zip(places, places[1:])]))
+        return [ids[piece] for piece in pieces]
 
 
 @lru_cache(maxsize=1)
 def piece_encoder(tokenizer_json: str) -> PieceEncoder:
     """The encoder that a Python worker keeps from one task to the next."""
-    return PieceEncoder(tokenizer_json)
+    return PieceEncoder(tokenizer_json, WORDS)
 
 
 def write_token_shards(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID,

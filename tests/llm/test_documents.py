@@ -1,5 +1,6 @@
 """Operators on documents, compared with plain versions on whole small tables."""
 
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -221,3 +222,37 @@ def test_empty_tables(odd_docs):
                    token_files.read_token_shards(token_files.write_token_shards(
                        none, token_files.tokenizer_text()))):
         assert result.count() == 0
+
+
+def test_pieces_give_the_tokens_of_whole_texts():
+    """Texts made up for the test from words, signs, special tokens' parts and rare white space."""
+    encoder = token_files.PieceEncoder(token_files.tokenizer_text())
+    parts = ["<|endoftext|>", "endoftext", "|>", "word", "'s", "'", " ", "  ", "\n", "\t", "\xa0",
+             "\u3000", "\u2009", "\u00e9", "\u00d7", "a", "\u4e2d", "9", "\u00b2", "...", "\u0301", "\u201d",
+             "\U0001f600", "\x1c", "\x85"]
+    pick = np.random.default_rng(7)
+    texts = ["".join(pick.choice(parts, pick.integers(0, 12))) for _ in range(20_000)]
+    for as_text in (False, True):
+        encoder.known.clear()
+        encoder.tokenizer.encode_special_tokens = as_text
+        whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+
+
+def test_a_word_is_encoded_once_whatever_sign_follows(monkeypatch):
+    encoder = token_files.PieceEncoder(token_files.tokenizer_text())
+    asked, encode = [], encoder.encode_pieces
+    monkeypatch.setattr(encoder, "encode_pieces", lambda new: asked.extend(new) or encode(new))
+    encoder.encode(["a word, a word. A word! (word)", "the word; word"])
+    assert asked.count(" word") == 1 and not {" word,", " word.", " word!", " word;"} & {*asked}
+
+
+def test_a_shard_is_written_and_read_within_few_times_its_size():
+    ids = np.random.default_rng(1).integers(0, 50_000, 1 << 20).astype("<u4")
+    tracemalloc.start()
+    data = token_files.write_shard(ids, [1], np.array([len(ids)]))
+    matrix = token_files.read_shard(data)[0]
+    assert (matrix.ids() == ids).all()
+    assert tracemalloc.get_traced_memory()[1] < 8 * ids.nbytes
+    tracemalloc.stop()
+    assert matrix.rank(int(ids[5])) == (ids == ids[5]).sum()
