@@ -34,7 +34,7 @@ from marketflow.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 # Characters of text that are aligned at once, but for a single longer text.
-STRETCH_CHARS = 2_000_000
+STRETCH_CHARS = 1_000_000
 SUMMARY_SCHEMA = ("row_id long, doc_id long, n_a long, n_b long, n_groups long, "
                   "groups_sha256 string, links array<long>")
 
