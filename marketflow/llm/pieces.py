@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
 
 import numpy as np
@@ -48,6 +48,42 @@ class PieceMemory:
         return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
 
+class PieceTable:
+    """The ids of pieces met before, in Arrow arrays: a fraction of the memory of a dictionary."""
+
+    def __init__(self, remembered: int = REMEMBERED) -> None:
+        self.remembered = remembered
+        self.clear()
+
+    def __len__(self) -> int:
+        return len(self.pieces)
+
+    def clear(self) -> None:
+        """Forget all pieces."""
+        self.pieces = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_binary())
+
+    def look_up(self, distinct: pa.LargeStringArray,
+                encode: Callable[[list[str]], list[bytes]]) -> pa.LargeBinaryArray:
+        """The ids of some pieces, all different; ``encode`` is asked for those not met before."""
+        if len(self) > self.remembered:  # the older half goes; frequent pieces soon return
+            half = len(self) // 2
+            self.pieces, self.ids = self.pieces[half:], self.ids[half:]
+        # The few are hashed and the many looked up, which takes less memory than the reverse.
+        at = pc.index_in(self.pieces, value_set=distinct).fill_null(-1).to_numpy()
+        met = np.flatnonzero(at >= 0)
+        place = np.full(len(distinct), -1)
+        place[at[met]] = met
+        new = distinct.filter(pa.array(place < 0))
+        place[place < 0] = len(self) + np.arange(len(new))
+        ids = pa.array(encode(new.to_pylist()), pa.large_binary())
+        found = pa.concat_arrays([self.ids, ids]).take(pa.array(place))
+        short = pc.less_equal(pc.utf8_length(new), PIECE_CHARS)
+        self.pieces = pa.concat_arrays([self.pieces, new.filter(short)])
+        self.ids = pa.concat_arrays([self.ids, ids.filter(short)])
+        return found
+
+
 def stretches(batches: Iterator[pa.RecordBatch], chars: int
               ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Rows in stretches of about ``chars`` characters of text, with their texts (null: empty)."""

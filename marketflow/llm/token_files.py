@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketflow.llm.pieces import REMEMBERED, PieceMemory, stretches
+from marketflow.llm.pieces import REMEMBERED, PieceTable, stretches
 from marketflow.llm.stages import store
 from marketflow.sources.tables import read_table
 
@@ -48,7 +48,7 @@ _TOGETHER = 2000
 # Words whose ids a worker remembers while it writes shards.
 WORDS = 600_000
 # Characters of text that are encoded at once, but for a single longer text.
-STRETCH_CHARS = 4_000_000
+STRETCH_CHARS = 1_000_000
 
 
 class WaveletMatrix:
@@ -177,7 +177,7 @@ def _endings(characters: str) -> np.ndarray:
     return found.ravel()
 
 
-class PieceEncoder(PieceMemory):
+class PieceEncoder:
     """Encodes texts with the tokenizers library.
 
     Tokens never reach across a place where other text ends and white space begins.  With
@@ -186,7 +186,7 @@ class PieceEncoder(PieceMemory):
     """
 
     def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED) -> None:
-        super().__init__(remembered)
+        self.known = PieceTable(remembered)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -234,9 +234,7 @@ class PieceEncoder(PieceMemory):
         cuts = self.cuts(data.slice(0, int(ends[-1])).to_pybytes(), ends)
         pieces = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), data).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
-        known = self.look_up(distinct)
-        ids = pa.array([known[piece] for piece in distinct], pa.large_binary()).take(pieces.indices)
+        ids = self.known.look_up(pieces.dictionary, self.encode_pieces).take(pieces.indices)
         places = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[np.searchsorted(cuts, ends)]
         found = memoryview(ids.buffers()[2])
         return [bytes(found[a:b]) for a, b in zip(places[:-1].tolist(), places[1:].tolist())]
@@ -300,6 +298,8 @@ def write_token_shards(docs: DataFrame, tokenizer_json: str, end_id: int = END_I
                 if size >= shard_tokens:
                     yield shard(number, names, parts)
                     number, names, parts, size = number + 1, [], [], 0
+            # What a stretch took would else stay with this worker, beside all later ones.
+            pa.system_memory_pool().release_unused()
         if names:
             yield shard(number, names, parts)
 

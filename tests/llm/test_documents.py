@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -247,6 +248,19 @@ def test_a_word_is_encoded_once_whatever_sign_follows(monkeypatch):
     assert asked.count(" word") == 1 and not {" word,", " word.", " word!", " word;"} & {*asked}
 
 
+def test_remembered_words_take_few_bytes_and_keep_their_ids():
+    encoder = token_files.PieceEncoder(token_files.tokenizer_text(), remembered=25_000)
+    texts = [" ".join(f"w{i}x" for i in range(a, a + 10_000)) for a in range(0, 40_000, 5_000)]
+    tracemalloc.start()
+    held = pa.total_allocated_bytes()
+    got = [encoder.encode([text])[0] for text in texts]
+    held = pa.total_allocated_bytes() - held + tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert got == [np.array(e.ids, "<u4").tobytes() for e in whole]
+    assert held - sum(map(len, got)) < 80 * len(encoder.known)
+
+
 def test_a_shard_is_written_and_read_within_few_times_its_size():
     ids = np.random.default_rng(1).integers(0, 50_000, 1 << 20).astype("<u4")
     tracemalloc.start()
