@@ -4,20 +4,18 @@
 one key into one task; when one ticker carries a large share of all ticks
 that task holds that share of the data.  Here each key's sequence is cut
 into blocks of the ordering value (ranges of message offsets between quantiles),
-windows run per (key, block), and the few rows that cross a block edge are
-carried over from a small table built from the neighbouring blocks:
+and windows run per (key, block).  Only rows near a block's edge have neighbours in
+other blocks:
 
-* the last ``lags`` rows of every block, read in order per key, give each
-  block the values that precede it;
-* the first ``leads`` rows of every block give each block the values that
-  follow it;
+* the first and last rows of every block, as many as there are neighbours to add, go
+  through a window per key instead, which sees across the edges;
 * per-block row counts, summed in block order, give each block the number of
   earlier rows of its key.
 
-The carry tables hold at most ``lags + leads + 1`` rows per (key, block), so
-they stay small however skewed the keys are, and the joins back to the data
-reuse its (key, block) partitioning.  The result equals the plain per-key
-window, whatever the block size; the block size only changes the work per task.
+Both are a few rows per (key, block), so they stay small however skewed the keys are.
+The rows near an edge and the others come from the same shuffle, so the input is read and
+sent once.  The result equals the plain per-key window, whatever the block size; the
+block size only changes the work per task.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Target number of rows per block, over all keys; a key with a third of all
@@ -34,17 +32,20 @@ DEFAULT_ROWS_PER_BLOCK = 1 << 21
 
 _BLOCK = "_seq_block"
 _RN = "_seq_rn"
+_AFTER = "_seq_after"
 
 
-def offset_blocks(df: DataFrame, order_col: str,
-                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Column:
+def offset_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                  rows: int | None = None) -> Column:
     """A block number that rises with an ordering column, with about ``rows_per_block`` rows each.
 
     Blocks end at quantiles of the column, so they hold about as many rows however the
     values lie: offsets that carry a partition in their high bits leave wide gaps.
-    A row's block is found by binary search among the ends.
+    A row's block is found by binary search among the ends.  ``rows`` is the number of rows,
+    if it is known; they are counted otherwise.
     """
-    rows = df.agg(F.count(order_col)).first()[0]
+    if rows is None:
+        rows = df.agg(F.count(order_col)).first()[0]
     blocks = math.ceil(rows / rows_per_block)
     if blocks < 2:
         return F.lit(0).cast("bigint")
@@ -84,47 +85,34 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     :func:`offset_blocks`.
     """
     keys, order, values = list(keys), list(order), list(values)
+    one_block = False
     if block is None:
-        block = offset_blocks(df, order[0], rows_per_block)
+        rows = df.agg(F.count(order[0])).first()[0]
+        one_block = rows <= rows_per_block
+        block = offset_blocks(df, order[0], rows_per_block, rows)
     data = df.withColumn(_BLOCK, block)
     part = keys + [_BLOCK]
-    w = Window.partitionBy(*part).orderBy(*order)
-    marker = F.lit(True)
-
-    local = [F.row_number().over(w).alias(_RN)]
-    for v in values:
-        local += [F.lag(v, j).over(w).alias(f"_in_{lag_name(v, j)}") for j in range(1, lags + 1)]
-        local += [F.lead(v, j).over(w).alias(f"_in_{lead_name(v, j)}") for j in range(1, leads + 1)]
-    if lags:
-        local.append(F.lead(marker, lags).over(w).isNull().alias("_seq_tail"))
-    if leads:
-        after = sum((F.lead(marker, i).over(w).isNotNull().cast("int") for i in range(1, leads + 1)),
-                    F.lit(0))
-        local.append(after.alias("_seq_after"))
-    local.append(F.lead(marker, 1).over(w).isNull().alias("_seq_last"))
-    windowed = data.select("*", *local)
-
-    result = windowed
-    if lags:
-        tails = windowed.filter("_seq_tail").select(*part, *order, *values, "_seq_last")
-        wk = Window.partitionBy(*keys).orderBy(*order)
-        carried = [F.array(*[F.lag(v, i).over(wk) for i in range(lags - 1, 0, -1)], F.col(v))
-                   .alias(f"_carry_lag_{v}") for v in values]
-        lag_carry = (tails.select(*keys, "_seq_last", F.lead(_BLOCK, 1).over(wk).alias("_next"),
-                                  *carried)
-                     .filter(F.col("_seq_last") & F.col("_next").isNotNull())
-                     .select(*keys, F.col("_next").alias(_BLOCK), *[f"_carry_lag_{v}" for v in values]))
-        result = result.join(lag_carry, part, "left")
-    if leads:
-        heads = windowed.filter(F.col(_RN) <= leads).select(*part, *order, *values, _RN)
-        wh = Window.partitionBy(*keys).orderBy(*order)
-        carried = [F.array(F.col(v), *[F.lead(v, i).over(wh) for i in range(1, leads)])
-                   .alias(f"_carry_lead_{v}") for v in values]
-        lead_carry = (heads.select(*keys, _RN, F.lag(_BLOCK, 1).over(wh).alias("_prev"), *carried)
-                      .filter((F.col(_RN) == 1) & F.col("_prev").isNotNull())
-                      .select(*keys, F.col("_prev").alias(_BLOCK),
-                              *[f"_carry_lead_{v}" for v in values]))
-        result = result.join(lead_carry, part, "left")
+    w, across = (Window.partitionBy(*by).orderBy(*order) for by in (part, keys))
+
+    def near(window: WindowSpec) -> list[Column]:
+        return [*[F.lag(v, j).over(window).alias(lag_name(v, j))
+                  for v in values for j in range(1, lags + 1)],
+                *[F.lead(v, j).over(window).alias(lead_name(v, j))
+                  for v in values for j in range(1, leads + 1)]]
+
+    result = data.withColumn(_RN, F.row_number().over(w))
+    reach = lags + leads
+    if one_block or not reach:
+        result = result.select("*", *near(w))
+    else:
+        placed = result.withColumn(_AFTER, F.count(F.lit(1)).over(w.rowsBetween(1, reach)))
+        at_edge = (F.col(_RN) <= lags) | (F.col(_AFTER) < leads)
+        # The rows at an edge, with all that they have as neighbours.
+        around = placed.where((F.col(_RN) <= reach) | (F.col(_AFTER) < reach))
+        result = (placed.select("*", *near(w)).where(~at_edge)
+                  .union(around.select("*", *near(across)).where(at_edge)))
+    out = [*df.columns, *[lag_name(v, j) for v in values for j in range(1, lags + 1)],
+           *[lead_name(v, j) for v in values for j in range(1, leads + 1)]]
     if position:
         counts = data.groupBy(*part).agg(F.count(F.lit(1)).alias("_seq_rows"))
         wc = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BLOCK) \
@@ -132,20 +120,6 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         earlier = counts.select(*part, F.coalesce(F.sum("_seq_rows").over(wc), F.lit(0))
                                 .alias("_seq_before"))
         result = result.join(earlier, part, "left")
-
-    out = [F.col(c) for c in df.columns]
-    for v in values:
-        for j in range(1, lags + 1):
-            carry_pos = F.lit(lags - j) + F.col(_RN)
-            out.append(F.when(F.col(_RN) > j, F.col(f"_in_{lag_name(v, j)}"))
-                       .otherwise(F.element_at(F.col(f"_carry_lag_{v}"), carry_pos))
-                       .alias(lag_name(v, j)))
-        for j in range(1, leads + 1):
-            carry_pos = F.lit(j) - F.col("_seq_after")
-            out.append(F.when(F.col("_seq_after") >= j, F.col(f"_in_{lead_name(v, j)}"))
-                       .otherwise(F.element_at(F.col(f"_carry_lead_{v}"), carry_pos))
-                       .alias(lead_name(v, j)))
-    if position:
         out.append((F.col("_seq_before") + F.col(_RN)).cast("bigint").alias(position))
     return result.select(*out)
 

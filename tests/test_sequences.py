@@ -41,6 +41,18 @@ def test_neighbors_equal_plain_windows(spark, data, lags, leads, block_rows):
         sorted(map(tuple, want.collect()))
 
 
+def test_rows_of_all_blocks_are_read_once(spark, scratch):
+    """Also those without a key, which are neighbours of each other as in a plain window."""
+    made = [("ab"[i % 2] if i % 5 else None, i, float(i) if i % 7 else None) for i in range(100)]
+    spark.createDataFrame(made, "k string, o long, v double").write.parquet(f"{scratch}/rows")
+    df = spark.read.parquet(f"{scratch}/rows")
+    got, want = with_neighbors(df, ["k"], ["o"], ["v"], 2, 1, rows_per_block=9), plain(df, 2, 1)
+    assert {r.o: tuple(r) for r in got.collect()} == \
+        {r.o: tuple(r) for r in want.drop("pos").collect()}
+    plan = got._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+
+
 def test_global_position_without_keys(spark):
     df = spark.createDataFrame([(i * 7 % 101, ) for i in range(101)], "o bigint")
     got = with_position(df, ["o"], "pos", rows_per_block=9)
