forecast_backtest_stream: measure each part while it is written

Symptom: After writing a part of a topic or of the backtest, the job read it again for its number of records and range of offsets. New prices were also joined in full with the waiting forecasts, even when none waited.
Evidence: Over 3,215,910 messages the query read 57,726,264 rows, 18 times the input, and wrote 323 MB of shuffle data.
Fix: The figures for the ledger are taken during the write. The ledger also says which offsets still wait for a price, so only those are looked up among new prices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1752 -> 1329 s, shuffle 3.25 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 2.95 GB, longest task 58 -> 48 s, peak JVM execution memory of a task 340 -> 302 MB; at 6 GB of input CPU 8791 -> 6807 s, shuffle 21.49 -> 14.79 GB, spill 0.00 -> 0.00 GB, read 48.47 -> 21.52 GB, longest task 67 -> 59 s, peak JVM execution memory of a task 371 -> 336 MB; with hot keys, at 1 GB of input CPU 1700 -> 1346 s, shuffle 3.25 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 2.95 GB, longest task 51 -> 48 s, peak JVM execution memory of a task 340 -> 302 MB.

@@ -14,7 +14,8 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from marketflow.session import new_folder
 
@@ -44,6 +45,17 @@ def new_part(root: str, name: str) -> str:
     return new_folder(f"{root}/{name}")
 
 
+def write_part(records: DataFrame, path: str, offset: Column) -> dict[str, int | None]:
+    """Write a part; returns ``rows``, ``low`` and ``high`` for its entry, taken on the way.
+
+    Only records where ``offset`` isn't NULL count for them.
+    """
+    seen = Observation()
+    (records.observe(seen, F.count(offset).alias("rows"), F.min(offset).alias("low"),
+                     F.max(offset).alias("high")).write.parquet(path))
+    return seen.get
+
+
 def entries(spark: SparkSession, root: str) -> list[Entry]:
     """All entries in the order of their commits; a ledger without any may not exist yet.
 

@@ -47,6 +47,10 @@ def _read(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def _between(outcomes: DataFrame, low: int | None, high: int | None) -> DataFrame:
+    return outcomes.where(F.col("msg_offset").between(F.lit(low), F.lit(high)))
+
+
 def _last(spark: SparkSession, schema: str, found: list[ledger.Entry], name: str) -> DataFrame:
     return _read(spark, schema, [e.path for e in ledger.parts(found, name)[-1:]])
 
@@ -70,28 +74,32 @@ def add_prices(ticks: DataFrame, root: str, source: str) -> None:
     edge = _last(spark, OUTCOME_SCHEMA, found, OUTCOMES).where("next IS NULL")
     path = ledger.new_part(root, OUTCOMES)
     # In order of offset, so that a reader of one range skips most of a later part.
-    (with_neighbors(ticks.select(*columns).union(edge.select(*columns)), ["ticker"],
-                    ["msg_offset"], ["price"], leads=1)
-     .withColumnRenamed(lead_name("price", 1), "next")
-     .sortWithinPartitions("msg_offset").write.parquet(path))
+    near = with_neighbors(ticks.select(*columns).union(edge.select(*columns)), ["ticker"],
+                          ["msg_offset"], ["price"], leads=1)
+    seen = ledger.write_part(near.withColumnRenamed(lead_name("price", 1), "next")
+                             .sortWithinPartitions("msg_offset"), path, F.col("msg_offset"))
     outcomes = _read(spark, OUTCOME_SCHEMA, [path])
-    low, high = outcomes.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    held = ledger.parts(found, WAITING)[-1:]
+    if not held:
+        outcomes = _between(outcomes, None, None)  # no forecast waits for one
+    elif held[0].rows is not None:  # older entries don't say which offsets wait
+        outcomes = _between(outcomes, held[0].low, held[0].high)
     waiting = _last(spark, FORECAST_SCHEMA, found, WAITING).where("next IS NULL")
     _judge(waiting, outcomes, None, root, source, found,
-           [ledger.Entry(OUTCOMES, path, low=low, high=high)])
+           [ledger.Entry(OUTCOMES, path, **seen)])
 
 
-def add_forecasts(forecasts: DataFrame, root: str, source: str) -> None:
-    """Take in a step of forecasts: ``ticker, msg_offset, forecast``, once for each ``source``."""
+def add_forecasts(forecasts: DataFrame, root: str, source: str, low: int, high: int) -> None:
+    """Take in a step of forecasts: ``ticker, msg_offset, forecast``, once for each ``source``.
+
+    ``low`` and ``high`` bound their offsets.
+    """
     spark = forecasts.sparkSession
     found = ledger.entries(spark, root)
     if _done(found, source):
         return
-    low, high = forecasts.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    paths = [e.path for e in ledger.parts(found, OUTCOMES)
-             if low is not None and e.low <= high and e.high >= low]
-    outcomes = _read(spark, OUTCOME_SCHEMA, paths).where(
-        F.col("msg_offset").between(F.lit(low), F.lit(high)))
+    paths = [e.path for e in ledger.parts(found, OUTCOMES) if e.low <= high and e.high >= low]
+    outcomes = _between(_read(spark, OUTCOME_SCHEMA, paths), low, high)
     waiting = _last(spark, FORECAST_SCHEMA, found, WAITING).where("next IS NULL")
     _judge(forecasts, outcomes, waiting, root, source, found, [])
 
@@ -107,10 +115,11 @@ def _judge(forecasts: DataFrame, outcomes: DataFrame, others: DataFrame | None,
     joined = (forecasts.select("ticker", "msg_offset", "forecast")
               .join(outcomes.where("next IS NOT NULL"), ["ticker", "msg_offset"], "left"))
     waiting, scores = ledger.new_part(root, WAITING), ledger.new_part(root, SCORES)
-    (joined if others is None else joined.unionByName(others)).write.parquet(waiting)
+    seen = ledger.write_part(joined if others is None else joined.unionByName(others), waiting,
+                             F.when(F.col("next").isNull(), F.col("msg_offset")))
     judged = _read(spark, FORECAST_SCHEMA, [waiting]).where("next IS NOT NULL")
     (_last(spark, SCORE_SCHEMA, found, SCORES).unionByName(score(judged)).groupBy("ticker")
      .agg(*[F.sum(c).alias(c) for c in ("forecasts", "rises", "hits")],
           F.product("growth").alias("growth")).write.parquet(scores))
-    ledger.commit(spark, root, [*new, ledger.Entry(WAITING, waiting),
+    ledger.commit(spark, root, [*new, ledger.Entry(WAITING, waiting, **seen),
                                 ledger.Entry(SCORES, scores, source)])

@@ -124,7 +124,8 @@ def judge_forecasts(spark: SparkSession, paths: TickPaths) -> StreamingQuery:
         if entry.name == PRICE:
             add_prices(records, paths.root, source)
         else:
-            add_forecasts(records.where("forecast IS NOT NULL"), paths.root, source)
+            add_forecasts(records.where("forecast IS NOT NULL"), paths.root, source, entry.low,
+                          entry.high)
 
     return follow(spark, paths.root, [PRICE, PREDICTION], paths.checkpoint("backtest"), judge)
 

@@ -25,23 +25,26 @@ RECORDS_PER_STEP = 20_000_000
 
 def publish(records: DataFrame, root: str, topic: str, source: str,
             records_per_step: int = RECORDS_PER_STEP) -> None:
-    """Add records to a topic, once for each ``source``; columns that are lacking stay NULL."""
+    """Add records to a topic, once for each ``source``; columns that are lacking stay NULL.
+
+    Records without a payload are kept beside the topic's own and don't count for its entries.
+    """
     spark = records.sparkSession
     if any(e.name == topic and e.source == source for e in ledger.entries(spark, root)):
         return
     path = ledger.new_part(root, topic)
     columns = [F.col(f.name) if f.name in records.columns else F.lit(None).cast(f.dataType)
                .alias(f.name) for f in TOPIC_PARTS.fields if f.name != "received_at"]
-    (records.select(*columns, F.current_timestamp().alias("received_at"))
-     .write.parquet(path))
-    part = spark.read.schema(TOPIC_PARTS).parquet(path)
-    rows, low, high = part.agg(F.count("*"), F.min("msg_offset"), F.max("msg_offset")).first()
+    seen = ledger.write_part(records.select(*columns, F.current_timestamp().alias("received_at")),
+                             path, F.when(F.col("payload").isNotNull(), F.col("msg_offset")))
+    rows, low, high = seen["rows"], seen["low"], seen["high"]
     steps = math.ceil(rows / records_per_step)
     edges = []
     if steps > 1:
         shares = [i / steps for i in range(1, steps)]
+        part = spark.read.schema(TOPIC_PARTS).parquet(path)
         edges = part.agg(F.percentile_approx("msg_offset", shares, 100 * steps)).first()[0]
-    lows = sorted({low, *[edge + 1 for edge in edges if edge < high]}) if rows else [None]
+    lows = sorted({low, *[edge + 1 for edge in edges if low <= edge < high]}) if rows else [None]
     ends = [*[x - 1 for x in lows[1:]], high]
     ledger.commit(spark, root, [
         ledger.Entry(topic, path, source, rows=rows, low=a, high=b) for a, b in zip(lows, ends)])

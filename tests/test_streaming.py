@@ -20,7 +20,7 @@ from marketflow.sources.minute_bars import add_bars, read_bars
 from marketflow.sources.points import compact_points, day_files, read_points, write_points
 from marketflow.sources.tables import read_table, read_table_stream
 from marketflow.plans.streams import FORECAST_BACKTEST_STREAM_SQL, topic_ticks
-from marketflow.streaming.backtest import read_scores
+from marketflow.streaming.backtest import WAITING, add_forecasts, add_prices, read_scores
 from marketflow.streaming.count_window import last_n_prices
 from marketflow.streaming.pipeline import (TickPaths, judge_forecasts, publish_forecasts,
                                            run_tick_pipeline)
@@ -97,6 +97,22 @@ def test_backtest_goes_on_after_a_stop(spark, tables, scratch):
     assert_same_rows(read_scores(spark, paths.root), tables, FORECAST_BACKTEST_STREAM_SQL)
 
 
+def test_a_forecast_waits_for_the_next_price(spark, scratch):
+    """Prices made up for the test; older ledgers don't say which offsets wait."""
+    tick, said = "ticker string, msg_offset long, price double", "ticker string, msg_offset long, forecast double"
+    for older in (False, True):
+        root = f"{scratch}/{older}"
+        add_prices(spark.createDataFrame([("A", 1, 1.0), ("A", 2, 2.0)], tick), root, "prices 1")
+        forecasts = spark.createDataFrame([("A", 1, 3.0), ("A", 2, 3.0)], said)
+        add_forecasts(forecasts, root, "forecasts 1", 1, 2)
+        held = ledger.parts(ledger.entries(spark, root), WAITING)[-1]
+        assert (held.rows, held.low, held.high) == (1, 2, 2)
+        if older:
+            ledger.commit(spark, root, [ledger.Entry(WAITING, held.path)])
+        add_prices(spark.createDataFrame([("A", 3, 4.0)], tick), root, "prices 2")
+        assert rows(read_scores(spark, root)) == [("A", 2, 2, 2, 4.0)]
+
+
 def test_late_offsets_are_refused(spark):
     tick = "msg_offset long, ts timestamp, ticker string, price double"
     held = spark.createDataFrame([(7, None, "A", 1.0), (8, None, "A", 2.0)], tick)
