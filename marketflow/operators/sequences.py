forecast_stream: don't count published ticks again

Symptom: Before each step's windows, all its ticks were read only to count them, although the ledger had their number since they were published.
Evidence: Over 3,215,910 messages the query read 28,869,060 rows, nine times the input, and ran 11 exchanges.
Fix: The windows take the number from the ledger, where each range of a published batch now has its own share instead of the whole batch's number.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1598 -> 1369 s, shuffle 1.02 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.28 GB, longest task 50 -> 47 s, peak JVM execution memory of a task 210 -> 201 MB; at 6 GB of input CPU 8688 -> 7201 s, shuffle 7.31 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 28.60 -> 15.78 GB, longest task 73 -> 70 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 1646 -> 1459 s, shuffle 1.02 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.28 GB, longest task 54 -> 56 s, peak JVM execution memory of a task 210 -> 201 MB.

@@ -41,8 +41,8 @@ def offset_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_R
 
     Blocks end at quantiles of the column, so they hold about as many rows however the
     values lie: offsets that carry a partition in their high bits leave wide gaps.
-    A row's block is found by binary search among the ends.  ``rows`` is the number of rows,
-    if it is known; they are counted otherwise.
+    A row's block is found by binary search among the ends.  ``rows`` is about the number of
+    rows; without it they are counted.
     """
     if rows is None:
         rows = df.agg(F.count(order_col)).first()[0]
@@ -73,7 +73,8 @@ def lead_name(value: str, j: int) -> str:
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    values: Sequence[str], lags: int = 0, leads: int = 0,
                    position: str | None = None, block: Column | None = None,
-                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                   rows: int | None = None) -> DataFrame:
     """Add the values of the ``lags`` previous and ``leads`` next rows of each key.
 
     Rows are ordered by ``order`` within ``keys`` (the order must be total).
@@ -82,12 +83,13 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     1..leads ``v_lead<j>``.  With ``position``, it also adds that column: the
     1-based row number within the key.  ``block`` must not decrease along the
     order; by default it is computed from the first ``order`` column with
-    :func:`offset_blocks`.
+    :func:`offset_blocks`.  ``rows`` is about the number of rows; without it they are counted.
     """
     keys, order, values = list(keys), list(order), list(values)
     one_block = False
     if block is None:
-        rows = df.agg(F.count(order[0])).first()[0]
+        if rows is None:
+            rows = df.agg(F.count(order[0])).first()[0]
         one_block = rows <= rows_per_block
         block = offset_blocks(df, order[0], rows_per_block, rows)
     data = df.withColumn(_BLOCK, block)

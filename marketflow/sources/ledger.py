@@ -28,6 +28,7 @@ class Entry:
     """One part of table ``name``, entered in commit ``number``.
 
     ``source`` says what it was made from; ``low`` and ``high`` bound its message offsets.
+    ``rows`` is how many it has; where a part has several entries, about an equal share each.
     A later entry with ``dropped`` for the same path takes the part out again.
     """
     name: str

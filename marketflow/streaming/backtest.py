@@ -60,11 +60,12 @@ def read_scores(spark: SparkSession, root: str) -> DataFrame:
     return _last(spark, SCORE_SCHEMA, ledger.entries(spark, root), SCORES)
 
 
-def add_prices(ticks: DataFrame, root: str, source: str) -> None:
+def add_prices(ticks: DataFrame, root: str, source: str, count: int | None = None) -> None:
     """Take in a step of prices: ``ticker, msg_offset, price``, once for each ``source``.
 
     A ticker's prices must come in rising offset order from step to step.  Its last one has
-    no outcome yet and is carried from part to part until it does.
+    no outcome yet and is carried from part to part until it does.  ``count`` is about the
+    number of prices, if it is known.
     """
     spark = ticks.sparkSession
     found = ledger.entries(spark, root)
@@ -75,7 +76,7 @@ def add_prices(ticks: DataFrame, root: str, source: str) -> None:
     path = ledger.new_part(root, OUTCOMES)
     # In order of offset, so that a reader of one range skips most of a later part.
     near = with_neighbors(ticks.select(*columns).union(edge.select(*columns)), ["ticker"],
-                          ["msg_offset"], ["price"], leads=1)
+                          ["msg_offset"], ["price"], leads=1, rows=count)
     seen = ledger.write_part(near.withColumnRenamed(lead_name("price", 1), "next")
                              .sortWithinPartitions("msg_offset"), path, F.col("msg_offset"))
     outcomes = _read(spark, OUTCOME_SCHEMA, [path])

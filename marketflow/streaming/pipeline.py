@@ -86,7 +86,7 @@ def publish_forecasts(spark: SparkSession, paths: TickPaths, n: int = 3) -> Stre
         if before:
             edge = (spark.read.parquet(before[-1].path).where("edge")
                     .withColumnRenamed("key", "ticker").select(*TICK_COLUMNS))
-        windows = last_n_prices(ticks, edge, n).withColumn(
+        windows = last_n_prices(ticks, edge, n, count=entry.rows).withColumn(
             "forecast", next_price_from_window("prices", n))
         payload = F.when(F.col("forecast").isNotNull(), encode_tick("ts", "ticker", "forecast"))
         publish(windows.withColumn("payload", payload).withColumnRenamed("ticker", "key"),
@@ -122,7 +122,7 @@ def judge_forecasts(spark: SparkSession, paths: TickPaths) -> StreamingQuery:
     def judge(entry: ledger.Entry, source: str) -> None:
         records = read_range(spark, entry).withColumnRenamed("key", "ticker")
         if entry.name == PRICE:
-            add_prices(records, paths.root, source)
+            add_prices(records, paths.root, source, entry.rows)
         else:
             add_forecasts(records.where("forecast IS NOT NULL"), paths.root, source, entry.low,
                           entry.high)

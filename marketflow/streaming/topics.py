@@ -47,7 +47,8 @@ def publish(records: DataFrame, root: str, topic: str, source: str,
     lows = sorted({low, *[edge + 1 for edge in edges if low <= edge < high]}) if rows else [None]
     ends = [*[x - 1 for x in lows[1:]], high]
     ledger.commit(spark, root, [
-        ledger.Entry(topic, path, source, rows=rows, low=a, high=b) for a, b in zip(lows, ends)])
+        ledger.Entry(topic, path, source, rows=math.ceil(rows / len(lows)), low=a, high=b)
+        for a, b in zip(lows, ends)])
 
 
 def read_range(spark: SparkSession, entry: ledger.Entry) -> DataFrame:

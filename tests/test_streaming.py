@@ -24,6 +24,7 @@ from marketflow.streaming.backtest import WAITING, add_forecasts, add_prices, re
 from marketflow.streaming.count_window import last_n_prices
 from marketflow.streaming.pipeline import (TickPaths, judge_forecasts, publish_forecasts,
                                            run_tick_pipeline)
+from marketflow.streaming.topics import publish
 from tests.conftest import assert_same_rows, rows
 
 
@@ -97,6 +98,22 @@ def test_backtest_goes_on_after_a_stop(spark, tables, scratch):
     assert_same_rows(read_scores(spark, paths.root), tables, FORECAST_BACKTEST_STREAM_SQL)
 
 
+def test_published_ticks_are_not_counted_again(spark, scratch):
+    """Records made up for the test: each range's entry says how many its windows are to expect."""
+    records = spark.createDataFrame([(i, "A", "{}") for i in range(10)],
+                                    "msg_offset long, key string, payload string")
+    publish(records, scratch, PRICE, "made up", records_per_step=5)
+    found = sorted((e.low, e.high, e.rows) for e in ledger.entries(spark, scratch))
+    assert found == [(0, 4, 5), (5, 9, 5)]
+    ticks = spark.range(5).selectExpr("id AS msg_offset", "now() AS ts", "'A' AS ticker",
+                                      "id * 1.5D AS price")
+    edge = spark.createDataFrame([], TICKS)
+    spark.sparkContext.setJobGroup("windows", "")
+    windows = last_n_prices(ticks, edge, 3, count=5)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("windows")
+    assert windows.where("prices IS NOT NULL").count() == 3
+
+
 def test_a_forecast_waits_for_the_next_price(spark, scratch):
     """Prices made up for the test; older ledgers don't say which offsets wait."""
     tick, said = "ticker string, msg_offset long, price double", "ticker string, msg_offset long, forecast double"
